@@ -90,3 +90,28 @@ def classification_summary(pairs: DataFrame, abstain_label: str | None = None,
         _ratio(F.coalesce("wp", F.lit(0.0)), cov).alias("weighted_precision"),
         _ratio(F.coalesce("wr", F.lit(0.0)), cov).alias("weighted_recall"),
         _ratio(F.coalesce("wf", F.lit(0.0)), cov).alias("weighted_f1"))
+
+
+def report_with_coverage(pairs: DataFrame, abstain_label: str,
+                         truth: str = "truth", prediction: str = "prediction") -> DataFrame:
+    """The report after dropping abstentions, with coverage (kept / all pairs) on every row.
+
+    Works on the K x K confusion table: abstentions become one extra row, and
+    coverage is a ratio of two sums over that small table.
+    """
+    from pyspark.sql import Window
+    conf = confusion_counts(pairs, truth, prediction)
+    abstained = F.col("prediction") == abstain_label
+    rep = report_from_confusion(conf.where(~abstained)).withColumn("skipped", F.lit(0).cast("long"))
+    skipped = conf.where(abstained).agg(F.sum("pairs").alias("skipped")).select(
+        F.lit(None).cast("string").alias("label"), F.lit(None).cast("double").alias("precision"),
+        F.lit(None).cast("double").alias("recall"), F.lit(None).cast("double").alias("f1"),
+        F.lit(0).cast("long").alias("support"), F.lit(0).cast("long").alias("correct"),
+        F.coalesce("skipped", F.lit(0)).cast("long").alias("skipped"))
+    rows = rep.unionByName(skipped)
+    everything = Window.partitionBy(F.lit(1))
+    kept = F.sum("support").over(everything)
+    total = F.sum(F.col("support") + F.col("skipped")).over(everything)
+    return (rows.select("*", _ratio(kept, total).alias("coverage"))
+                .where(F.col("label").isNotNull())
+                .select("label", "precision", "recall", "f1", "support", "coverage"))

@@ -226,3 +226,35 @@ def top_words(raw: DataFrame, k: int = 100) -> DataFrame:
     best = counts.orderBy(F.desc("count_estimate"), F.asc("word")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("count_estimate"), F.asc("word")))
     return best.select(rank.alias("rank"), "word", "count_estimate")
+
+
+def phrase_list(phrases: DataFrame, max_phrases: int = 10_000) -> list[tuple[int, str, list[str]]]:
+    """Active phrases with their distinct tokens, for embedding in a plan.
+
+    The phrase table is a small dimension table; its size is checked before
+    it is fetched, and a longer list should use ``match_phrases`` (a join).
+    """
+    toks = phrases.where(F.col("active")).select(
+        "phrase_id", "phrase", F.array_distinct(words("phrase")).alias("toks"))
+    rows = toks.limit(max_phrases + 1).collect()
+    if len(rows) > max_phrases:
+        raise ValueError(f"more than {max_phrases} active phrases; match them with a join")
+    return [(r["phrase_id"], r["phrase"], list(r["toks"])) for r in rows if r["toks"]]
+
+
+def matched_phrases_column(phrases: list[tuple[int, str, list[str]]], tokens_col: str) -> F.Column:
+    """Array of (phrase_id, phrase) structs whose tokens all occur in ``tokens_col``
+    (a column holding a post's distinct ``words``).
+
+    A per-row expression over the embedded phrase list; used where a join
+    with the phrase table is not possible, as inside a streaming aggregation.
+    """
+    lit_phrases = F.array(*[F.struct(F.lit(pid).cast("long").alias("phrase_id"),
+                                     F.lit(text).alias("phrase"),
+                                     F.array(*[F.lit(t) for t in toks]).alias("toks"))
+                            for pid, text, toks in phrases]) if phrases else F.array().cast(
+        "array<struct<phrase_id:bigint,phrase:string,toks:array<string>>>")
+    post_toks = F.col(tokens_col)
+    hits = F.filter(lit_phrases, lambda p: F.forall(p["toks"], lambda t: F.array_contains(post_toks, t)))
+    return F.transform(hits, lambda p: F.struct(p["phrase_id"].alias("phrase_id"),
+                                                p["phrase"].alias("phrase")))
