@@ -97,7 +97,8 @@ def train_classifier(train: DataFrame, text_col: str, label_col: str,
     clf = fitted.stages[-1]
     history: list[float] = []
     if spec.backend in ("logreg", "mlp") and getattr(clf, "hasSummary", False):
-        history = list(clf.summary.objectiveHistory)
+        summary = clf.summary() if callable(clf.summary) else clf.summary
+        history = list(summary.objectiveHistory)
     decoder = S.ScoreDecoder(labels=order, fingerprint=spec.encoder.fingerprint,
                              modelName=spec.model_name, task=spec.task)
     if spec.threshold is not None and spec.threshold_label is not None:
