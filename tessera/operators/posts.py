@@ -25,13 +25,16 @@ def parsed_messages(raw: DataFrame, columns: list[str] | None = None) -> DataFra
     """One row per distinct msg_id with parsed post fields.
 
     The parse runs before the de-duplication and only ``columns`` (plus
-    msg_id) cross the shuffle, so JSON text is not shuffled.
+    msg_id) cross the shuffle, so JSON text is not shuffled.  Rows sharing a
+    msg_id are exact copies, so their parsed fields are equal and a plain
+    ``distinct`` removes them: a hash aggregation with map-side combining,
+    instead of the sort-based aggregation a keep-first de-duplication needs.
     """
     parsed = parse_payload(raw.select("msg_id", "received_at", "payload"))
     if columns is not None:
         keep = ["msg_id"] + [c for c in columns if c != "msg_id"]
         parsed = parsed.select(*keep)
-    return parsed.dropDuplicates(["msg_id"])
+    return parsed.distinct()
 
 
 def valid_messages(raw: DataFrame, columns: list[str]) -> DataFrame:
@@ -91,21 +94,36 @@ def phrase_tokens(phrases: DataFrame) -> DataFrame:
                           F.explode("toks").alias("token")))
 
 
-def match_phrases(posts: DataFrame, phrases: DataFrame, text_col: str = "post_text",
-                  key: str = "msg_id") -> DataFrame:
-    """(key, phrase_id, phrase) for every post holding all tokens of an active phrase.
+# Phrase lists up to this many active phrases are matched inside each row;
+# longer lists are matched with a join on tokens.
+INLINE_PHRASE_LIMIT = 1000
+
 
-    An equi-join on the token: each post's distinct tokens are joined to the
-    (small, size-checked, broadcast) phrase-token table, then the matched
-    tokens are counted per post and phrase.  No cross product of posts and
-    phrases is formed.
+def match_phrases(posts: DataFrame, phrases: DataFrame, text_col: str = "post_text",
+                  key: str = "msg_id", carry: list[str] | None = None,
+                  inline_limit: int = INLINE_PHRASE_LIMIT) -> DataFrame:
+    """(key, phrase_id, phrase, *carry) for every post holding all tokens of an active phrase.
+
+    A short phrase list (counted first, at most ``inline_limit`` phrases) is
+    embedded in the plan and tested per row: no shuffle at all.  A longer
+    list is matched by an equi-join on the token: each post's distinct
+    tokens join the size-checked phrase-token table, and matched tokens are
+    counted per post and phrase.  Neither way forms a cross product of posts
+    and phrases.
     """
-    toks = broadcast_if_small(phrase_tokens(phrases))
-    post_toks = posts.select(key, F.explode(F.array_distinct(words(text_col))).alias("token"))
-    hits = post_toks.join(toks, "token")
-    return (hits.groupBy(key, "phrase_id", "phrase", "n_tokens").count()
+    carry = [c for c in (carry or []) if c not in (key, "phrase_id", "phrase")]
+    listed = phrase_list(phrases, inline_limit, strict=False)
+    if listed is not None:
+        toks = posts.select(key, *carry, F.array_distinct(words(text_col)).alias("_toks"))
+        hits = toks.select(key, *carry, F.explode(matched_phrases_column(listed, "_toks")).alias("_m"))
+        return hits.select(key, F.col("_m.phrase_id").alias("phrase_id"),
+                           F.col("_m.phrase").alias("phrase"), *carry)
+    ptoks = broadcast_if_small(phrase_tokens(phrases))
+    post_toks = posts.select(key, *carry, F.explode(F.array_distinct(words(text_col))).alias("token"))
+    hits = post_toks.join(ptoks, "token")
+    return (hits.groupBy(key, "phrase_id", "phrase", "n_tokens", *carry).count()
                 .where(F.col("count") == F.col("n_tokens"))
-                .select(key, "phrase_id", "phrase"))
+                .select(key, "phrase_id", "phrase", *carry))
 
 
 def track_keywords(raw: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -115,10 +133,18 @@ def track_keywords(raw: DataFrame, phrases: DataFrame) -> DataFrame:
 
 def tracked_original_posts(raw: DataFrame, phrases: DataFrame,
                            columns: list[str]) -> DataFrame:
-    """Original English messages that match at least one active phrase."""
-    base = original_en_messages(raw, list(dict.fromkeys(columns + ["post_text"])))
-    matched = match_phrases(base, phrases).select("msg_id").distinct()
-    return base.join(matched, "msg_id", "left_semi")
+    """Original English messages that match at least one active phrase (one row each)."""
+    cols = list(dict.fromkeys(columns + ["post_text"]))
+    base = original_en_messages(raw, cols)
+    keep = ["msg_id"] + [c for c in columns if c != "msg_id"]
+    listed = phrase_list(phrases, INLINE_PHRASE_LIMIT, strict=False)
+    if listed is not None:
+        toks = F.array_distinct(words("post_text"))
+        return (base.withColumn("_toks", toks)
+                    .where(F.size(matched_phrases_column(listed, "_toks")) > 0)
+                    .select(*keep))
+    matched = match_phrases(base, phrases, inline_limit=0).select("msg_id").distinct()
+    return base.join(matched, "msg_id", "left_semi").select(*keep)
 
 
 def clean_tracked_posts(raw: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -152,7 +178,7 @@ def post_filter_audit(raw: DataFrame) -> DataFrame:
 def tracked_phrase_counts(raw: DataFrame, phrases: DataFrame) -> DataFrame:
     """Matching original English posts and distinct authors per active phrase."""
     posts = original_en_messages(raw, ["screen_name", "post_text"])
-    m = match_phrases(posts, phrases).join(posts.select("msg_id", "screen_name"), "msg_id")
+    m = match_phrases(posts, phrases, carry=["screen_name"])
     agg = m.groupBy("phrase_id").agg(F.count("*").alias("posts"),
                                      F.countDistinct("screen_name").alias("authors"))
     active = phrases.where(F.col("active")).select("phrase_id", "phrase")
@@ -228,17 +254,21 @@ def top_words(raw: DataFrame, k: int = 100) -> DataFrame:
     return best.select(rank.alias("rank"), "word", "count_estimate")
 
 
-def phrase_list(phrases: DataFrame, max_phrases: int = 10_000) -> list[tuple[int, str, list[str]]]:
+def phrase_list(phrases: DataFrame, max_phrases: int = 10_000,
+                strict: bool = True) -> list[tuple[int, str, list[str]]] | None:
     """Active phrases with their distinct tokens, for embedding in a plan.
 
-    The phrase table is a small dimension table; its size is checked before
-    it is fetched, and a longer list should use ``match_phrases`` (a join).
+    The phrase table is a small dimension table; at most ``max_phrases + 1``
+    rows are fetched, and a longer list raises (``strict``) or gives None so
+    the caller matches with a join instead.
     """
     toks = phrases.where(F.col("active")).select(
         "phrase_id", "phrase", F.array_distinct(words("phrase")).alias("toks"))
     rows = toks.limit(max_phrases + 1).collect()
     if len(rows) > max_phrases:
-        raise ValueError(f"more than {max_phrases} active phrases; match them with a join")
+        if strict:
+            raise ValueError(f"more than {max_phrases} active phrases; match them with a join")
+        return None
     return [(r["phrase_id"], r["phrase"], list(r["toks"])) for r in rows if r["toks"]]
 
 

@@ -29,7 +29,23 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.version = 0
+        self.version = self._latest_version()
+
+    def _latest_version(self) -> int:
+        """The highest complete version on storage, so a restarted job continues from it."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(conf)
+        if not fs.exists(root):
+            return 0
+        best = 0
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if name.startswith("v=") and fs.exists(done):
+                best = max(best, int(name[2:]))
+        return best
 
     def current(self) -> DataFrame | None:
         if self.version == 0:
@@ -43,5 +59,5 @@ class KeyedTable:
         merged = newest_per_key(incoming if cur is None else cur.unionByName(incoming))
         self.version += 1
         out = f"{self.path}/v={self.version:06d}"
-        merged.write.mode("errorifexists").parquet(out)
+        merged.write.mode("overwrite").parquet(out)
         return self.spark.read.parquet(out)

@@ -48,6 +48,7 @@ class Trained:
 
 
 _TRAINED: dict[tuple[str, str, str], Trained] = {}
+_LOADED: dict[str, PipelineModel] = {}
 
 
 def held_out_fifth(text_col: str) -> F.Column:
@@ -100,6 +101,7 @@ def train_named(spark: SparkSession, base_dir: str, model_name: str | None = Non
     tm: TrainedModel = train_classifier(train, text_col, label_col, spec)
     path = f"{store}/{name}"
     save_classifier(tm.model, path)
+    _LOADED.pop(path, None)
     result = Trained(path, spec, tm.loss_history, test, label_col)
     _TRAINED[key] = result
     return result
@@ -113,8 +115,11 @@ def load_named(spark: SparkSession, base_dir: str, model_name: str | None = None
     if train_if_missing:
         train_named(spark, base_dir, model_name=row["model_name"])
     path = f"{model_store(spark)}/{row['model_name']}"
+    if path in _LOADED:
+        return _LOADED[path], row
     try:
         model = load_classifier(path, _spec(row).encoder.fingerprint)
+        _LOADED[path] = model
     except Exception as e:
         if "fingerprint" in str(e).lower() or isinstance(e, ValueError):
             raise
@@ -304,10 +309,8 @@ def phrase_sentiment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     model, _ = load_named(spark, base_dir, task="sentiment")
     feed = table(spark, base_dir, "post_messages", ["msg_id", "payload", "received_at"])
     phrases = table(spark, base_dir, "tracked_phrases", ["phrase_id", "phrase", "active"])
-    posts = P.original_en_messages(feed, ["post_text"])
-    matched = P.match_phrases(posts, phrases)
-    cleaned = P.tracked_original_posts(feed, phrases, ["post_text"]).select(
-        "msg_id", clean_post_text("post_text").alias("clean_text"))
-    scored = score(cleaned, model, "clean_text", skip="empty").select("msg_id", "prediction")
-    return (matched.join(scored, "msg_id")
+    posts = P.tracked_original_posts(feed, phrases, ["post_text"])
+    cleaned = posts.select("msg_id", "post_text", clean_post_text("post_text").alias("clean_text"))
+    scored = score(cleaned, model, "clean_text", skip="empty").select("msg_id", "post_text", "prediction")
+    return (P.match_phrases(scored, phrases, carry=["prediction"])
                    .groupBy("phrase", "prediction").agg(F.count("*").alias("posts")))
