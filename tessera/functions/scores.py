@@ -49,3 +49,16 @@ def thresholded(prediction: Column, confidence: Column, threshold: Column,
     return (F.when(threshold.isNotNull() & confidence.isNotNull() & (confidence < threshold),
                    fallback)
              .otherwise(prediction))
+
+
+def first_label(labels: Column | str) -> Column:
+    """The first label of a per-sentence label array; null for an empty or null array."""
+    col = F.col(labels) if isinstance(labels, str) else labels
+    return F.get(col, 0)
+
+
+def scores_map(labels: Column | str = "labels", probs: Column | str = "probs") -> Column:
+    """Per-class scores as a map from label to probability."""
+    lab = F.col(labels) if isinstance(labels, str) else labels
+    pro = F.col(probs) if isinstance(probs, str) else probs
+    return F.map_from_arrays(lab, pro)

@@ -118,5 +118,6 @@ class ScoreDecoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         out = dataset.select(
             *[c for c in dataset.columns if c not in INTERNAL],
             raw.alias("raw_prediction"), conf.alias("confidence"), pred.alias("prediction"),
-            F.when(ok, probs).alias("probs"))
+            F.when(ok, probs).alias("probs"),
+            F.when(ok, F.map_from_arrays(F.array(*[F.lit(x) for x in labels]), probs)).alias("scores"))
         return out

@@ -182,3 +182,23 @@ def threshold_sweep(pairs: DataFrame, start: float = 0.50, stop: float = 0.95,
         F.when(F.col("evaluated") > 0, F.col("covered") / F.col("evaluated"))
          .otherwise(F.lit(0.0)).alias("coverage"),
         F.when(F.col("covered") > 0, F.col("correct") / F.col("covered")).alias("accuracy"))
+
+
+def explode_predictions(df: DataFrame, class_col: str = "class", document_col: str = "document",
+                        keep: list[str] | None = None) -> DataFrame:
+    """One row per (class annotation, document annotation) pair, paired by position.
+
+    Both columns are arrays of annotation structs with a ``result`` field;
+    the output has ``prediction`` and ``text`` columns.
+    """
+    keep = keep or []
+    zipped = F.arrays_zip(F.col(f"{class_col}.result").alias("prediction"),
+                          F.col(f"{document_col}.result").alias("text"))
+    return df.select(*keep, F.inline(zipped))
+
+
+def nested_predictions(scored: DataFrame) -> DataFrame:
+    """Adds ``class``: one annotation struct (result, scores) per document of the
+    row, aligned by position with ``document`` (a text is one document)."""
+    ann = F.struct(F.col("prediction").alias("result"), F.col("scores").alias("scores"))
+    return scored.withColumn("class", F.when(F.col("prediction").isNotNull(), F.array(ann)))

@@ -70,3 +70,22 @@ def preview_head(spark: SparkSession, base_dir: str) -> DataFrame:
     """First 20 reviews by id with text cut to 50 characters."""
     reviews = table(spark, base_dir, "review_corpus", ["review_id", "text", "label", "split"])
     return C.preview_head(reviews, "review_id", "text", n=20, width=50, keep=["label", "split"])
+
+
+def conflicting_review_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid review texts that occur more than once with different labels.
+
+    Such copies teach a classifier both answers for one input; they are worth
+    fixing or dropping before training.  Grouping by the exact text
+    aggregates map-side, so a text repeated very often is combined before the
+    shuffle.
+    """
+    kept, _ = C.validate_corpus(table(spark, base_dir, "review_corpus", ["review_id", "text", "label"]),
+                                C.REVIEWS)
+    return (kept.groupBy("text")
+                .agg(F.count("*").alias("rows"),
+                     F.count(F.when(F.col("label") == "negative", 1)).alias("negative"),
+                     F.count(F.when(F.col("label") == "positive", 1)).alias("positive"),
+                     F.min("review_id").alias("first_review_id"))
+                .where((F.col("negative") > 0) & (F.col("positive") > 0))
+                .select("first_review_id", "text", "rows", "negative", "positive"))

@@ -252,3 +252,19 @@ def request_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.when(t == "", 1)).alias("empty_text"),
         F.count(F.when(is_blank(t), 1)).alias("blank_text"),
         F.countDistinct(t).alias("distinct_texts"))
+
+
+def sentiment_model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the current predictions of the two sentiment models agree, per document.
+
+    Documents with a current (thresholded) prediction from both
+    sentiment_use_v1 and sentiment_use_v2 are paired on doc_id; one row per
+    (v1 prediction, v2 prediction) with the number of documents.
+    """
+    latest = _latest(spark, base_dir, ["sentiment_use_v1", "sentiment_use_v2"])
+    v1 = latest.where(F.col("model_name") == "sentiment_use_v1").select(
+        "doc_id", F.col("prediction").alias("v1_prediction"))
+    v2 = latest.where(F.col("model_name") == "sentiment_use_v2").select(
+        "doc_id", F.col("prediction").alias("v2_prediction"))
+    return (v1.join(v2, "doc_id").groupBy("v1_prediction", "v2_prediction")
+              .agg(F.count("*").alias("documents")))

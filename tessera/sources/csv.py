@@ -70,3 +70,28 @@ def read_labeled_csv(spark: SparkSession, path: str, text_col: str = "text",
             raise ValueError(
                 f"read {got} rows from {path}, but {expected_rows} were written")
     return df
+
+
+def read_text_csv(spark: SparkSession, path: str, text_col: str) -> DataFrame:
+    """Load an unlabelled upload (header CSV) holding the task's text column.
+
+    Other columns pass through; a file without ``text_col`` fails naming it.
+    """
+    df = read_csv_folder(spark, path)
+    require_columns(df, [text_col], path)
+    return df
+
+
+def write_predictions_csv(df: DataFrame, path: str) -> None:
+    """Export scored rows as header CSV; nested columns (arrays, maps, structs,
+    vectors) are written as JSON text so every cell stays one CSV field."""
+    flat = []
+    for name, dtype in df.dtypes:
+        if dtype.startswith(("array", "map", "struct")):
+            flat.append(F.to_json(F.col(name)).alias(name))
+        elif dtype == "vector":
+            from pyspark.ml.functions import vector_to_array
+            flat.append(F.to_json(vector_to_array(F.col(name))).alias(name))
+        else:
+            flat.append(F.col(name))
+    write_csv_folder(df.select(*flat), path)

@@ -57,3 +57,21 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
         # folder's files) and keeps the file source's base path a folder.
         path = path[:-1] + "[t]"
     return reader.parquet(path)
+
+
+def texts_to_frame(spark: SparkSession, texts, column: str = "text") -> DataFrame:
+    """A table with one string column ``column`` from a list of strings or a
+    pandas frame / series (for ad-hoc texts; large inputs belong in files)."""
+    from pyspark.sql import types as T
+    try:
+        import pandas as pd
+    except ImportError:
+        pd = None
+    if pd is not None and isinstance(texts, pd.DataFrame):
+        if column not in texts.columns:
+            raise MissingColumnError(f"frame lacks required column(s): {column}")
+        texts = texts[column]
+    if pd is not None and isinstance(texts, pd.Series):
+        texts = [None if v is None or (isinstance(v, float) and v != v) else str(v) for v in texts]
+    schema = T.StructType([T.StructField(column, T.StringType())])
+    return spark.createDataFrame([(t,) for t in texts], schema)
