@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (LogisticRegression, MultilayerPerceptronClassifier,
                                        NaiveBayes)
@@ -36,7 +37,8 @@ class ModelSpec:
     threshold: float | None = None
     threshold_label: str | None = None
     backend: str = "logreg"
-    max_iter: int = 60
+    max_iter: int = 40
+    tol: float = 1e-5
     reg_param: float = 0.001
     encoder: EncoderSpec = field(default_factory=EncoderSpec)
 
@@ -71,7 +73,7 @@ def _classifier(spec: ModelSpec, k: int):
     common = dict(featuresCol=S.FEATURES, labelCol=LABEL_INDEX, predictionCol=S.PRED_INDEX,
                   probabilityCol=S.PROBABILITY, rawPredictionCol=S.RAW)
     if spec.backend == "logreg":
-        return LogisticRegression(maxIter=spec.max_iter, regParam=spec.reg_param,
+        return LogisticRegression(maxIter=spec.max_iter, regParam=spec.reg_param, tol=spec.tol,
                                   family="multinomial", standardization=False, **common)
     if spec.backend == "mlp":
         return MultilayerPerceptronClassifier(layers=[spec.encoder.width, 64, k],
@@ -92,9 +94,18 @@ def train_classifier(train: DataFrame, text_col: str, label_col: str,
                              idx.cast("double").alias(LABEL_INDEX,
                                                        metadata={"ml_attr": {"type": "nominal",
                                                                              "vals": order}})))
-    stages = [S.TextInput(inputCol=text_col)] + encoder_stages(spec.encoder) + [_classifier(spec, k)]
-    fitted = Pipeline(stages=stages).fit(spread(labelled))
-    clf = fitted.stages[-1]
+    # The encoder is fitted first and the features are persisted once, so
+    # the text is tokenised a single time for the classifier's iterations.
+    encoder = Pipeline(stages=[S.TextInput(inputCol=text_col)] + encoder_stages(spec.encoder))
+    source = spread(labelled)
+    encoder_model = encoder.fit(source)
+    features = (encoder_model.transform(source).select(S.FEATURES, LABEL_INDEX)
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        clf = _classifier(spec, k).fit(features)
+    finally:
+        features.unpersist()
+    fitted = PipelineModel(stages=list(encoder_model.stages) + [clf])
     history: list[float] = []
     if spec.backend in ("logreg", "mlp") and getattr(clf, "hasSummary", False):
         summary = clf.summary() if callable(clf.summary) else clf.summary

@@ -16,13 +16,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: UTC session time, adaptive execution
-# (coalescing, skew-join splitting, runtime broadcast decisions) and Arrow.
+# (coalescing, skew-join splitting, runtime broadcast decisions), Arrow, and
+# RocksDB for streaming state (keeps large de-duplication state off the heap).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

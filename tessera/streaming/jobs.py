@@ -268,7 +268,7 @@ def run_capped_posts(spark: SparkSession, feed: DataFrame, phrases: DataFrame, o
             done.set()
             return
         parsed = P.parsed_messages(batch, ["error", "valid", "original_en", "post_id",
-                                           "screen_name", "post_text"])
+                                           "screen_name", "post_text"]).persist()
         rejected.write(parsed.where(~F.col("valid")).select(
             "msg_id", F.coalesce("error", F.lit("missing_field")).alias("reason")), batch_id)
         orig = parsed.where("original_en")
@@ -286,6 +286,7 @@ def run_capped_posts(spark: SparkSession, feed: DataFrame, phrases: DataFrame, o
             rows = score(rows, model, "clean_text", skip="empty").select(
                 "seq", "msg_id", "post_id", "screen_name", "clean_text", "prediction", "confidence")
         log.write(rows, batch_id)
+        parsed.unpersist()
         now = log.read().agg(F.coalesce(F.max("seq"), F.lit(0))).collect()[0][0]
         if now >= cap:
             done.set()
