@@ -133,17 +133,16 @@ def track_keywords(raw: DataFrame, phrases: DataFrame) -> DataFrame:
 
 def tracked_original_posts(raw: DataFrame, phrases: DataFrame,
                            columns: list[str]) -> DataFrame:
-    """Original English messages that match at least one active phrase (one row each)."""
+    """Original English messages that match at least one active phrase (one row each).
+
+    The matching ids come from ``match_phrases`` and are semi-joined back.
+    (A per-row filter on the match would let the optimizer copy the
+    tokenising regex into the per-phrase lambda, re-running it per token.)
+    """
     cols = list(dict.fromkeys(columns + ["post_text"]))
     base = original_en_messages(raw, cols)
     keep = ["msg_id"] + [c for c in columns if c != "msg_id"]
-    listed = phrase_list(phrases, INLINE_PHRASE_LIMIT, strict=False)
-    if listed is not None:
-        toks = F.array_distinct(words("post_text"))
-        return (base.withColumn("_toks", toks)
-                    .where(F.size(matched_phrases_column(listed, "_toks")) > 0)
-                    .select(*keep))
-    matched = match_phrases(base, phrases, inline_limit=0).select("msg_id").distinct()
+    matched = match_phrases(base, phrases).select("msg_id").distinct()
     return base.join(matched, "msg_id", "left_semi").select(*keep)
 
 
