@@ -207,39 +207,44 @@ def stream_post_word_counts(spark: SparkSession, base_dir: str, delay: str = "1
     return log.read().drop(BATCH_COL)
 
 
-def stream_post_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_post_dedup(spark: SparkSession, base_dir: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """First delivery and delivery count per post id, however late a re-delivery comes.
 
-    Every batch appends its deliveries to a delivery log and writes the
-    first deliveries of post ids not seen in earlier batches; the result is
-    aggregated from the whole log, so no re-delivery is ever missed.
+    A streaming aggregation keyed by post id keeps, in the state store, the
+    smallest (msg_id, received_at) delivery and the set of msg_ids seen (a
+    landed copy repeats a msg_id, so the set counts deliveries once).  No
+    watermark bounds this state, so a re-delivery of any age still counts;
+    each micro-batch only touches the post ids it carries.  Updated rows are
+    written per batch id; the current table keeps each post's latest update.
     """
     root = job_dir(spark, "stream_post_dedup")
-    deliveries = BatchLog(spark, f"{root}/deliveries")
-    firsts = BatchLog(spark, f"{root}/first")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        d = (P.parsed_messages(batch, ["post_id", "received_at", "error"])
-              .where(F.col("error").isNull() & F.col("post_id").isNotNull())
-              .select("post_id", "msg_id", "received_at"))
-        deliveries.write(d, batch_id)
-        mine = deliveries.read().where(F.col(BATCH_COL) == str(batch_id)).drop(BATCH_COL)
-        earlier = deliveries.read(before=batch_id)
-        new = mine
-        if earlier is not None:
-            new = mine.join(earlier.select("post_id").distinct(), "post_id", "left_anti")
-        first = (new.groupBy("post_id").agg(F.min(F.struct("msg_id", "received_at")).alias("f"))
-                    .select("post_id", "f.msg_id", "f.received_at"))
-        firsts.write(first, batch_id)
-
-    feed = stream_table(spark, base_dir, "post_messages")
-    run(lambda: feed.writeStream.option("checkpointLocation", _checkpoint(root))
-        .foreachBatch(handle).trigger(availableNow=True).start())
-    log = deliveries.read().drop(BATCH_COL)
-    return (log.groupBy("post_id")
-               .agg(F.min(F.struct("msg_id", "received_at")).alias("f"),
-                    F.countDistinct("msg_id").alias("deliveries"))
-               .select("post_id", "f.msg_id", "f.received_at", "deliveries"))
+    updates = BatchLog(spark, f"{root}/updates")
+    feed = stream_table(spark, base_dir, "post_messages", max_files_per_trigger)
+    parsed = (parse_payload(feed.select("msg_id", "received_at", "payload"))
+              .where(F.col("error").isNull() & F.col("post_id").isNotNull()))
+    agg = (parsed.groupBy("post_id")
+                 .agg(F.min(F.struct("msg_id", "received_at")).alias("f"),
+                      F.collect_set("msg_id").alias("ids"))
+                 .select("post_id", F.col("f.msg_id").alias("msg_id"),
+                         F.col("f.received_at").alias("received_at"),
+                         F.size("ids").cast("long").alias("deliveries")))
+    run(lambda: agg.writeStream.outputMode("update").option("checkpointLocation", _checkpoint(root))
+        .foreachBatch(lambda df, bid: updates.write(df, bid)).trigger(availableNow=True).start())
+    return current_first_deliveries(updates.read())
+
+
+def current_first_deliveries(updates: DataFrame) -> DataFrame:
+    """The latest state per post id from a log of cumulative updates.
+
+    Updates only ever lower the first delivery and raise the count, so the
+    minimum and maximum over a post's updates are its current values.
+    """
+    return (updates.groupBy("post_id")
+                   .agg(F.min(F.struct("msg_id", "received_at")).alias("f"),
+                        F.max("deliveries").alias("deliveries"))
+                   .select("post_id", F.col("f.msg_id").alias("msg_id"),
+                           F.col("f.received_at").alias("received_at"), "deliveries"))
 
 
 def run_capped_posts(spark: SparkSession, feed: DataFrame, phrases: DataFrame, out: str,

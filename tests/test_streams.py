@@ -86,3 +86,18 @@ def test_line_ingest_restart_adds_nothing(spark, tmp_dir):
     S.run_line_ingest(spark, stream_table(spark, tmp_dir, "text_lines"), out, ck)
     S.run_line_ingest(spark, stream_table(spark, tmp_dir, "text_lines"), out, ck)
     assert spark.read.parquet(out).count() == 10
+
+
+def test_post_dedup_counts_late_redeliveries(spark, tmp_dir):
+    # Made-up deliveries for the test: post 7 lands as msg 1, is copied, and is re-delivered later.
+    def msg(mid, post_id, second):
+        payload = json.dumps({"id": post_id, "text": "t", "lang": "en", "user": {"screen_name": "a"}})
+        return (mid, "a", payload, T0 + dt.timedelta(seconds=second))
+    files = [[msg(1, 7, 1), msg(2, 8, 2)], [msg(1, 7, 1), msg(3, 9, 3)], [msg(5, 7, 500), msg(6, 8, 501)]]
+    path = f"{tmp_dir}/post_messages.parquet"
+    for i, rows in enumerate(files):
+        df = spark.createDataFrame(rows, "msg_id long, msg_key string, payload string, received_at timestamp")
+        df.coalesce(1).write.mode("append").parquet(path)
+    got = {r["post_id"]: (r["msg_id"], r["deliveries"])
+           for r in S.stream_post_dedup(spark, tmp_dir, max_files_per_trigger=1).collect()}
+    assert got == {7: (1, 2), 8: (2, 2), 9: (3, 1)}
