@@ -75,3 +75,20 @@ def test_threshold_sweep_monotone(spark):
     rows = sorted(SC.threshold_sweep(pairs).collect(), key=lambda r: r["threshold"])
     assert [r["covered"] for r in rows] == [3, 3, 2, 2, 2, 1, 1, 1, 1, 1]
     assert rows[0]["accuracy"] == 2 / 3 and rows[-1]["accuracy"] == 1.0
+
+
+def test_validation_reasons_and_missing_column(spark):
+    import pytest as _pytest
+    from tessera.operators.corpus import REVIEWS, validate_corpus
+    from tessera.sources.tables import MissingColumnError
+    # Made-up review rows for the test.
+    df = spark.createDataFrame(
+        [(1, "good", " Positive\n", "train"), (2, "  \t", "negative", "train"), (3, None, "bogus", "test"),
+         (4, "bad", "neg", "test"), (5, "bad", None, "test")],
+        "review_id long, text string, label string, split string")
+    kept, rejected = validate_corpus(df, REVIEWS)
+    assert [(r["review_id"], r["label"]) for r in kept.collect()] == [(1, "positive")]
+    assert {r["review_id"]: r["reason"] for r in rejected.collect()} == {
+        2: "no_text", 3: "no_text", 4: "bad_label", 5: "bad_label"}
+    with _pytest.raises(MissingColumnError, match="label"):
+        validate_corpus(df.drop("label"), REVIEWS)
