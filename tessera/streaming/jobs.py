@@ -103,6 +103,34 @@ def stream_word_counts(spark: SparkSession, base_dir: str, delay: str = "1 minut
     return log.read().drop(BATCH_COL)
 
 
+def run_batch_word_counts(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str,
+                          trigger: str | None = LINE_TRIGGER, available_now: bool = False) -> None:
+    """Count words of each micro-batch on its own (counts restart every batch).
+
+    With a processing-time trigger of 5 seconds this is the classic
+    per-interval word count of a live line stream; each batch's counts are
+    written under its batch id, so a replayed batch replaces its own rows.
+    """
+    log = BatchLog(spark, out)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        log.write(L.word_counts(batch).select(F.lit(batch_id).cast("long").alias("batch"), "word", "count"),
+                  batch_id)
+
+    writer = lines.select("value").writeStream.option("checkpointLocation", checkpoint).foreachBatch(count)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    run(lambda: writer.start())
+
+
+def stream_batch_word_counts(spark: SparkSession, base_dir: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Word counts of each micro-batch of the line table read as a stream."""
+    root = job_dir(spark, "stream_batch_word_counts")
+    run_batch_word_counts(spark, stream_table(spark, base_dir, "text_lines", max_files_per_trigger),
+                          f"{root}/counts", _checkpoint(root), available_now=True)
+    return BatchLog(spark, f"{root}/counts").read().drop(BATCH_COL)
+
+
 def stream_preview(spark: SparkSession, base_dir: str, rows: int = 10) -> DataFrame:
     """Up to ten word counts of each micro-batch, shown while the stream runs."""
     root = job_dir(spark, "stream_preview")

@@ -101,3 +101,15 @@ def test_post_dedup_counts_late_redeliveries(spark, tmp_dir):
     got = {r["post_id"]: (r["msg_id"], r["deliveries"])
            for r in S.stream_post_dedup(spark, tmp_dir, max_files_per_trigger=1).collect()}
     assert got == {7: (1, 2), 8: (2, 2), 9: (3, 1)}
+
+
+def test_batch_word_counts_restart_each_batch(spark, tmp_dir):
+    path = f"{tmp_dir}/text_lines.parquet"
+    for i, value in enumerate(["a  b ", "a A"]):
+        df = spark.createDataFrame([(i, T0, value)], "line_id long, received_at timestamp, value string")
+        df.coalesce(1).write.mode("append").parquet(path)
+    rows = S.stream_batch_word_counts(spark, tmp_dir, max_files_per_trigger=1).collect()
+    by_batch = {}
+    for r in rows:
+        by_batch.setdefault(r["batch"], {})[r["word"]] = r["count"]
+    assert sorted(by_batch.values(), key=len) == [{"a": 1, "A": 1}, {"a": 1, "b": 1, "": 2}]
