@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result SQL can state exactly.
+"""Expected-result SQL (DuckDB dialect) for jobs whose result SQL can state exactly.
 
 Each statement lives in ``plans/sql/<job>.sql`` beside the job code and reads
 the tables as views named after them.  Tests run the job and the statement

@@ -1,4 +1,4 @@
-"""Order-free comparison of Spark results with reference SQL results."""
+"""Order-free comparison of Spark results with expected-result SQL results."""
 
 from __future__ import annotations
 

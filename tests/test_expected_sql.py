@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows the SQL states."""
+"""Every job with expected-result SQL returns exactly the rows the SQL states."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [n for n in sorted(oracle_queries()) if job(n) is not None]
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.001", "odd"])
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_expected_sql(spark, name, scale):
     if not (data_root() / scale).exists():
         pytest.skip(f"no {scale} tables")
     base = str(data_root() / scale)
