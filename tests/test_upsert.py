@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from tessera.operators.upsert import KeyedTable, newest_per_key
 
