@@ -43,3 +43,26 @@ def test_upload_label_counts_sum_to_scored_rows(spark, sf0001):
     from tessera.functions.text import has_text
     reviews = read_table(spark, sf0001, "review_corpus").where(has_text("text")).count()
     assert sum(v for (t, _), v in counts.items() if t == "sentiment") == reviews
+
+
+def test_missing_model_and_unknown_lookups_are_named(spark, sf0001, tmp_dir):
+    import pytest
+    from tessera.ml.catalog import UnknownModelError, lookup_model
+    catalog = read_table(spark, sf0001, "model_catalog")
+    assert lookup_model(catalog, name="fakenews_use_v1")["task"] == "fake_news"
+    assert lookup_model(catalog, task="sentiment", lang="en")["model_name"] == "sentiment_use_v2"
+    assert lookup_model(catalog, task="sentiment", lang="en")["threshold"] == 0.6
+    with pytest.raises(UnknownModelError, match="no_such_model"):
+        lookup_model(catalog, name="no_such_model")
+    with pytest.raises(UnknownModelError, match="'de'"):
+        lookup_model(catalog, task="news", lang="de")
+    previous = spark.conf.get("tessera.model.store", None)
+    spark.conf.set("tessera.model.store", f"{tmp_dir}/empty_store")
+    try:
+        with pytest.raises(UnknownModelError, match="fakenews_use_v1"):
+            model_jobs.load_named(spark, sf0001, model_name="fakenews_use_v1", train_if_missing=False)
+    finally:
+        if previous is None:
+            spark.conf.unset("tessera.model.store")
+        else:
+            spark.conf.set("tessera.model.store", previous)
