@@ -38,24 +38,29 @@ FAKE_NEWS = CorpusSpec("fake_news_articles", "article_id", "text", "label",
                        tuple(FAKE_NEWS_LABELS), split_col=None)
 
 
-def validate_corpus(df: DataFrame, spec: CorpusSpec) -> tuple[DataFrame, DataFrame]:
-    """Split a corpus into (kept, quarantined).
+def tag_corpus(df: DataFrame, spec: CorpusSpec) -> DataFrame:
+    """Every row with ``reason`` (null when kept) and, for kept rows, the normalised label.
 
-    Kept rows have text with a non-white-space character and a label that,
-    trimmed and lower-cased, is one of ``spec.labels``; they carry that
-    normalised label.  Quarantined rows keep their columns and get a reason,
-    'no_text' (checked first) or 'bad_label'.  Fails naming a missing text
-    or label column.
+    A row is kept when its text has a non-white-space character and its
+    label, trimmed and lower-cased, is one of ``spec.labels``; otherwise the
+    reason is 'no_text' (checked first) or 'bad_label'.  Fails naming a
+    missing text or label column.
     """
     require_columns(df, [spec.text_col, spec.label_col], spec.name)
     norm = normalise_label(spec.label_col)
     reason = (F.when(~has_text(spec.text_col), F.lit("no_text"))
                .when(~F.coalesce(norm.isin(*spec.labels), F.lit(False)), F.lit("bad_label")))
-    tagged = df.withColumn("_reason", reason)
-    kept = (tagged.where(F.col("_reason").isNull())
-                  .withColumn(spec.label_col, normalise_label(spec.label_col))
-                  .drop("_reason"))
-    quarantine = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+    return (df.withColumn("reason", reason)
+              .withColumn(spec.label_col,
+                          F.when(F.col("reason").isNull(), norm).otherwise(F.col(spec.label_col))))
+
+
+def validate_corpus(df: DataFrame, spec: CorpusSpec) -> tuple[DataFrame, DataFrame]:
+    """Split a corpus into (kept, quarantined); quarantined rows keep their raw
+    columns and carry a reason."""
+    tagged = tag_corpus(df, spec)
+    kept = tagged.where(F.col("reason").isNull()).drop("reason")
+    quarantine = tagged.where(F.col("reason").isNotNull())
     return kept, quarantine
 
 

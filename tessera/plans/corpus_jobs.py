@@ -7,20 +7,32 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import has_text, normalise_label
 from tessera.operators import corpus as C
-from tessera.plans.common import quarantine, table
+from tessera.plans.common import table
+from tessera.session import job_dir
+
+
+def _validated(spark: SparkSession, job: str, df: DataFrame, spec: C.CorpusSpec) -> tuple[DataFrame, DataFrame]:
+    """Tag every row once and write one table partitioned by status; returns
+    (kept, quarantine) read from it, so the corpus is scanned a single time."""
+    path = f"{job_dir(spark, job)}/validated"
+    tagged = C.tag_corpus(df, spec).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("quarantine")))
+    tagged.write.mode("overwrite").partitionBy("status").parquet(path)
+    written = spark.read.parquet(path)
+    kept = written.where(F.col("status") == "kept").drop("status", "reason")
+    rejected = written.where(F.col("status") == "quarantine").drop("status")
+    return kept, rejected
 
 
 def validate_review_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews with text and a known sentiment label (normalised); the rest is quarantined."""
-    kept, rejected = C.validate_corpus(table(spark, base_dir, "review_corpus"), C.REVIEWS)
-    quarantine(spark, "validate_review_corpus", rejected)
+    kept, _ = _validated(spark, "validate_review_corpus", table(spark, base_dir, "review_corpus"), C.REVIEWS)
     return kept.select("review_id", "text", "label", "split")
 
 
 def validate_news_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snippets with a description and a known topic (normalised); the rest is quarantined."""
-    kept, rejected = C.validate_corpus(table(spark, base_dir, "news_corpus"), C.NEWS)
-    quarantine(spark, "validate_news_corpus", rejected)
+    kept, _ = _validated(spark, "validate_news_corpus", table(spark, base_dir, "news_corpus"), C.NEWS)
     return kept.select("article_id", "category", "description", "split")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -221,12 +222,16 @@ def export_scored_reviews_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     latest = _latest(spark, base_dir, [V1_MODELS["sentiment"]]).select(
         F.col("doc_id").alias("review_id"), "prediction")
     reviews = table(spark, base_dir, "review_corpus", ["review_id", "text"])
-    rows = reviews.join(latest, "review_id").select("review_id", "text", "prediction")
-    path = f"{job_dir(spark, 'export_scored_reviews_csv')}/csv"
-    write_csv_folder(rows, path)
-    back = read_csv_folder(spark, path).select(
-        F.col("review_id").cast("long").alias("review_id"), "text", "prediction")
-    return _checked_roundtrip(rows, back)
+    rows = (reviews.join(latest, "review_id").select("review_id", "text", "prediction")
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        path = f"{job_dir(spark, 'export_scored_reviews_csv')}/csv"
+        write_csv_folder(rows, path)
+        back = read_csv_folder(spark, path).select(
+            F.col("review_id").cast("long").alias("review_id"), "text", "prediction")
+        return _checked_roundtrip(rows, back)
+    finally:
+        rows.unpersist()
 
 
 def _checksum(df: DataFrame) -> tuple:

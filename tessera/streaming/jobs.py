@@ -142,7 +142,7 @@ def stream_preview(spark: SparkSession, base_dir: str, rows: int = 10) -> DataFr
         rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("word")))
         preview = top.select(F.lit(batch_id).cast("long").alias("batch"), rank.alias("rank"), "word", "count")
         log.write(preview, batch_id)
-        log.read().where(F.col(BATCH_COL) == batch_id).orderBy("rank").show(rows, truncate=False)
+        spark.read.parquet(log.batch_path(batch_id)).orderBy("rank").show(rows, truncate=False)
 
     lines = stream_table(spark, base_dir, "text_lines")
     run(lambda: lines.writeStream.option("checkpointLocation", _checkpoint(root))
