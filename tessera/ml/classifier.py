@@ -157,3 +157,58 @@ def score(df: DataFrame, model: PipelineModel, text_col: str, skip: str = "blank
     tasks inside the plan.
     """
     return bind(model, text_col, skip).transform(df)
+
+
+def _shared_prefix(models: list[PipelineModel]) -> int | None:
+    """How many leading encoder stages (after TextInput) all models share, if the
+    tokenizer and hashing stages are configured identically; else None."""
+    from pyspark.ml.feature import HashingTF, RegexTokenizer
+
+    def key(m: PipelineModel):
+        tok, tf = m.stages[1], m.stages[2]
+        if not (isinstance(tok, RegexTokenizer) and isinstance(tf, HashingTF)):
+            return None
+        return (tok.getPattern(), tok.getGaps(), tok.getToLowercase(), tok.getMinTokenLength(),
+                tf.getNumFeatures(), tf.getBinary())
+    keys = {key(m) for m in models}
+    return 3 if len(keys) == 1 and None not in keys else None
+
+
+def score_by_key(df: DataFrame, models: dict[str, PipelineModel], key_col: str, text_col: str,
+                 skip: str = "blank") -> DataFrame:
+    """Score each row with the model named by its ``key_col`` value, in one pass.
+
+    Rows are tokenised and hashed once (all models share those stages); each
+    model then applies only its own IDF weights, normaliser, classifier and
+    decoder, and the row's key picks the result.  Rows whose key has no
+    model get null predictions.  Appends raw_prediction, confidence,
+    prediction, probs and scores.
+    """
+    names = list(models)
+    if _shared_prefix([models[n] for n in names]) is None:
+        parts = [score(df.where(F.col(key_col) == n), models[n], text_col, skip) for n in names]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+    first = models[names[0]]
+    prefix = PipelineModel(stages=[S.TextInput(inputCol=text_col, skip=skip)] + list(first.stages[1:3]))
+    base_cols = df.columns
+    cur = prefix.transform(df)
+    outputs = ["raw_prediction", "confidence", "prediction", "probs", "scores"]
+    for i, n in enumerate(names):
+        rest = models[n].stages[3:-1]
+        decoder = decoder_of(models[n])
+        applied = PipelineModel(stages=list(rest)).transform(cur)
+        cols = decoder.decode()
+        keep = [c for c in cur.columns]
+        cur = applied.select(*keep, *[e.alias(f"_m{i}_{k}") for k, e in cols.items()])
+    key = F.col(key_col)
+    picked = []
+    for k in outputs:
+        expr = None
+        for i, n in enumerate(names):
+            branch = F.col(f"_m{i}_{k}")
+            expr = F.when(key == n, branch) if expr is None else expr.when(key == n, branch)
+        picked.append(expr.alias(k))
+    return cur.select(*base_cols, *picked)

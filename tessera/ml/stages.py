@@ -102,11 +102,12 @@ class ScoreDecoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         p = self.getParam(name)
         return self.getOrDefault(p) if self.isDefined(p) else default
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def decode(self, probability: str = PROBABILITY, scorable: str = HAS_TEXT) -> dict:
+        """Column expressions for raw_prediction, confidence, prediction, probs and scores."""
         labels = self.get("labels")
-        probs = vector_to_array(F.col(PROBABILITY))
+        probs = vector_to_array(F.col(probability))
         top = top_class(F.array(*[F.lit(x) for x in labels]), probs)
-        ok = F.col(HAS_TEXT)
+        ok = F.col(scorable)
         raw = F.when(ok, top["label"])
         conf = F.when(ok, top["prob"])
         t = self.get("threshold")
@@ -115,9 +116,11 @@ class ScoreDecoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
             pred = thresholded(raw, conf, F.lit(round(float(t), 6)), F.lit(fallback))
         else:
             pred = raw
-        out = dataset.select(
-            *[c for c in dataset.columns if c not in INTERNAL],
-            raw.alias("raw_prediction"), conf.alias("confidence"), pred.alias("prediction"),
-            F.when(ok, probs).alias("probs"),
-            F.when(ok, F.map_from_arrays(F.array(*[F.lit(x) for x in labels]), probs)).alias("scores"))
-        return out
+        return {"raw_prediction": raw, "confidence": conf, "prediction": pred,
+                "probs": F.when(ok, probs),
+                "scores": F.when(ok, F.map_from_arrays(F.array(*[F.lit(x) for x in labels]), probs))}
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        cols = self.decode()
+        return dataset.select(*[c for c in dataset.columns if c not in INTERNAL],
+                              *[e.alias(name) for name, e in cols.items()])

@@ -20,7 +20,7 @@ from tessera.functions.text import clean_post_text, has_text
 from tessera.ml import stages as S
 from tessera.ml.catalog import UnknownModelError, lookup_model
 from tessera.ml.classifier import (ModelSpec, TrainedModel, bind, load_classifier,
-                                   save_classifier, score, train_classifier)
+                                   save_classifier, score, score_by_key, train_classifier)
 from tessera.ml.encoder import EncoderSpec
 from tessera.operators import corpus as C
 from tessera.operators import metrics as M
@@ -223,14 +223,8 @@ def score_requests_with(requests: DataFrame, models: dict[str, PipelineModel]) -
     rejected = requests.where(~known | F.col("task").isNull()).select(
         "request_id", "task", F.lit("unknown_task").alias("reason"))
     todo = requests.where(known & F.col("text").isNotNull() & (F.col("text") != ""))
-    parts = []
-    for task, model in models.items():
-        part = score(todo.where(F.col("task") == task), model, "text", skip="empty")
-        parts.append(part.select("request_id", "task", "prediction", "confidence"))
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    return scored, rejected
+    scored = score_by_key(todo, models, "task", "text", skip="empty")
+    return scored.select("request_id", "task", "prediction", "confidence"), rejected
 
 
 def task_models(spark: SparkSession, base_dir: str) -> dict[str, PipelineModel]:

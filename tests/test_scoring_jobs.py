@@ -66,3 +66,20 @@ def test_missing_model_and_unknown_lookups_are_named(spark, sf0001, tmp_dir):
             spark.conf.unset("tessera.model.store")
         else:
             spark.conf.set("tessera.model.store", previous)
+
+
+def test_single_pass_scoring_equals_per_task_scoring(spark, sf0001):
+    from tessera.ml.classifier import score, score_by_key
+    models = model_jobs.task_models(spark, sf0001)
+    reqs = read_table(spark, sf0001, "score_requests", ["request_id", "task", "text"]).where(
+        F.col("task").isin(*models) & F.col("text").isNotNull())
+    one = score_by_key(reqs, models, "task", "text", skip="empty").select(
+        "request_id", "prediction", "confidence", "raw_prediction")
+    parts = [score(reqs.where(F.col("task") == t), m, "text", skip="empty").select(
+        "request_id", "prediction", "confidence", "raw_prediction") for t, m in models.items()]
+    each = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    joined = one.alias("a").join(each.alias("b"), "request_id")
+    assert joined.count() == reqs.count()
+    diff = joined.where(~F.col("a.prediction").eqNullSafe(F.col("b.prediction"))
+                        | (F.abs(F.col("a.confidence") - F.col("b.confidence")) > 1e-12))
+    assert diff.count() == 0
