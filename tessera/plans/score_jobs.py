@@ -273,3 +273,18 @@ def sentiment_model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", F.col("prediction").alias("v2_prediction"))
     return (v1.join(v2, "doc_id").groupBy("v1_prediction", "v2_prediction")
               .agg(F.count("*").alias("documents")))
+
+
+def request_volume_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scoring demand per task value and UTC hour: requests, scorable ones, distinct texts.
+
+    Scorable means a non-null, non-empty text (what request scoring accepts);
+    the hourly series sizes the scoring service.
+    """
+    from tessera.functions.time import utc_hour
+    r = table(spark, base_dir, "score_requests", ["task", "text", "requested_at"])
+    t = F.col("text")
+    return (r.groupBy("task", utc_hour(F.col("requested_at")).alias("hour_start"))
+             .agg(F.count("*").alias("requests"),
+                  F.count(F.when(t.isNotNull() & (t != ""), 1)).alias("scorable"),
+                  F.countDistinct(t).alias("distinct_texts")))

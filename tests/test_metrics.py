@@ -92,3 +92,10 @@ def test_validation_reasons_and_missing_column(spark):
         2: "no_text", 3: "no_text", 4: "bad_label", 5: "bad_label"}
     with _pytest.raises(MissingColumnError, match="label"):
         validate_corpus(df.drop("label"), REVIEWS)
+
+
+def test_global_row_number_spans_partitions(spark):
+    from tessera.operators.ordering import global_row_number
+    df = spark.range(0, 5000, 1, 13).select((F.col("id") * 7 % 5000).alias("k"))
+    rows = global_row_number(df, "k", partitions=9).collect()
+    assert sorted((r["seq"], r["k"]) for r in rows) == [(i + 1, i) for i in range(5000)]
