@@ -78,17 +78,23 @@ def run_windowed_counts(spark: SparkSession, stream: DataFrame, tokens: F.Column
     return final_watermark(q)
 
 
+def _not_yet_written(log: BatchLog, counts: DataFrame) -> DataFrame:
+    """Drop windows the stream already wrote (a window is written whole, once)."""
+    written = log.read()
+    if written is None:
+        return counts
+    done = written.select("window_start").distinct()
+    return counts.join(done, "window_start", "left_anti")
+
+
 def _flush_open_windows(log: BatchLog, rows: DataFrame, time_col: str, width_seconds: int,
                         watermark: str | None) -> None:
     """At the end of a bounded input, write the windows the watermark has not closed."""
     if watermark is not None:
         wm = F.to_timestamp(F.lit(watermark))
         rows = rows.where(F.col(time_col) >= wm - F.expr(f"INTERVAL {width_seconds} SECONDS"))
-        counts = L.windowed_word_counts(rows, time_col, f"{width_seconds} seconds", "value")
-        counts = counts.where(F.col("window_end") > wm)
-    else:
-        counts = L.windowed_word_counts(rows, time_col, f"{width_seconds} seconds", "value")
-    log.write(counts, "end")
+    counts = L.windowed_word_counts(rows, time_col, f"{width_seconds} seconds", "value")
+    log.write(_not_yet_written(log, counts), "end")
 
 
 def stream_word_counts(spark: SparkSession, base_dir: str, delay: str = "1 minute") -> DataFrame:
@@ -210,9 +216,7 @@ def stream_phrase_window_counts(spark: SparkSession, base_dir: str, delay: str =
                 .agg(F.count("*").alias("posts"))
                 .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                         "phrase", "posts"))
-    if wm is not None:
-        tail = tail.where(F.col("window_end") > F.to_timestamp(F.lit(wm)))
-    log.write(tail, "end")
+    log.write(_not_yet_written(log, tail), "end")
     return log.read().drop(BATCH_COL)
 
 
