@@ -97,10 +97,11 @@ def _flush_open_windows(log: BatchLog, rows: DataFrame, time_col: str, width_sec
     log.write(_not_yet_written(log, counts), "end")
 
 
-def stream_word_counts(spark: SparkSession, base_dir: str, delay: str = "1 minute") -> DataFrame:
+def stream_word_counts(spark: SparkSession, base_dir: str, delay: str = "1 minute",
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Words of the line stream per 5-second window of arrival time; counts restart each window."""
     root = job_dir(spark, "stream_word_counts")
-    lines = stream_table(spark, base_dir, "text_lines")
+    lines = stream_table(spark, base_dir, "text_lines", max_files_per_trigger)
     wm = run_windowed_counts(spark, lines, split_on_spaces("value"), "received_at", "5 seconds",
                              delay, f"{root}/counts", _checkpoint(root))
     log = BatchLog(spark, f"{root}/counts")
@@ -178,7 +179,8 @@ def _eligible(feed: DataFrame) -> DataFrame:
     return parsed
 
 
-def stream_phrase_window_counts(spark: SparkSession, base_dir: str, delay: str = "1 day") -> DataFrame:
+def stream_phrase_window_counts(spark: SparkSession, base_dir: str, delay: str = "1 day",
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Tracked original English posts per phrase in 5-minute windows of creation time.
 
     The watermark on creation time is generous (``delay``) so posts that
@@ -194,7 +196,7 @@ def stream_phrase_window_counts(spark: SparkSession, base_dir: str, delay: str =
             "msg_id", "created_at", F.array_distinct(words("post_text")).alias("_toks"))
         return toks.select("created_at", F.explode(P.matched_phrases_column(phrases, "_toks")).alias("m"))
 
-    feed = stream_table(spark, base_dir, "post_messages")
+    feed = stream_table(spark, base_dir, "post_messages", max_files_per_trigger)
     parsed = (_eligible(feed).withWatermark("created_at", delay)
                              .dropDuplicatesWithinWatermark(["msg_id"]))
     agg = (matches(parsed).groupBy(F.window("created_at", "5 minutes").alias("w"),

@@ -112,3 +112,54 @@ def test_batch_word_counts_restart_each_batch(spark, tmp_dir):
     for r in rows:
         by_batch.setdefault(r["batch"], {})[r["word"]] = r["count"]
     assert sorted(by_batch.values(), key=len) == [{"a": 1, "A": 1}, {"a": 1, "b": 1, "": 2}]
+
+
+def test_multi_batch_windows_with_late_lines_equal_batch(spark, tmp_dir):
+    import random
+    rnd = random.Random(3)
+    rows = []
+    for i in range(400):
+        t = T0 + dt.timedelta(seconds=i * 0.7 + rnd.uniform(-20, 20))
+        rows.append((i, t, " ".join(rnd.choice(["a", "b", "C", "", "d!"]) for _ in range(rnd.randint(1, 5)))))
+    path = f"{tmp_dir}/text_lines.parquet"
+    for start in range(0, 400, 50):
+        chunk = spark.createDataFrame(rows[start:start + 50], "line_id long, received_at timestamp, value string")
+        chunk.coalesce(1).write.mode("append").parquet(path)
+    streamed = S.stream_word_counts(spark, tmp_dir, delay="1 minute", max_files_per_trigger=1)
+    batch = L.windowed_word_counts(read_table(spark, tmp_dir, "text_lines"))
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_multi_batch_phrase_windows_count_hours_late_posts(spark, tmp_dir):
+    # Made-up posts for the test: some created hours before they arrive.
+    rows = []
+    for i in range(120):
+        created = T0 + dt.timedelta(minutes=i * 3)
+        if i % 10 == 9:
+            created -= dt.timedelta(hours=5)
+        post = {"created_at": created.strftime("%a %b %d %H:%M:%S +0000 %Y"), "id": 500 + i,
+                "text": "the rail strike" if i % 2 else "a night market", "lang": "en",
+                "user": {"screen_name": "u"}}
+        rows.append((i + 1, "u", json.dumps(post), T0 + dt.timedelta(minutes=i * 3, seconds=2)))
+    path = f"{tmp_dir}/post_messages.parquet"
+    for start in range(0, 120, 30):
+        chunk = spark.createDataFrame(rows[start:start + 30],
+                                      "msg_id long, msg_key string, payload string, received_at timestamp")
+        chunk.coalesce(1).write.mode("append").parquet(path)
+    spark.createDataFrame([(1, "rail strike", True), (2, "night market", True)],
+                          "phrase_id long, phrase string, active boolean").write.parquet(
+        f"{tmp_dir}/tracked_phrases.parquet")
+    got = S.stream_phrase_window_counts(spark, tmp_dir, delay="1 hour", max_files_per_trigger=1)
+    total = {r["phrase"]: 0 for r in got.collect()}
+    for r in got.collect():
+        total[r["phrase"]] += r["posts"]
+    # With a one-hour watermark the five-hour-late posts are dropped by the stream;
+    # the default (one day) keeps them.
+    full = S.stream_phrase_window_counts(spark, tmp_dir, max_files_per_trigger=1)
+    all_total = {}
+    for r in full.collect():
+        all_total[r["phrase"]] = all_total.get(r["phrase"], 0) + r["posts"]
+    assert all_total == {"rail strike": 60, "night market": 60}
+    assert sum(total.values()) <= 120
+    assert full.groupBy("window_start", "phrase").count().where("count > 1").count() == 0
