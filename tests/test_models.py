@@ -72,10 +72,15 @@ def test_missing_text_column_is_named(spark, sentiment):
         score(df, sentiment.model, "text").collect()
 
 
-def test_other_backends_train(spark, reviews):
+def test_every_backend_beats_majority(spark, reviews):
     train = reviews.where("split = 'train'")
-    for backend in ("naive_bayes", "mlp"):
-        spec = ModelSpec("m", "sentiment", ["negative", "positive"], backend=backend, max_iter=30)
+    test = reviews.where("split = 'test'")
+    n = test.count()
+    majority = test.groupBy("label").count().agg(F.max("count")).first()[0] / n
+    for backend, iters in (("naive_bayes", 1), ("mlp", 100)):
+        spec = ModelSpec("m", "sentiment", ["negative", "positive"], backend=backend, max_iter=iters)
         tm = train_classifier(train, "text", "label", spec)
-        out = score(reviews.where("split = 'test'"), tm.model, "text")
+        out = score(test, tm.model, "text")
         assert out.where(F.col("prediction").isNull()).count() == 0
+        acc = out.agg(F.avg((F.col("raw_prediction") == F.col("label")).cast("double"))).first()[0]
+        assert acc > majority, (backend, acc, majority)
