@@ -1,9 +1,10 @@
 """Join helpers with a checked broadcast.
 
-A side is broadcast only when the optimizer's size estimate for it (from
-file sizes and the plan's statistics; no job is run) is under a limit;
-beyond the limit the join stays a shuffle join, and adaptive execution may
-still switch to a broadcast from the sizes it measures at run time.
+A side is broadcast only after its row count, measured with a bounded count
+(at most ``max_rows + 1`` rows are counted), is under a limit; beyond the
+limit the join stays a shuffle join, and adaptive execution may still pick a
+broadcast from the sizes it measures at run time.  Used for dimension
+tables such as the model catalog and the phrase list.
 """
 
 from __future__ import annotations
@@ -11,17 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest estimated size of a side that is broadcast to every task.
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+# Largest dimension table (rows) that is broadcast to every task.
+BROADCAST_ROW_LIMIT = 100_000
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's estimate of ``df``'s size in bytes (an upper-bound style estimate)."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    size = stats.sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Hint a broadcast for ``df`` only if its estimated size is at most ``max_bytes``."""
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast for ``df`` only if it holds at most ``max_rows`` rows."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

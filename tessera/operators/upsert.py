@@ -32,20 +32,15 @@ class KeyedTable:
         self.version = self._latest_version()
 
     def _latest_version(self) -> int:
-        """The highest complete version on storage, so a restarted job continues from it."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
+        """The highest version holding data files, so a restarted job continues from it."""
+        import re
+        from pyspark.errors import AnalysisException
+        try:
+            files = self.spark.read.parquet(self.path).inputFiles()
+        except AnalysisException:
             return 0
-        best = 0
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if name.startswith("v=") and fs.exists(done):
-                best = max(best, int(name[2:]))
-        return best
+        found = [int(m.group(1)) for f in files for m in [re.search(r"/v=(\d+)/", f)] if m]
+        return max(found, default=0)
 
     def current(self) -> DataFrame | None:
         if self.version == 0:

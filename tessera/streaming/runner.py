@@ -32,23 +32,18 @@ class BatchLog:
     def write(self, df: DataFrame, batch_id) -> None:
         df.write.mode("overwrite").parquet(self.batch_path(batch_id))
 
-    def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jsc = self.spark.sparkContext._jsc
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(jsc.hadoopConfiguration())
-        return fs.exists(p)
-
     def read(self, schema=None, before: int | None = None) -> DataFrame | None:
         """All batches (or those with a smaller numeric id), or None before the first."""
-        if not self.exists():
-            return None
+        from pyspark.errors import AnalysisException
+        from pyspark.sql import functions as F
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.option("basePath", self.path).parquet(self.path)
+        try:
+            df = reader.option("basePath", self.path).parquet(self.path)
+        except AnalysisException:
+            return None
         if before is not None:
-            from pyspark.sql import functions as F
             df = df.where(F.col(BATCH_COL).cast("long") < before)
         return df
 

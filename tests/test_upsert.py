@@ -36,3 +36,15 @@ def test_any_order_and_repeats_give_the_latest(spark, tmp_dir):
         assert got == want
     one = [r for r in want if r[1] == 1][0]
     assert one[3] == 999
+
+
+def test_reopened_table_continues_from_last_version(spark, tmp_dir):
+    rows = _rows()
+    first = KeyedTable(spark, f"{tmp_dir}/t")
+    first.merge(spark.createDataFrame(rows[:30], SCHEMA))
+    again = KeyedTable(spark, f"{tmp_dir}/t")
+    assert again.version == 1
+    current = again.merge(spark.createDataFrame(rows[30:], SCHEMA))
+    want = newest_per_key(spark.createDataFrame(rows, SCHEMA))
+    assert current.exceptAll(want.select(*current.columns)).count() == 0
+    assert again.version == 2
