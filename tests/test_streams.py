@@ -163,3 +163,16 @@ def test_multi_batch_phrase_windows_count_hours_late_posts(spark, tmp_dir):
     assert all_total == {"rail strike": 60, "night market": 60}
     assert sum(total.values()) <= 120
     assert full.groupBy("window_start", "phrase").count().where("count > 1").count() == 0
+
+
+def test_text_file_line_source(spark, tmp_dir):
+    from tessera.sources.streams import line_stream
+    import os
+    folder = f"{tmp_dir}/incoming"
+    os.makedirs(folder)
+    with open(f"{folder}/part-1.txt", "w", encoding="utf-8") as f:
+        f.write("a  b \n\nok_com\n")
+    lines = line_stream(spark, folder, fmt="text")
+    S.run_batch_word_counts(spark, lines, f"{tmp_dir}/out", f"{tmp_dir}/ck", available_now=True)
+    got = {r["word"]: r["count"] for r in BatchLog(spark, f"{tmp_dir}/out").read().collect()}
+    assert got == {"a": 1, "b": 1, "": 3, "ok_com": 1}
