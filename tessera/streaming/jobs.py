@@ -174,9 +174,9 @@ def archive_posts(spark: SparkSession, base_dir: str, delay: str = "1 hour") ->
             .option("timestampFormat", JSON_TIME_FORMAT).json(f"{root}/archive"))
 
 
-def _eligible(feed: DataFrame) -> DataFrame:
-    parsed = parse_payload(feed.select("msg_id", "received_at", "payload"))
-    return parsed
+def _parsed_feed(feed: DataFrame) -> DataFrame:
+    """Streamed messages with their parsed post fields (validity flags included)."""
+    return parse_payload(feed.select("msg_id", "received_at", "payload"))
 
 
 def stream_phrase_window_counts(spark: SparkSession, base_dir: str, delay: str = "1 day",
@@ -197,7 +197,7 @@ def stream_phrase_window_counts(spark: SparkSession, base_dir: str, delay: str =
         return toks.select("created_at", F.explode(P.matched_phrases_column(phrases, "_toks")).alias("m"))
 
     feed = stream_table(spark, base_dir, "post_messages", max_files_per_trigger)
-    parsed = (_eligible(feed).withWatermark("created_at", delay)
+    parsed = (_parsed_feed(feed).withWatermark("created_at", delay)
                              .dropDuplicatesWithinWatermark(["msg_id"]))
     agg = (matches(parsed).groupBy(F.window("created_at", "5 minutes").alias("w"),
                                    F.col("m.phrase").alias("phrase"))
@@ -226,7 +226,7 @@ def stream_post_word_counts(spark: SparkSession, base_dir: str, delay: str = "1
     """Words of cleaned original English posts per 5-second window of arrival time."""
     root = job_dir(spark, "stream_post_word_counts")
     feed = stream_table(spark, base_dir, "post_messages")
-    posts = (_eligible(feed).withWatermark("received_at", delay)
+    posts = (_parsed_feed(feed).withWatermark("received_at", delay)
                             .dropDuplicatesWithinWatermark(["msg_id"])
                             .where("original_en")
                             .select("received_at", clean_post_text("post_text").alias("value")))
