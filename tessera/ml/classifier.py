@@ -83,8 +83,18 @@ def _classifier(spec: ModelSpec, k: int):
     raise ValueError(f"unknown classifier backend: {spec.backend}")
 
 
+def training_identity(train: DataFrame, text_col: str, label_col: str, spec: ModelSpec) -> str:
+    """Identity of a training run: row count and an order-free checksum of the
+    (text, label) rows, plus every setting that changes the fitted model."""
+    h = F.xxhash64(F.col(text_col), F.col(label_col)).cast("decimal(38,0)")
+    r = train.agg(F.count("*").alias("n"), F.sum(h).alias("s")).first()
+    settings = (spec.encoder.fingerprint, spec.backend, spec.max_iter, spec.tol, spec.reg_param,
+                tuple(spec.class_order), spec.threshold, spec.threshold_label)
+    return f"rows={r['n']}/sum={r['s']}/settings={settings!r}"
+
+
 def train_classifier(train: DataFrame, text_col: str, label_col: str,
-                     spec: ModelSpec) -> TrainedModel:
+                     spec: ModelSpec, identity: str | None = None) -> TrainedModel:
     """Fit a classifier on rows whose ``label_col`` is one of ``spec.labels``."""
     order = spec.class_order
     k = len(order)
@@ -111,7 +121,10 @@ def train_classifier(train: DataFrame, text_col: str, label_col: str,
         summary = clf.summary() if callable(clf.summary) else clf.summary
         history = list(summary.objectiveHistory)
     decoder = S.ScoreDecoder(labels=order, fingerprint=spec.encoder.fingerprint,
-                             modelName=spec.model_name, task=spec.task)
+                             modelName=spec.model_name, task=spec.task,
+                             lossHistory=[float(v) for v in history])
+    if identity is not None:
+        decoder._set(trainedOn=identity)
     if spec.threshold is not None and spec.threshold_label is not None:
         decoder._set(threshold=float(spec.threshold), thresholdLabel=spec.threshold_label)
     model = PipelineModel(stages=list(fitted.stages) + [decoder])

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tessera.functions.text import clean_post_text, has_text
 from tessera.ml import stages as S
 from tessera.ml.catalog import UnknownModelError, lookup_model
-from tessera.ml.classifier import (ModelSpec, TrainedModel, bind, load_classifier,
-                                   save_classifier, score, score_by_key, train_classifier)
+from tessera.ml.classifier import (ModelSpec, TrainedModel, bind, decoder_of, load_classifier,
+                                   save_classifier, score, score_by_key, train_classifier,
+                                   training_identity)
 from tessera.ml.encoder import EncoderSpec
 from tessera.operators import corpus as C
 from tessera.operators import metrics as M
@@ -98,15 +99,33 @@ def train_named(spark: SparkSession, base_dir: str, model_name: str | None = Non
         return _TRAINED[key]
     train, test, text_col, label_col = _train_split(spark, base_dir, row["task"], f"train_{name}")
     spec = _spec(row)
-    tm: TrainedModel = train_classifier(train, text_col, label_col, spec)
     path = f"{store}/{name}"
-    save_classifier(tm.model, path)
-    _LOADED.pop(path, None)
-    result = Trained(path, spec, tm.loss_history, test, label_col)
+    identity = training_identity(train, text_col, label_col, spec)
+    saved = _saved_if_same(path, spec, identity)
+    if saved is not None:
+        # The store already holds this model fitted on the same rows and settings.
+        decoder = decoder_of(saved)
+        history = list(decoder.get("lossHistory") or [])
+        _LOADED[path] = saved
+    else:
+        tm: TrainedModel = train_classifier(train, text_col, label_col, spec, identity)
+        save_classifier(tm.model, path)
+        _LOADED.pop(path, None)
+        history = tm.loss_history
+    result = Trained(path, spec, history, test, label_col)
     _TRAINED[key] = result
     return result
 
 
+def _saved_if_same(path: str, spec: ModelSpec, identity: str) -> PipelineModel | None:
+    """The saved model at ``path`` if it was trained on the same data and settings."""
+    try:
+        model = load_classifier(path, spec.encoder.fingerprint)
+    except Exception:
+        return None
+    return model if decoder_of(model).get("trainedOn") == identity else None
+
+
 def load_named(spark: SparkSession, base_dir: str, model_name: str | None = None,
                task: str | None = None, lang: str = "en", train_if_missing: bool = True) -> tuple[PipelineModel, dict]:
     """Resolve a model in the catalog and load it from the store (never downloaded)."""

@@ -52,14 +52,15 @@ def build_session(master: str | None = None, app_name: str = "tessera",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    Uses the session's checkpoint folder.  Only a local session without one
-    gets a fresh private folder; a cluster session without one is an error,
-    because a machine-local folder is not visible to executors.
+    Uses the folder configured as ``spark.checkpoint.dir`` (not the
+    per-application subfolder Spark creates inside it, so saved models
+    outlive one application), else the context's checkpoint folder.  Only a
+    local session without either gets a fresh private folder; a cluster
+    session without one is an error, because a machine-local folder is not
+    visible to executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
         if not sc.master.startswith("local"):
             raise RuntimeError(
