@@ -83,3 +83,20 @@ def test_single_pass_scoring_equals_per_task_scoring(spark, sf0001):
     diff = joined.where(~F.col("a.prediction").eqNullSafe(F.col("b.prediction"))
                         | (F.abs(F.col("a.confidence") - F.col("b.confidence")) > 1e-12))
     assert diff.count() == 0
+
+
+def test_sentence_predictions_and_embeddings(spark, sf0001):
+    from tessera.functions.text import has_text
+    sent = model_jobs.predict_per_sentence(spark, sf0001)
+    assert sent.where(~has_text("sentence")).count() == 0
+    labels = {r["prediction"] for r in sent.select("prediction").distinct().collect()}
+    assert labels <= {"negative", "positive", "neutral"}
+    reviews = read_table(spark, sf0001, "review_corpus").where(has_text("text"))
+    assert sent.select("review_id").distinct().count() == reviews.count()
+    joined = sent.join(reviews.select("review_id", "text"), "review_id")
+    assert joined.where(~F.expr("instr(text, sentence) > 0")).count() == 0
+    emb = model_jobs.embed_text(spark, sf0001)
+    norms = emb.select(F.size("embedding").alias("w"),
+                       F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x).alias("n2"))
+    assert norms.where(F.col("w") != 512).count() == 0
+    assert norms.where((F.abs(F.col("n2") - 1) > 1e-4) & (F.col("n2") != 0)).count() == 0
