@@ -176,3 +176,21 @@ def test_text_file_line_source(spark, tmp_dir):
     S.run_batch_word_counts(spark, lines, f"{tmp_dir}/out", f"{tmp_dir}/ck", available_now=True)
     got = {r["word"]: r["count"] for r in BatchLog(spark, f"{tmp_dir}/out").read().collect()}
     assert got == {"a": 1, "b": 1, "": 3, "ok_com": 1}
+
+
+def test_capped_stream_sets_aside_bad_messages(spark, tmp_dir):
+    # Made-up messages for the test: one good, one cut off, one null, one without a user.
+    good = json.dumps({"id": 1, "text": "rail strike now", "lang": "en", "user": {"screen_name": "a"}})
+    no_user = json.dumps({"id": 2, "text": "rail strike", "lang": "en"})
+    rows = [(1, "a", good, T0), (2, "a", good[:20], T0), (3, "a", None, T0), (4, "a", no_user, T0)]
+    spark.createDataFrame(rows, "msg_id long, msg_key string, payload string, received_at timestamp") \
+        .write.parquet(f"{tmp_dir}/post_messages.parquet")
+    spark.createDataFrame([(1, "rail strike", True)], "phrase_id long, phrase string, active boolean") \
+        .write.parquet(f"{tmp_dir}/tracked_phrases.parquet")
+    from tessera.sources.tables import stream_table
+    S.run_capped_posts(spark, stream_table(spark, tmp_dir, "post_messages"),
+                       read_table(spark, tmp_dir, "tracked_phrases"),
+                       f"{tmp_dir}/o", f"{tmp_dir}/r", f"{tmp_dir}/ck", cap=10)
+    rejects = {r["msg_id"]: r["reason"] for r in BatchLog(spark, f"{tmp_dir}/r").read().collect()}
+    assert rejects == {2: "malformed", 3: "null_payload", 4: "missing_field"}
+    assert [r["msg_id"] for r in BatchLog(spark, f"{tmp_dir}/o").read().collect()] == [1]
