@@ -159,19 +159,35 @@ def stream_preview(spark: SparkSession, base_dir: str, rows: int = 10) -> DataFr
 
 # --- post feed -----------------------------------------------------------------
 
-def archive_posts(spark: SparkSession, base_dir: str, delay: str = "1 hour") -> DataFrame:
-    """Every fetched message with a payload, archived once as JSON lines."""
-    root = job_dir(spark, "archive_posts")
-    feed = stream_table(spark, base_dir, "post_messages")
+ARCHIVE_SCHEMA = "msg_id bigint, msg_key string, received_at timestamp, payload string"
+
+
+def run_archive(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str,
+                delay: str = "1 hour") -> None:
+    """Archive every message with a payload once, as JSON lines (Spark's exactly-once file sink).
+
+    Landed copies share msg_id and arrival time, so de-duplicating within the
+    watermark removes them; the de-duplication state lives in the checkpoint.
+    """
     unique = (feed.where(F.col("payload").isNotNull())
                   .withWatermark("received_at", delay)
                   .dropDuplicatesWithinWatermark(["msg_id"])
                   .select("msg_id", "msg_key", "received_at", "payload"))
-    run(lambda: unique.writeStream.format("json").option("checkpointLocation", _checkpoint(root))
+    run(lambda: unique.writeStream.format("json").option("checkpointLocation", checkpoint)
         .option("timestampFormat", JSON_TIME_FORMAT)
-        .trigger(availableNow=True).start(f"{root}/archive"))
-    return (spark.read.schema("msg_id bigint, msg_key string, received_at timestamp, payload string")
-            .option("timestampFormat", JSON_TIME_FORMAT).json(f"{root}/archive"))
+        .trigger(availableNow=True).start(out))
+
+
+def read_archive(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(ARCHIVE_SCHEMA).option("timestampFormat", JSON_TIME_FORMAT).json(out)
+
+
+def archive_posts(spark: SparkSession, base_dir: str, delay: str = "1 hour") -> DataFrame:
+    """Every fetched message with a payload, archived once as JSON lines."""
+    root = job_dir(spark, "archive_posts")
+    run_archive(spark, stream_table(spark, base_dir, "post_messages"), f"{root}/archive",
+                _checkpoint(root), delay)
+    return read_archive(spark, f"{root}/archive")
 
 
 def _parsed_feed(feed: DataFrame) -> DataFrame:

@@ -194,3 +194,13 @@ def test_capped_stream_sets_aside_bad_messages(spark, tmp_dir):
     rejects = {r["msg_id"]: r["reason"] for r in BatchLog(spark, f"{tmp_dir}/r").read().collect()}
     assert rejects == {2: "malformed", 3: "null_payload", 4: "missing_field"}
     assert [r["msg_id"] for r in BatchLog(spark, f"{tmp_dir}/o").read().collect()] == [1]
+
+
+def test_archive_restart_adds_nothing(spark, tmp_dir):
+    from tessera.sources.tables import stream_table
+    _feed_table(spark, tmp_dir, 40, 0)
+    out, ck = f"{tmp_dir}/archive", f"{tmp_dir}/ck"
+    for _ in range(2):
+        S.run_archive(spark, stream_table(spark, tmp_dir, "post_messages"), out, ck)
+    back = S.read_archive(spark, out)
+    assert back.count() == 40 and back.select("msg_id").distinct().count() == 40
