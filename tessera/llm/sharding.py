@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tessera.llm.storage import stored
 from tessera.sources.tables import read_table
 
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 10_000
 
 
 def numbered(df: DataFrame, group: list[str], bucket: str, order: list[str], name: str) -> DataFrame:

@@ -20,9 +20,10 @@ Planes hold 32-bit unsigned ids in little-endian order.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,19 +46,33 @@ YIELD_BYTES = 8 << 20
 class WordIds(dict):
     """Token ids of words, as little-endian bytes, computed on first use.
 
-    The tokenizer never joins text across white space, so the ids of a text
-    are those of its words one after the other.  The table is emptied when it
-    holds ``WORDS_KEPT`` words, which bounds a worker's memory.
+    The tokenizer ignores case, never joins text across white space and parts
+    letters from other signs.  So the ids of a text are those of its words one
+    after the other, and a run of ASCII letters goes straight to the model.
+    The table is emptied when it holds ``WORDS_KEPT`` entries, which bounds a
+    worker's memory.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    letters = re.compile(rb"[A-Za-z]++(?![\x80-\xff])")
+
+    def __init__(self, tokenizer: str):
+        from tokenizers import Tokenizer
+
         super().__init__()
-        self.encode = encode
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= WORDS_KEPT:
             self.clear()
-        ids = self[word] = np.array(self.encode(word.decode()), "<u4").tobytes()
+        run = self.letters.match(word)
+        if run and run.end() < len(word):
+            ids = self[word[:run.end()]] + self[word[run.end():]]
+        elif run:
+            ids = np.array([token.id for token in self.model.tokenize(word.decode().lower())], "<u4").tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
         return ids
 
     def text(self, text: bytes | None) -> bytes:
@@ -146,8 +161,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise ``docs`` and store the ids below ``path`` in ascending id order.
 
-    ``tokenizer`` is the content of a tokenizers JSON file whose tokens don't
-    cross white space.  Each text's ids are followed by ``end_id``; a null or
+    ``tokenizer`` is the content of a tokenizers JSON file as ``WordIds``
+    describes it.  Each text's ids are followed by ``end_id``; a null or
     empty text has only that.  A null document id sorts first and is kept;
     repeated ids and rows are all stored.  Other columns are not read.
 
@@ -158,10 +173,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(tokenizer)
-        words = WordIds(lambda word: model.encode(word, add_special_tokens=False).ids)
+        words = WordIds(tokenizer)
         documents = ((doc_id, words.text(text) + end) for batch in batches
                      for doc_id, text in zip(batch.column(0).to_pylist(), (text.as_py() for text in batch.column(1))))
         first = next(documents, None)
