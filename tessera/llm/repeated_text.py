@@ -24,7 +24,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import stored
 from tessera.sources.tables import read_table
 
 GRAM = 32
@@ -161,8 +160,9 @@ def interval_repeats(common: list[int], before: list[int]) -> tuple[np.ndarray,
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """(doc, text_hash, start, size, repeat) of every occurrence of a maximal repeat.
 
-    ``docs`` has columns doc, text_hash and text (binary); rows equal in the
-    first two have equal texts.
+    ``docs`` has columns doc, text_hash and bytes; rows equal in the first two
+    have equal bytes.  Others are read along with them, so that a caller that
+    joins the same table by the same columns shares the shuffle of the texts.
     """
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,13 +171,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 found = [runs(text.as_py(), length) for text in part.column(2)]
                 row = np.repeat(np.arange(len(part)), [len(x[0]) for x in found])
                 key, first, stop = map(np.concatenate, zip(*found))
+                first, stop = first.astype(np.int32), stop.astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [*part.select(["doc", "text_hash"]).take(pa.array(row)).columns, *map(pa.array, (key, first, stop))],
                     ["doc", "text_hash", "key", "first", "stop"])
 
     own = "doc long, text_hash long"
-    all_runs = stored(docs.select("doc", "text_hash", "text").where(F.length("text") >= length)
-                      .mapInArrow(find_runs, f"{own}, key long, first long, stop long"), "text-runs")
+    all_runs = (docs.select("doc", "text_hash", "bytes").where(F.length("bytes") >= length)
+                .mapInArrow(find_runs, f"{own}, key long, first int, stop int"))
     shared = all_runs.groupBy("key").count().where("count > 1").select("key")
     wanted = (all_runs.join(shared, "key").groupBy("doc", "text_hash")
               .agg(F.collect_set(F.struct("key", "first", "stop")).alias("runs")))
@@ -186,10 +187,10 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
-                lists = part.column(3)
+                lists = part.column("runs")
                 row = np.repeat(np.arange(len(part)), np.diff(np.asarray(lists.offsets)))
                 key, first, stop = (lists.flatten().field(i) for i in range(3))
-                texts = [text.as_py() for text in part.column(2)]
+                texts = [text.as_py() for text in part.column("bytes")]
                 pieces = [texts[i][a:b + length - 1] for i, a, b in zip(row, first.to_pylist(), stop.to_pylist())]
                 yield pa.RecordBatch.from_arrays(
                     [*part.select(["doc", "text_hash"]).take(pa.array(row)).columns, key, first,
@@ -221,34 +222,35 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([*ends, pa.array(start), pa.array(size), pa.array(key ^ repeat)],
                                           ["doc", "text_hash", "start", "size", "repeat"])
 
-    pieces = (docs.join(wanted, ["doc", "text_hash"]).select("doc", "text_hash", "text", "runs")
-              .mapInArrow(cut, f"{own}, key long, first long, piece binary"))
+    pieces = (docs.join(wanted, ["doc", "text_hash"])
+              .mapInArrow(cut, f"{own}, key long, first int, piece binary"))
     return (pieces.repartition("key").sortWithinPartitions("key")
             .mapInArrow(find_repeats, f"{own}, start long, size long, repeat long"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add to every row ``kept`` (the bytes that stay), ``n_bytes``, ``n_removed`` and ``n_spans``.
+    """Replace ``text_col`` by ``kept`` (the bytes that stay), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     All occurrences of a repeated string are removed, the first included.  Null
     texts count as empty.  Repeated rows and ids are each judged by their own
-    text; a repeated row repeats its text.  Input columns are kept; none may be
+    text; a repeated row repeats its text.  Other columns are kept; none may be
     named like an added one.
     """
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
-    taken = {c.lower() for c in docs.columns} & {*added, "doc", "text_hash", "spans"}
+    others = [c for c in docs.columns if c != text_col]
+    taken = {c.lower() for c in others} & {*added, "doc", "text_hash", "bytes", "spans"}
     if taken:
         raise ValueError(f"input already has column(s): {', '.join(sorted(taken))}")
     text = F.coalesce(F.col(f"`{text_col}`").cast("binary"), F.lit(b""))
-    own = [F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-1)).alias("doc"), F.xxhash64(text).alias("text_hash")]
-    spans = (repeated_spans(docs.select(*own, text.alias("text")), length).groupBy("doc", "text_hash")
+    keyed = docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-1)).alias("doc"),
+                        F.xxhash64(text).alias("text_hash"), text.alias("bytes"), *[F.col(f"`{c}`") for c in others])
+    spans = (repeated_spans(keyed, length).groupBy("doc", "text_hash")
              .agg(F.collect_set(F.struct("start", "size")).alias("spans")))
-    joined = docs.select("*", *own).join(spans, ["doc", "text_hash"], "left").drop("doc", "text_hash")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, found in zip(batch.column("_text"), batch.column("spans").to_pylist()):
+            for text, found in zip(batch.column("bytes"), batch.column("spans").to_pylist()):
                 text, parts, end, removed, count = text.as_py(), [], 0, 0, 0
                 for start, stop in sorted((x["start"], x["start"] + x["size"]) for x in found or ()):
                     if start > end or not count:
@@ -259,11 +261,11 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
                 out.append((b"".join([*parts, text[end:]]), len(text), removed, count))
             kinds = pa.binary(), pa.int64(), pa.int64(), pa.int64()
             columns = [pa.array(c, t) for c, t in zip(zip(*out) if out else ((),) * 4, kinds)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[2:], *columns], [*batch.schema.names[2:], *added])
+            yield pa.RecordBatch.from_arrays([*batch.select(others).columns, *columns], [*others, *added])
 
-    others = [F.col(f"`{c}`") for c in docs.columns]
-    schema = docs.select(*others, F.lit(b"").alias("kept"), *[F.lit(0).cast("long").alias(c) for c in added[1:]]).schema
-    return joined.select(text.alias("_text"), "spans", *others).mapInArrow(keep, schema)
+    schema = docs.select(*[F.col(f"`{c}`") for c in others], F.lit(b"").alias("kept"),
+                         *[F.lit(0).cast("long").alias(c) for c in added[1:]]).schema
+    return keyed.join(spans, ["doc", "text_hash"], "left").mapInArrow(keep, schema)
 
 
 def strip_documents(spark: SparkSession, base_dir: str) -> DataFrame:
