@@ -29,6 +29,7 @@ from tessera.sources.tables import read_table
 GRAM = 32
 PIECE = 1 << 22
 GROUP_BYTES = 4 << 20
+ROWS_AT_ONCE = 50_000
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 MIXED = -1
@@ -160,6 +161,8 @@ def interval_repeats(common: list[int], before: list[int]) -> tuple[np.ndarray,
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """(doc, text_hash, start, size, repeat) of every occurrence of a maximal repeat.
 
+    ``repeat`` numbers the repeats of one group of runs.
+
     ``docs`` has columns doc, text_hash and bytes; rows equal in the first two
     have equal bytes.  Others are read along with them, so that a caller that
     joins the same table by the same columns shares the shuffle of the texts.
@@ -197,29 +200,33 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                      pa.array(pieces, pa.binary())], ["doc", "text_hash", "key", "first", "piece"])
 
     def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
+        """Rows come sorted by key.  Equal pieces are repeats as a whole; one of them joins the suffix array."""
+        current, pieces, size, whole = None, {}, 0, []
         for batch in batches:
-            if not len(batch):
-                continue
-            keys = batch.column(2).to_numpy()
-            last = int(np.searchsorted(keys, keys[-1]))  # rows are sorted: the last key may go on
-            if last or (waiting and waiting[-1].column(2)[-1].as_py() != keys[-1]):
-                waiting.append(batch.slice(0, last))
-                if sum(x.nbytes for x in waiting) >= GROUP_BYTES:
-                    yield of_groups(waiting)
-                    waiting = []
-            waiting.append(batch.slice(last))
-        if waiting:
-            yield of_groups(waiting)
-
-    def of_groups(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.Table.from_batches(batches).combine_chunks()
-        segment, place, repeat, size = repeats(rows["piece"].to_pylist(), length)
-        start = rows["first"].to_numpy()[segment] + place
-        key = rows["key"].to_numpy()[segment]
-        columns = rows.select(["doc", "text_hash"]).take(pa.array(segment)).to_batches()
-        ends = columns[0].columns if columns else [pa.array([], pa.int64())] * 2
-        return pa.RecordBatch.from_arrays([*ends, pa.array(start), pa.array(size), pa.array(key ^ repeat)],
+            for doc, text_hash, key, first, piece in zip(*(column.to_pylist() for column in batch.columns)):
+                if key != current and size >= GROUP_BYTES:
+                    yield spans_of(shared_suffixes(pieces))
+                    pieces, size = {}, 0
+                current, row = key, (doc, text_hash, first)
+                if piece in pieces:
+                    whole += [(*x, len(piece), key) for x in (row, pieces[piece])]
+                    if len(whole) >= ROWS_AT_ONCE:
+                        yield spans_of(whole)
+                        whole = []
+                else:
+                    pieces[piece] = row
+                    size += len(piece)
+        if pieces:
+            yield spans_of(whole + shared_suffixes(pieces))
+
+    def shared_suffixes(pieces: dict[bytes, tuple[int, int, int]]) -> list[tuple[int, ...]]:
+        rows = list(pieces.values())
+        return [(*rows[i][:2], rows[i][2] + place, size, repeat)
+                for i, place, repeat, size in zip(*(x.tolist() for x in repeats(list(pieces), length)))]
+
+    def spans_of(rows: list[tuple[int, ...]]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else ((),) * 5
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                           ["doc", "text_hash", "start", "size", "repeat"])
 
     pieces = (docs.join(wanted, ["doc", "text_hash"])

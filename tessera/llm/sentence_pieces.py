@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -151,6 +152,12 @@ class SplitWords(dict):
         return b"".join(map(self.__getitem__, self.find(b" " + text))) if text else b""
 
 
+@lru_cache(maxsize=1)
+def worker_words(model: bytes) -> SplitWords:
+    """The splits that this worker process has solved, kept from task to task."""
+    return SplitWords(PieceModel(model))
+
+
 def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", out_col: str = "piece_ids") -> DataFrame:
     """Add ``out_col``, the piece ids of each text, in place of ``text_col``.
 
@@ -175,7 +182,7 @@ def _converted(df: DataFrame, others: list[str], source: str, out: str, kind: st
         raise ValueError(f"input already has a column {out}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = SplitWords(PieceModel(model))
+        words = worker_words(model)
         for batch in batches:
             for at in range(0, len(batch), SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)

@@ -24,6 +24,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, (text or b"").split()))
 
 
+@lru_cache(maxsize=1)
+def worker_words(tokenizer: str) -> WordIds:
+    """The word ids that this worker process knows, kept from task to task."""
+    return WordIds(tokenizer)
+
+
 def pack_block(ids: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """One block: the ids' bit planes, each compressed."""
     width = int(ids.max(initial=0)).bit_length()
@@ -173,7 +180,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
+        words = worker_words(tokenizer)
         documents = ((doc_id, words.text(text) + end) for batch in batches
                      for doc_id, text in zip(batch.column(0).to_pylist(), (text.as_py() for text in batch.column(1))))
         first = next(documents, None)
