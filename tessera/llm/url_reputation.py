@@ -80,7 +80,8 @@ def prior_weight(groups: DataFrame) -> DataFrame:
     """One row: how many labels the parent's rate counts for, by the moments of the groups' rates.
 
     The correlation of two labels of one group is estimated from the variance
-    between and within groups; its inverse, less one, is the weight.
+    between and within groups; its inverse, less one, is the weight.  It is one
+    label at least, so that a single label never decides alone.
     """
     totals = groups.agg(F.sum("n").alias("all_n"), F.sum("good").alias("all_good"), F.count(F.lit(1)).alias("g"),
                         F.sum(F.col("n") * F.col("n")).alias("squares"),
@@ -90,7 +91,7 @@ def prior_weight(groups: DataFrame) -> DataFrame:
     within = (F.col("all_good") - F.col("kept")) / F.greatest(F.col("all_n") - F.col("g"), F.lit(1))
     size = (F.col("all_n") - F.col("squares") / F.col("all_n")) / F.greatest(F.col("g") - 1, F.lit(1))
     shared = F.try_divide(between - within, between + (size - 1) * within)
-    shared = F.least(F.greatest(F.coalesce(shared, F.lit(0.0)), F.lit(0.001)), F.lit(0.99))
+    shared = F.least(F.greatest(F.coalesce(shared, F.lit(0.0)), F.lit(0.001)), F.lit(0.5))
     return totals.select((1 / shared - 1).alias("strength"))
 
 
