@@ -57,8 +57,12 @@ def clean_post_text(c: Column | str) -> Column:
 
 
 def words(c: Column | str) -> Column:
-    """Lower-cased maximal runs of Unicode letters and digits, as an array."""
-    return F.regexp_extract_all(F.lower(_col(c)), F.lit(WORD_PATTERN), 0)
+    """Maximal runs of Unicode letters and digits, then lower-cased, as an array.
+
+    Lower-casing first would split words: it turns some letters into a letter
+    and a combining mark.
+    """
+    return F.transform(F.regexp_extract_all(_col(c), F.lit(WORD_PATTERN), 0), lambda word: F.lower(word))
 
 
 def split_on_spaces(c: Column | str) -> Column:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tessera.functions.posts import drop_reason, parse_payload
 from tessera.functions.text import clean_post_text, split_on_spaces, words
 from tessera.functions.time import seconds_between, utc_day, utc_hour
-from tessera.operators.joins import broadcast_if_small
 from tessera.operators.ordering import global_row_number
 
 
@@ -82,6 +81,12 @@ def clean_posts(raw: DataFrame) -> DataFrame:
     return v.select("msg_id", "post_text", clean_post_text("post_text").alias("clean_text"))
 
 
+def one_per_text(phrases: DataFrame) -> DataFrame:
+    """Active phrases, one row for each distinct text, so that a repeated one counts a post once."""
+    return (phrases.where(F.col("active")).groupBy("phrase")
+            .agg(F.min("phrase_id").alias("phrase_id"), F.first("active").alias("active")))
+
+
 def phrase_tokens(phrases: DataFrame) -> DataFrame:
     """Active phrases as (phrase_id, phrase, token, n_tokens), one row per distinct token.
 
@@ -107,7 +112,7 @@ def match_phrases(posts: DataFrame, phrases: DataFrame, text_col: str = "post_te
     A short phrase list (counted first, at most ``inline_limit`` phrases) is
     embedded in the plan and tested per row: no shuffle at all.  A longer
     list is matched by an equi-join on the token: each post's distinct
-    tokens join the size-checked phrase-token table, and matched tokens are
+    tokens join the phrase-token table, and matched tokens are
     counted per post and phrase.  Neither way forms a cross product of posts
     and phrases.
     """
@@ -118,7 +123,7 @@ def match_phrases(posts: DataFrame, phrases: DataFrame, text_col: str = "post_te
         hits = toks.select(key, *carry, F.explode(matched_phrases_column(listed, "_toks")).alias("_m"))
         return hits.select(key, F.col("_m.phrase_id").alias("phrase_id"),
                            F.col("_m.phrase").alias("phrase"), *carry)
-    ptoks = broadcast_if_small(phrase_tokens(phrases))
+    ptoks = phrase_tokens(phrases)
     post_toks = posts.select(key, *carry, F.explode(F.array_distinct(words(text_col))).alias("token"))
     hits = post_toks.join(ptoks, "token")
     return (hits.groupBy(key, "phrase_id", "phrase", "n_tokens", *carry).count()

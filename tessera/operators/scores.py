@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.scores import stored_threshold, thresholded, top_class, usable
 from tessera.functions.time import utc_day
-from tessera.operators.joins import broadcast_if_small
 
 
 def select_predictions(scores: DataFrame) -> DataFrame:
@@ -31,8 +30,8 @@ def class_scores_long(scores: DataFrame) -> DataFrame:
 
 
 def catalog_thresholds(catalog: DataFrame) -> DataFrame:
-    """model_name with its intended threshold and fallback label, broadcast if small."""
-    return broadcast_if_small(catalog.select(
+    """model_name with its intended threshold and fallback label."""
+    return (catalog.select(
         "model_name", stored_threshold("threshold").alias("_threshold"),
         F.col("threshold_label").alias("_fallback")))
 
@@ -81,7 +80,7 @@ def latest_model_scores(scores: DataFrame, catalog: DataFrame,
 
 def validate_model_scores(scores: DataFrame, catalog: DataFrame) -> DataFrame:
     """(score_id, reason) for every scoring that cannot be used; first reason wins."""
-    cat = broadcast_if_small(catalog.select(
+    cat = (catalog.select(
         "model_name", F.array_sort(F.array_distinct("labels")).alias("_cat_labels")))
     j = scores.join(cat, "model_name", "left")
     labels_set = F.array_sort(F.array_distinct("labels"))

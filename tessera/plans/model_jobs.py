@@ -321,7 +321,7 @@ def phrase_sentiment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted sentiment of tracked original English posts, counted per phrase."""
     model, _ = load_named(spark, base_dir, task="sentiment")
     feed = table(spark, base_dir, "post_messages", ["msg_id", "payload", "received_at"])
-    phrases = table(spark, base_dir, "tracked_phrases", ["phrase_id", "phrase", "active"])
+    phrases = P.one_per_text(table(spark, base_dir, "tracked_phrases", ["phrase_id", "phrase", "active"]))
     posts = P.tracked_original_posts(feed, phrases, ["post_text"])
     cleaned = posts.select("msg_id", "post_text", clean_post_text("post_text").alias("clean_text"))
     scored = score(cleaned, model, "clean_text", skip="empty").select("msg_id", "post_text", "prediction")

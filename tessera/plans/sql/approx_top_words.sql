@@ -23,15 +23,15 @@ o AS (
   SELECT *, regexp_replace(regexp_replace(regexp_replace(regexp_replace(post_text,
               '@[\p{L}\p{N}_]*', '', 'g'), 'https?://[A-Za-z0-9./]*', '', 'g'), '\n', '', 'g'),
               '[\x{1F1E0}-\x{1F1FF}\x{1F300}-\x{1F64F}\x{1F680}-\x{1FAFF}\x{2702}-\x{27B0}]', '', 'g') AS clean_text,
-         list_distinct(regexp_extract_all(lower(post_text), '[\p{L}\p{N}]+')) AS toks
+         list_distinct(list_transform(regexp_extract_all(post_text, '[\p{L}\p{N}]+'), lambda w: lower(w))) AS toks
   FROM v WHERE valid),
 e AS (SELECT * FROM o WHERE lang = 'en' AND NOT has_retweet_key),
 ph AS (
-  SELECT phrase_id, phrase, list_distinct(regexp_extract_all(lower(phrase), '[\p{L}\p{N}]+')) AS ptoks
+  SELECT phrase_id, phrase, list_distinct(list_transform(regexp_extract_all(phrase, '[\p{L}\p{N}]+'), lambda w: lower(w))) AS ptoks
   FROM tracked_phrases WHERE active),
 ph1 AS (SELECT * FROM ph WHERE len(ptoks) > 0)
 SELECT CAST(row_number() OVER (ORDER BY count_estimate DESC, word) AS INTEGER) AS rank, word, count_estimate
 FROM (SELECT word, count(*) AS count_estimate
-      FROM (SELECT unnest(regexp_extract_all(lower(clean_text), '[\p{L}\p{N}]+')) AS word FROM e)
+      FROM (SELECT unnest(list_transform(regexp_extract_all(clean_text, '[\p{L}\p{N}]+'), lambda w: lower(w))) AS word FROM e)
       GROUP BY word)
 ORDER BY count_estimate DESC, word LIMIT 100

@@ -204,8 +204,8 @@ def stream_phrase_window_counts(spark: SparkSession, base_dir: str, delay: str =
     written once it closes, and a bounded run writes the rest at its end.
     """
     root = job_dir(spark, "stream_phrase_window_counts")
-    phrases = P.phrase_list(read_table(spark, base_dir, "tracked_phrases",
-                                       ["phrase_id", "phrase", "active"]))
+    phrases = P.phrase_list(P.one_per_text(read_table(spark, base_dir, "tracked_phrases",
+                                                      ["phrase_id", "phrase", "active"])))
 
     def matches(parsed: DataFrame) -> DataFrame:
         toks = parsed.where(F.col("original_en") & F.col("created_at").isNotNull()).select(

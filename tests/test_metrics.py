@@ -99,3 +99,26 @@ def test_global_row_number_spans_partitions(spark):
     df = spark.range(0, 5000, 1, 13).select((F.col("id") * 7 % 5000).alias("k"))
     rows = global_row_number(df, "k", partitions=9).collect()
     assert sorted((r["seq"], r["k"]) for r in rows) == [(i + 1, i) for i in range(5000)]
+
+
+def test_global_row_number_survives_a_write(spark, tmp_dir):
+    from tessera.operators.ordering import global_row_number
+    df = spark.range(0, 300_000, 1, 13).select((F.col("id") * 7 % 300_000).alias("k"), F.repeat(F.lit("x"), 50).alias("text"))
+    global_row_number(df, "k", partitions=16).write.parquet(f"{tmp_dir}/numbered")
+    wrong = spark.read.parquet(f"{tmp_dir}/numbered").agg(
+        F.count("*"), F.sum((F.col("seq") != F.col("k") + 1).cast("int"))).first()
+    assert tuple(wrong) == (300_000, 0)
+
+
+def test_words_are_cut_before_lower_casing(spark):
+    from tessera.functions.text import words
+    got = spark.createDataFrame([("\u0130stanbul, NOW",)], "t string").select(words("t")).first()[0]
+    assert got == ["i\u0307stanbul", "now"]
+
+
+def test_equal_phrases_count_a_post_once(spark):
+    from tessera.operators.posts import match_phrases, one_per_text
+    phrases = spark.createDataFrame([(1, "big news", True), (2, "big news", True), (3, "old", False)],
+                                    "phrase_id long, phrase string, active boolean")
+    posts = spark.createDataFrame([(7, "News: BIG and old")], "msg_id long, post_text string")
+    assert [tuple(r) for r in match_phrases(posts, one_per_text(phrases)).collect()] == [(7, 1, "big news")]
