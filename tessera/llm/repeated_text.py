@@ -6,12 +6,17 @@ somewhere else, in the same document or another.  Three steps find all of them:
 1. Every window of ``length`` bytes is represented by the smallest hash among
    its short substrings.  Equal windows have equal representatives, and long
    runs of neighbouring windows share one, so a document has few runs.
-2. Runs whose representative occurs once in all documents hold no repeat.  The
-   text of the others is brought together by representative.
+2. Runs whose representative occurs once in all documents hold no repeat.  Of
+   the others, runs of equal text are repeats as they stand, found by counting.
+   One run of each different text is brought together by representative.
 3. Within such a group the suffixes are sorted.  A scan of the sorted suffixes
    and their common prefixes with a stack yields the tree of common-prefix
    intervals; those that occur after different bytes are maximal repeats, and
    are returned with all their occurrences.
+
+A line that very many documents hold beside different text would make a group
+too large for one task.  The windows of such crowded groups are counted one by
+one instead, which finds the same bytes and spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -24,12 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import stored
 from tessera.sources.tables import read_table
 
 GRAM = 32
 PIECE = 1 << 22
 GROUP_BYTES = 4 << 20
-ROWS_AT_ONCE = 50_000
+CROWDED = 2000
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 MIXED = -1
@@ -57,9 +63,9 @@ class Hashes:
         return mixed ^ (mixed >> np.uint64(29))
 
 
-def runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Representative, first and last + 1 window of each run of windows of ``text``."""
-    found = [(np.zeros(0, np.int64),) * 3]
+def runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
+    """Representative, hash of the whole run, first and last + 1 window of each run of windows of ``text``."""
+    found = [(np.zeros(0, np.int64),) * 4]
     for at in range(0, max(len(text) - length + 1, 0), PIECE):
         data = np.frombuffer(text, np.uint8, count=min(len(text) - at, PIECE + length - 1), offset=at)
         width, windows = length - GRAM + 1, len(data) - length + 1
@@ -77,14 +83,16 @@ def runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         least = np.minimum(behind[:windows], ahead[width - 1:width - 1 + windows])
         first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         place = (least[first] & np.uint64(0xFFFFFF)).astype(np.int64)
-        found.append((grams[place].view(np.int64), first + at, np.append(first[1:], windows) + at))
+        stop = np.append(first[1:], windows)
+        whole = hashes.at(first, stop - first + length - 1)
+        found.append((grams[place].view(np.int64), whole.view(np.int64), first + at, stop + at))
     return tuple(map(np.concatenate, zip(*found)))
 
 
 def repeats(segments: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """Maximal repeats of at least ``length`` bytes in ``segments``.
 
-    Returns segment, place, repeat and size of each occurrence.  An occurrence
+    Returns segment, place, hash and size of each occurrence.  An occurrence
     is listed once, with the longest maximal repeat that starts there; a repeat
     also occurs wherever a longer one starts that it begins.  A segment's first
     suffix counts as following a byte of its own.
@@ -110,9 +118,9 @@ def repeats(segments: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     suffixes = [whole[a:b] for a, b in zip(start[chosen].tolist(), ends)]
     array = chosen[sorted(range(len(chosen)), key=suffixes.__getitem__)]
     common = common_prefixes(hashes, start[array], (offsets + sizes)[owner[array]] - start[array], length)
-    repeat, size = interval_repeats(common, before[array].tolist())
-    kept = repeat >= 0
-    return owner[array][kept], place[array][kept], repeat[kept], size[kept]
+    size = interval_repeats(common, before[array].tolist())
+    array, size = array[size > 0], size[size > 0]
+    return owner[array], place[array], hashes.at(start[array], size).view(np.int64), size
 
 
 def common_prefixes(hashes: Hashes, start: np.ndarray, left: np.ndarray, length: int) -> list[int]:
@@ -128,15 +136,14 @@ def common_prefixes(hashes: Hashes, start: np.ndarray, left: np.ndarray, length:
     return [0, *low.tolist()]
 
 
-def interval_repeats(common: list[int], before: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def interval_repeats(common: list[int], before: list[int]) -> np.ndarray:
     """Scan the common-prefix intervals with a stack.
 
-    For each suffix: the number and the length of the longest interval around
-    it whose suffixes follow different bytes, or -1.
+    For each suffix: the length of the longest interval around it whose
+    suffixes follow different bytes, or 0.
     """
-    repeat, size = np.full(len(before), -1), np.zeros(len(before), np.int64)
+    size = np.zeros(len(before), np.int64)
     stack: list[list] = [[0, MIXED, []]]  # length, the byte that all follow, suffixes without a repeat
-    found = 0
     for i, byte in enumerate(before):
         following = common[i + 1] if i + 1 < len(common) else 0
         if following > stack[-1][0]:
@@ -148,43 +155,48 @@ def interval_repeats(common: list[int], before: list[int]) -> tuple[np.ndarray,
         while following < stack[-1][0]:
             depth, byte, waiting = stack.pop()
             if byte == MIXED:
-                repeat[waiting], size[waiting] = found, depth
-                found, waiting = found + 1, []
+                size[waiting] = depth
+                waiting = []
             if following > stack[-1][0]:
                 stack.append([following, byte, waiting])
             else:
                 stack[-1][1] = stack[-1][1] if stack[-1][1] == byte else MIXED
                 stack[-1][2] += waiting
-    return repeat, size
+    return size
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """(doc, text_hash, start, size, repeat) of every occurrence of a maximal repeat.
+    """(doc, text_hash, start, size, repeat) of every occurrence of a repeat.
 
-    ``repeat`` numbers the repeats of one group of runs.
+    ``repeat`` is a hash of the repeated string, the same for all its occurrences.
 
     ``docs`` has columns doc, text_hash and bytes; rows equal in the first two
     have equal bytes.  Others are read along with them, so that a caller that
     joins the same table by the same columns shares the shuffle of the texts.
     """
+    own = "doc long, text_hash long"
+
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 found = [runs(text.as_py(), length) for text in part.column(2)]
                 row = np.repeat(np.arange(len(part)), [len(x[0]) for x in found])
-                key, first, stop = map(np.concatenate, zip(*found))
-                first, stop = first.astype(np.int32), stop.astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.select(["doc", "text_hash"]).take(pa.array(row)).columns, *map(pa.array, (key, first, stop))],
-                    ["doc", "text_hash", "key", "first", "stop"])
+                key, whole, first, stop = map(np.concatenate, zip(*found))
+                yield with_owner(part, row, key=pa.array(key), whole=pa.array(whole),
+                                 first=pa.array(first.astype(np.int32)), stop=pa.array(stop.astype(np.int32)))
 
-    own = "doc long, text_hash long"
     all_runs = (docs.select("doc", "text_hash", "bytes").where(F.length("bytes") >= length)
-                .mapInArrow(find_runs, f"{own}, key long, first int, stop int"))
+                .mapInArrow(find_runs, f"{own}, key long, whole long, first int, stop int"))
     shared = all_runs.groupBy("key").count().where("count > 1").select("key")
-    wanted = (all_runs.join(shared, "key").groupBy("doc", "text_hash")
-              .agg(F.collect_set(F.struct("key", "first", "stop")).alias("runs")))
+    shared_runs = stored(all_runs.join(shared, "key"), "shared-runs")
+    texts = (shared_runs.groupBy("key", "whole")
+             .agg(F.count("*").alias("n"), F.min(F.struct("doc", "text_hash", "first", "stop")).alias("run")))
+    equal = (shared_runs.join(texts.where("n > 1").select("key", "whole"), ["key", "whole"])
+             .selectExpr("doc", "text_hash", "cast(first as long) start",
+                         f"cast(stop - first + {length - 1} as long) size", "whole repeat"))
+    different = texts.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
+    compared = stored(texts.join(different, "key").select("key", "run.*", "texts"), "compared-runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,44 +207,60 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 key, first, stop = (lists.flatten().field(i) for i in range(3))
                 texts = [text.as_py() for text in part.column("bytes")]
                 pieces = [texts[i][a:b + length - 1] for i, a, b in zip(row, first.to_pylist(), stop.to_pylist())]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.select(["doc", "text_hash"]).take(pa.array(row)).columns, key, first,
-                     pa.array(pieces, pa.binary())], ["doc", "text_hash", "key", "first", "piece"])
+                yield with_owner(part, row, key=key, first=first, piece=pa.array(pieces, pa.binary()))
+
+    def pieces_of(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.groupBy("doc", "text_hash").agg(F.collect_set(F.struct("key", "first", "stop")).alias("runs"))
+        return (docs.join(wanted, ["doc", "text_hash"])
+                .mapInArrow(cut, f"{own}, key long, first int, piece binary"))
 
     def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by key.  Equal pieces are repeats as a whole; one of them joins the suffix array."""
-        current, pieces, size, whole = None, {}, 0, []
+        """Rows come sorted by key; small groups share a suffix array."""
+        current, pieces, size = None, {}, 0
         for batch in batches:
             for doc, text_hash, key, first, piece in zip(*(column.to_pylist() for column in batch.columns)):
                 if key != current and size >= GROUP_BYTES:
-                    yield spans_of(shared_suffixes(pieces))
+                    yield shared_suffixes(pieces)
                     pieces, size = {}, 0
-                current, row = key, (doc, text_hash, first)
-                if piece in pieces:
-                    whole += [(*x, len(piece), key) for x in (row, pieces[piece])]
-                    if len(whole) >= ROWS_AT_ONCE:
-                        yield spans_of(whole)
-                        whole = []
-                else:
-                    pieces[piece] = row
+                current = key
+                if piece not in pieces:
+                    pieces[piece] = (doc, text_hash, first)
                     size += len(piece)
         if pieces:
-            yield spans_of(whole + shared_suffixes(pieces))
-
-    def shared_suffixes(pieces: dict[bytes, tuple[int, int, int]]) -> list[tuple[int, ...]]:
-        rows = list(pieces.values())
-        return [(*rows[i][:2], rows[i][2] + place, size, repeat)
-                for i, place, repeat, size in zip(*(x.tolist() for x in repeats(list(pieces), length)))]
+            yield shared_suffixes(pieces)
 
-    def spans_of(rows: list[tuple[int, ...]]) -> pa.RecordBatch:
-        columns = zip(*rows) if rows else ((),) * 5
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
+    def shared_suffixes(pieces: dict[bytes, tuple[int, int, int]]) -> pa.RecordBatch:
+        segment, place, repeat, size = repeats(list(pieces), length)
+        doc, text_hash, first = np.array(list(pieces.values()), np.int64).T[:, segment]
+        return pa.RecordBatch.from_arrays([*map(pa.array, (doc, text_hash, first + place, size, repeat))],
                                           ["doc", "text_hash", "start", "size", "repeat"])
 
-    pieces = (docs.join(wanted, ["doc", "text_hash"])
-              .mapInArrow(cut, f"{own}, key long, first int, piece binary"))
-    return (pieces.repartition("key").sortWithinPartitions("key")
-            .mapInArrow(find_repeats, f"{own}, start long, size long, repeat long"))
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                pieces = [np.frombuffer(piece.as_py(), np.uint8) for piece in part.column("piece")]
+                places = [np.arange(len(piece) - length + 1) for piece in pieces]
+                row = np.repeat(np.arange(len(part)), [len(x) for x in places])
+                repeat = np.concatenate([Hashes(piece).at(x, length) for piece, x in zip(pieces, places)])
+                start = part.column("first").to_numpy()[row] + np.concatenate(places)
+                yield with_owner(part, row, key=part.column("key").take(pa.array(row)), start=pa.array(start),
+                                 repeat=pa.array(repeat.view(np.int64)))
+
+    spans = (pieces_of(compared.where(f"texts <= {CROWDED}")).repartition("key").sortWithinPartitions("key")
+             .mapInArrow(find_repeats, f"{own}, start long, size long, repeat long"))
+    windows = (pieces_of(compared.where(f"texts > {CROWDED}"))
+               .mapInArrow(hash_windows, f"{own}, key long, start long, repeat long"))
+    again = windows.groupBy("key", "repeat").count().where("count > 1").select("key", "repeat")
+    crowded = (windows.join(again, ["key", "repeat"])
+               .select("doc", "text_hash", "start", F.lit(length).cast("long").alias("size"), "repeat"))
+    return equal.unionAll(spans).unionAll(crowded)
+
+
+def with_owner(part: pa.RecordBatch, row: np.ndarray, **columns: pa.Array) -> pa.RecordBatch:
+    """``columns`` beside the doc and text_hash of the rows they come from."""
+    owner = part.select(["doc", "text_hash"]).take(pa.array(row, pa.int64()))
+    return pa.RecordBatch.from_arrays([*owner.columns, *columns.values()], ["doc", "text_hash", *columns])
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

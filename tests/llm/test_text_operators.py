@@ -161,3 +161,10 @@ def test_empty_tables(spark, tmp_path):
     assert not near_duplicate_groups(docs, 4, 4).collect()
     assert not find_items(docs, items).collect()
     assert not encode_pieces(docs, read_model()).collect()
+
+
+def test_crowded_groups_of_runs_lose_the_same_bytes(spark, texts, monkeypatch):
+    docs = frame(spark, texts, "doc_id long, text string")
+    want = Counter(map(tuple, remove_repeats(docs, 60).collect()))
+    monkeypatch.setattr("tessera.llm.repeated_text.CROWDED", 1)
+    assert Counter(map(tuple, remove_repeats(docs, 60).collect())) == want
