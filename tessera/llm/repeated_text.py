@@ -34,7 +34,7 @@ from tessera.sources.tables import read_table
 
 GRAM = 32
 PIECE = 1 << 22
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 19
 CROWDED = 2000
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
