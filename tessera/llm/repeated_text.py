@@ -188,14 +188,16 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     all_runs = (docs.select("doc", "text_hash", "bytes").where(F.length("bytes") >= length)
                 .mapInArrow(find_runs, f"{own}, key long, whole long, first int, stop int"))
-    shared = all_runs.groupBy("key").count().where("count > 1").select("key")
+    # Counts are stored before they are joined: Spark splits a skewed join only if it reads both sides from a shuffle.
+    shared = stored(all_runs.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
     shared_runs = stored(all_runs.join(shared, "key"), "shared-runs")
-    texts = (shared_runs.groupBy("key", "whole")
-             .agg(F.count("*").alias("n"), F.min(F.struct("doc", "text_hash", "first", "stop")).alias("run")))
+    texts = stored(shared_runs.groupBy("key", "whole")
+                   .agg(F.count("*").alias("n"), F.min(F.struct("doc", "text_hash", "first", "stop")).alias("run")),
+                   "run-texts")
     equal = (shared_runs.join(texts.where("n > 1").select("key", "whole"), ["key", "whole"])
              .selectExpr("doc", "text_hash", "cast(first as long) start",
                          f"cast(stop - first + {length - 1} as long) size", "whole repeat"))
-    different = texts.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
+    different = stored(texts.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1"), "different-texts")
     compared = stored(texts.join(different, "key").select("key", "run.*", "texts"), "compared-runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
