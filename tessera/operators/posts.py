@@ -87,48 +87,24 @@ def one_per_text(phrases: DataFrame) -> DataFrame:
             .agg(F.min("phrase_id").alias("phrase_id"), F.first("active").alias("active")))
 
 
-def phrase_tokens(phrases: DataFrame) -> DataFrame:
-    """Active phrases as (phrase_id, phrase, token, n_tokens), one row per distinct token.
-
-    A phrase without any letter or digit has no tokens and matches nothing.
-    """
-    active = phrases.where(F.col("active")).select(
-        "phrase_id", "phrase", F.array_distinct(words("phrase")).alias("toks"))
-    return (active.where(F.size("toks") > 0)
-                  .select("phrase_id", "phrase", F.size("toks").alias("n_tokens"),
-                          F.explode("toks").alias("token")))
-
-
-# Phrase lists up to this many active phrases are matched inside each row;
-# longer lists are matched with a join on tokens.
-INLINE_PHRASE_LIMIT = 1000
-
-
 def match_phrases(posts: DataFrame, phrases: DataFrame, text_col: str = "post_text",
-                  key: str = "msg_id", carry: list[str] | None = None,
-                  inline_limit: int = INLINE_PHRASE_LIMIT) -> DataFrame:
+                  key: str = "msg_id", carry: list[str] | None = None) -> DataFrame:
     """(key, phrase_id, phrase, *carry) for every post holding all tokens of an active phrase.
 
-    A short phrase list (counted first, at most ``inline_limit`` phrases) is
-    embedded in the plan and tested per row: no shuffle at all.  A longer
-    list is matched by an equi-join on the token: each post's distinct
-    tokens join the phrase-token table, and matched tokens are
-    counted per post and phrase.  Neither way forms a cross product of posts
-    and phrases.
+    Each phrase is looked up by its longest token, which is rarer than the
+    others as a rule: the posts' distinct tokens join the phrases on it, and
+    the phrase's other tokens are checked in the same row.  A phrase without
+    any letter or digit has no tokens and matches nothing.
     """
     carry = [c for c in (carry or []) if c not in (key, "phrase_id", "phrase")]
-    listed = phrase_list(phrases, inline_limit, strict=False)
-    if listed is not None:
-        toks = posts.select(key, *carry, F.array_distinct(words(text_col)).alias("_toks"))
-        hits = toks.select(key, *carry, F.explode(matched_phrases_column(listed, "_toks")).alias("_m"))
-        return hits.select(key, F.col("_m.phrase_id").alias("phrase_id"),
-                           F.col("_m.phrase").alias("phrase"), *carry)
-    ptoks = phrase_tokens(phrases)
-    post_toks = posts.select(key, *carry, F.explode(F.array_distinct(words(text_col))).alias("token"))
-    hits = post_toks.join(ptoks, "token")
-    return (hits.groupBy(key, "phrase_id", "phrase", "n_tokens", *carry).count()
-                .where(F.col("count") == F.col("n_tokens"))
-                .select(key, "phrase_id", "phrase", *carry))
+    longest = F.array_max(F.transform("_need", lambda t: F.struct(F.length(t).alias("n"), t.alias("token"))))
+    wanted = (phrases.where(F.col("active"))
+              .select("phrase_id", "phrase", F.array_distinct(words("phrase")).alias("_need"))
+              .where(F.size("_need") > 0).withColumn("_token", longest["token"]))
+    tokens = posts.select(key, *carry, F.array_distinct(words(text_col)).alias("_held"))
+    return (tokens.select("*", F.explode("_held").alias("_token")).join(wanted, "_token")
+            .where(F.size(F.array_except("_need", "_held")) == 0)
+            .select(key, "phrase_id", "phrase", *carry))
 
 
 def track_keywords(raw: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -140,15 +116,11 @@ def tracked_original_posts(raw: DataFrame, phrases: DataFrame,
                            columns: list[str]) -> DataFrame:
     """Original English messages that match at least one active phrase (one row each).
 
-    The matching ids come from ``match_phrases`` and are semi-joined back.
-    (A per-row filter on the match would let the optimizer copy the
-    tokenising regex into the per-phrase lambda, re-running it per token.)
+    The columns travel through the match, so the feed is read and parsed once.
     """
-    cols = list(dict.fromkeys(columns + ["post_text"]))
-    base = original_en_messages(raw, cols)
     keep = ["msg_id"] + [c for c in columns if c != "msg_id"]
-    matched = match_phrases(base, phrases).select("msg_id").distinct()
-    return base.join(matched, "msg_id", "left_semi").select(*keep)
+    base = original_en_messages(raw, list(dict.fromkeys(columns + ["post_text"])))
+    return match_phrases(base, phrases, carry=keep).select(*keep).distinct()
 
 
 def clean_tracked_posts(raw: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -256,39 +228,3 @@ def top_words(raw: DataFrame, k: int = 100) -> DataFrame:
     best = counts.orderBy(F.desc("count_estimate"), F.asc("word")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("count_estimate"), F.asc("word")))
     return best.select(rank.alias("rank"), "word", "count_estimate")
-
-
-def phrase_list(phrases: DataFrame, max_phrases: int = 10_000,
-                strict: bool = True) -> list[tuple[int, str, list[str]]] | None:
-    """Active phrases with their distinct tokens, for embedding in a plan.
-
-    The phrase table is a small dimension table; at most ``max_phrases + 1``
-    rows are fetched, and a longer list raises (``strict``) or gives None so
-    the caller matches with a join instead.
-    """
-    toks = phrases.where(F.col("active")).select(
-        "phrase_id", "phrase", F.array_distinct(words("phrase")).alias("toks"))
-    rows = toks.limit(max_phrases + 1).collect()
-    if len(rows) > max_phrases:
-        if strict:
-            raise ValueError(f"more than {max_phrases} active phrases; match them with a join")
-        return None
-    return [(r["phrase_id"], r["phrase"], list(r["toks"])) for r in rows if r["toks"]]
-
-
-def matched_phrases_column(phrases: list[tuple[int, str, list[str]]], tokens_col: str) -> F.Column:
-    """Array of (phrase_id, phrase) structs whose tokens all occur in ``tokens_col``
-    (a column holding a post's distinct ``words``).
-
-    A per-row expression over the embedded phrase list; used where a join
-    with the phrase table is not possible, as inside a streaming aggregation.
-    """
-    lit_phrases = F.array(*[F.struct(F.lit(pid).cast("long").alias("phrase_id"),
-                                     F.lit(text).alias("phrase"),
-                                     F.array(*[F.lit(t) for t in toks]).alias("toks"))
-                            for pid, text, toks in phrases]) if phrases else F.array().cast(
-        "array<struct<phrase_id:bigint,phrase:string,toks:array<string>>>")
-    post_toks = F.col(tokens_col)
-    hits = F.filter(lit_phrases, lambda p: F.forall(p["toks"], lambda t: F.array_contains(post_toks, t)))
-    return F.transform(hits, lambda p: F.struct(p["phrase_id"].alias("phrase_id"),
-                                                p["phrase"].alias("phrase")))

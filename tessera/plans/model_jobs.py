@@ -322,8 +322,7 @@ def phrase_sentiment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     model, _ = load_named(spark, base_dir, task="sentiment")
     feed = table(spark, base_dir, "post_messages", ["msg_id", "payload", "received_at"])
     phrases = P.one_per_text(table(spark, base_dir, "tracked_phrases", ["phrase_id", "phrase", "active"]))
-    posts = P.tracked_original_posts(feed, phrases, ["post_text"])
-    cleaned = posts.select("msg_id", "post_text", clean_post_text("post_text").alias("clean_text"))
-    scored = score(cleaned, model, "clean_text", skip="empty").select("msg_id", "post_text", "prediction")
-    return (P.match_phrases(scored, phrases, carry=["prediction"])
-                   .groupBy("phrase", "prediction").agg(F.count("*").alias("posts")))
+    posts = P.match_phrases(P.original_en_messages(feed, ["post_text"]), phrases, carry=["post_text"])
+    cleaned = posts.select("phrase", clean_post_text("post_text").alias("clean_text"))
+    return (score(cleaned, model, "clean_text", skip="empty")
+            .groupBy("phrase", "prediction").agg(F.count("*").alias("posts")))

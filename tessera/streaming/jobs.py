@@ -12,19 +12,20 @@ stream across restarts.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.posts import parse_payload
-from tessera.functions.text import clean_post_text, split_on_spaces, words
+from tessera.functions.text import clean_post_text
 from tessera.operators import lines as L
 from tessera.operators import posts as P
 from tessera.ml.classifier import score
 from tessera.session import job_dir
 from tessera.sources.tables import read_table, stream_table
-from tessera.streaming.runner import BATCH_COL, BatchLog, final_watermark, run
+from tessera.streaming.runner import BATCH_COL, BatchLog, run
 
 # Micro-batch interval of the live line stream.
 LINE_TRIGGER = "5 seconds"
@@ -54,60 +55,35 @@ def read_line_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/lines")
 
 
-def run_windowed_counts(spark: SparkSession, stream: DataFrame, tokens: F.Column, time_col: str,
-                        width: str, delay: str | None, out: str, checkpoint: str) -> str | None:
-    """Count tokens per tumbling window of ``time_col``; each window is written once,
-    when the watermark (max event time minus ``delay``) passes its end.
+def run_window_counts(spark: SparkSession, stream: DataFrame, count: Callable[[DataFrame], DataFrame],
+                      out: str, checkpoint: str) -> None:
+    """Write each micro-batch's own counts per window; ``window_totals`` adds them up.
 
-    ``delay`` None means the stream already carries a watermark on
-    ``time_col``.  Returns the final watermark, so a bounded run can finish the windows
-    still open at the end of its input.
+    A row that arrives late, by any delay, is counted in its own window.
     """
     log = BatchLog(spark, out)
-    if delay is not None:
-        stream = stream.withWatermark(time_col, delay)
-    agg = (stream
-                 .select(F.window(time_col, width).alias("w"), F.explode(tokens).alias("word"))
-                 .groupBy("w", "word").agg(F.count("*").alias("count"))
-                 .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "word", "count"))
-    q = run(lambda: agg.writeStream.outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, bid: log.write(df, bid))
-            .trigger(availableNow=True).start())
-    return final_watermark(q)
-
-
-def _not_yet_written(log: BatchLog, counts: DataFrame) -> DataFrame:
-    """Drop windows the stream already wrote (a window is written whole, once)."""
-    written = log.read()
-    if written is None:
-        return counts
-    done = written.select("window_start").distinct()
-    return counts.join(done, "window_start", "left_anti")
-
-
-def _flush_open_windows(log: BatchLog, rows: DataFrame, time_col: str, width_seconds: int,
-                        watermark: str | None) -> None:
-    """At the end of a bounded input, write the windows the watermark has not closed."""
-    if watermark is not None:
-        wm = F.to_timestamp(F.lit(watermark))
-        rows = rows.where(F.col(time_col) >= wm - F.expr(f"INTERVAL {width_seconds} SECONDS"))
-    counts = L.windowed_word_counts(rows, time_col, f"{width_seconds} seconds", "value")
-    log.write(_not_yet_written(log, counts), "end")
-
-
-def stream_word_counts(spark: SparkSession, base_dir: str, delay: str = "1 minute",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+    run(lambda: stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: log.write(count(batch), batch_id))
+        .trigger(availableNow=True).start())
+
+
+def window_totals(spark: SparkSession, out: str, value: str = "count") -> DataFrame:
+    """The counts of all micro-batches so far, summed per window."""
+    parts = BatchLog(spark, out).read().drop(BATCH_COL)
+    return parts.groupBy(*[c for c in parts.columns if c != value]).agg(F.sum(value).alias(value))
+
+
+def run_word_counts(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> None:
+    """Count words of a line stream in 5-second windows of arrival time."""
+    run_window_counts(spark, lines.select("received_at", "value"), L.windowed_word_counts, out, checkpoint)
+
+
+def stream_word_counts(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Words of the line stream per 5-second window of arrival time; counts restart each window."""
     root = job_dir(spark, "stream_word_counts")
-    lines = stream_table(spark, base_dir, "text_lines", max_files_per_trigger)
-    wm = run_windowed_counts(spark, lines, split_on_spaces("value"), "received_at", "5 seconds",
-                             delay, f"{root}/counts", _checkpoint(root))
-    log = BatchLog(spark, f"{root}/counts")
-    _flush_open_windows(log, read_table(spark, base_dir, "text_lines", ["received_at", "value"]),
-                        "received_at", 5, wm)
-    return log.read().drop(BATCH_COL)
+    run_word_counts(spark, stream_table(spark, base_dir, "text_lines", max_files_per_trigger),
+                    f"{root}/counts", _checkpoint(root))
+    return window_totals(spark, f"{root}/counts")
 
 
 def run_batch_word_counts(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str,
@@ -162,17 +138,14 @@ def stream_preview(spark: SparkSession, base_dir: str, rows: int = 10) -> DataFr
 ARCHIVE_SCHEMA = "msg_id bigint, msg_key string, received_at timestamp, payload string"
 
 
-def run_archive(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str,
-                delay: str = "1 hour") -> None:
+def run_archive(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str) -> None:
     """Archive every message with a payload once, as JSON lines (Spark's exactly-once file sink).
 
-    Landed copies share msg_id and arrival time, so de-duplicating within the
-    watermark removes them; the de-duplication state lives in the checkpoint.
+    The msg_ids seen are kept in the checkpoint for good, so a copy is
+    recognised and a new message archived however late it comes.
     """
     unique = (feed.where(F.col("payload").isNotNull())
-                  .withWatermark("received_at", delay)
-                  .dropDuplicatesWithinWatermark(["msg_id"])
-                  .select("msg_id", "msg_key", "received_at", "payload"))
+                  .select("msg_id", "msg_key", "received_at", "payload").dropDuplicates(["msg_id"]))
     run(lambda: unique.writeStream.format("json").option("checkpointLocation", checkpoint)
         .option("timestampFormat", JSON_TIME_FORMAT)
         .trigger(availableNow=True).start(out))
@@ -182,95 +155,72 @@ def read_archive(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).option("timestampFormat", JSON_TIME_FORMAT).json(out)
 
 
-def archive_posts(spark: SparkSession, base_dir: str, delay: str = "1 hour") -> DataFrame:
+def archive_posts(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Every fetched message with a payload, archived once as JSON lines."""
     root = job_dir(spark, "archive_posts")
-    run_archive(spark, stream_table(spark, base_dir, "post_messages"), f"{root}/archive",
-                _checkpoint(root), delay)
+    run_archive(spark, stream_table(spark, base_dir, "post_messages", max_files_per_trigger), f"{root}/archive",
+                _checkpoint(root))
     return read_archive(spark, f"{root}/archive")
 
 
-def _parsed_feed(feed: DataFrame) -> DataFrame:
-    """Streamed messages with their parsed post fields (validity flags included)."""
-    return parse_payload(feed.select("msg_id", "received_at", "payload"))
+def _original_en_stream(feed: DataFrame, time_col: str) -> DataFrame:
+    """Original English posts of a streamed feed, each msg_id once, whenever its copies arrive."""
+    return (parse_payload(feed.select("msg_id", "received_at", "payload"))
+            .where(F.col("original_en") & F.col(time_col).isNotNull())
+            .select("msg_id", time_col, "post_text").dropDuplicates(["msg_id"]))
 
 
-def stream_phrase_window_counts(spark: SparkSession, base_dir: str, delay: str = "1 day",
-                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Tracked original English posts per phrase in 5-minute windows of creation time.
+def run_phrase_window_counts(spark: SparkSession, feed: DataFrame, phrases: DataFrame, out: str,
+                             checkpoint: str) -> None:
+    """Count tracked original English posts per phrase in 5-minute windows of creation time."""
+    listed = P.one_per_text(phrases)
 
-    The watermark on creation time is generous (``delay``) so posts that
-    arrive hours late still count in their own window; each window is
-    written once it closes, and a bounded run writes the rest at its end.
-    """
+    def count(batch: DataFrame) -> DataFrame:
+        return (P.match_phrases(batch, listed, carry=["created_at"])
+                .groupBy(F.window("created_at", "5 minutes").alias("w"), "phrase").agg(F.count("*").alias("posts"))
+                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                        "phrase", "posts"))
+
+    run_window_counts(spark, _original_en_stream(feed, "created_at"), count, out, checkpoint)
+
+
+def stream_phrase_window_counts(spark: SparkSession, base_dir: str,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Tracked original English posts per phrase in 5-minute windows of creation time."""
     root = job_dir(spark, "stream_phrase_window_counts")
-    phrases = P.phrase_list(P.one_per_text(read_table(spark, base_dir, "tracked_phrases",
-                                                      ["phrase_id", "phrase", "active"])))
+    run_phrase_window_counts(spark, stream_table(spark, base_dir, "post_messages", max_files_per_trigger),
+                             read_table(spark, base_dir, "tracked_phrases", ["phrase_id", "phrase", "active"]),
+                             f"{root}/counts", _checkpoint(root))
+    return window_totals(spark, f"{root}/counts", "posts")
 
-    def matches(parsed: DataFrame) -> DataFrame:
-        toks = parsed.where(F.col("original_en") & F.col("created_at").isNotNull()).select(
-            "msg_id", "created_at", F.array_distinct(words("post_text")).alias("_toks"))
-        return toks.select("created_at", F.explode(P.matched_phrases_column(phrases, "_toks")).alias("m"))
 
-    feed = stream_table(spark, base_dir, "post_messages", max_files_per_trigger)
-    parsed = (_parsed_feed(feed).withWatermark("created_at", delay)
-                             .dropDuplicatesWithinWatermark(["msg_id"]))
-    agg = (matches(parsed).groupBy(F.window("created_at", "5 minutes").alias("w"),
-                                   F.col("m.phrase").alias("phrase"))
-                          .agg(F.count("*").alias("posts"))
-                          .select(F.col("w.start").alias("window_start"),
-                                  F.col("w.end").alias("window_end"), "phrase", "posts"))
-    log = BatchLog(spark, f"{root}/counts")
-    q = run(lambda: agg.writeStream.outputMode("append").option("checkpointLocation", _checkpoint(root))
-            .foreachBatch(lambda df, bid: log.write(df, bid)).trigger(availableNow=True).start())
-    wm = final_watermark(q)
-    batch = P.parsed_messages(read_table(spark, base_dir, "post_messages",
-                                         ["msg_id", "payload", "received_at"]),
-                              ["original_en", "created_at", "post_text"])
-    rest = matches(batch)
-    if wm is not None:
-        rest = rest.where(F.col("created_at") >= F.to_timestamp(F.lit(wm)) - F.expr("INTERVAL 5 MINUTES"))
-    tail = (rest.groupBy(F.window("created_at", "5 minutes").alias("w"), F.col("m.phrase").alias("phrase"))
-                .agg(F.count("*").alias("posts"))
-                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        "phrase", "posts"))
-    log.write(_not_yet_written(log, tail), "end")
-    return log.read().drop(BATCH_COL)
+def run_post_word_counts(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str) -> None:
+    """Count words of cleaned original English posts in 5-second windows of arrival time."""
+    posts = _original_en_stream(feed, "received_at").select("received_at", clean_post_text("post_text").alias("value"))
+    run_window_counts(spark, posts, L.windowed_word_counts, out, checkpoint)
 
 
-def stream_post_word_counts(spark: SparkSession, base_dir: str, delay: str = "1 minute") -> DataFrame:
+def stream_post_word_counts(spark: SparkSession, base_dir: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Words of cleaned original English posts per 5-second window of arrival time."""
     root = job_dir(spark, "stream_post_word_counts")
-    feed = stream_table(spark, base_dir, "post_messages")
-    posts = (_parsed_feed(feed).withWatermark("received_at", delay)
-                            .dropDuplicatesWithinWatermark(["msg_id"])
-                            .where("original_en")
-                            .select("received_at", clean_post_text("post_text").alias("value")))
-    wm = run_windowed_counts(spark, posts, split_on_spaces("value"), "received_at", "5 seconds",
-                             None, f"{root}/counts", _checkpoint(root))
-    log = BatchLog(spark, f"{root}/counts")
-    batch = P.original_en_messages(read_table(spark, base_dir, "post_messages",
-                                              ["msg_id", "payload", "received_at"]),
-                                   ["received_at", "post_text"])
-    _flush_open_windows(log, batch.select("received_at", clean_post_text("post_text").alias("value")),
-                        "received_at", 5, wm)
-    return log.read().drop(BATCH_COL)
+    run_post_word_counts(spark, stream_table(spark, base_dir, "post_messages", max_files_per_trigger),
+                         f"{root}/counts", _checkpoint(root))
+    return window_totals(spark, f"{root}/counts")
 
 
-def stream_post_dedup(spark: SparkSession, base_dir: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+def run_post_dedup(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """First delivery and delivery count per post id, however late a re-delivery comes.
 
     A streaming aggregation keyed by post id keeps, in the state store, the
     smallest (msg_id, received_at) delivery and the set of msg_ids seen (a
     landed copy repeats a msg_id, so the set counts deliveries once).  No
     watermark bounds this state, so a re-delivery of any age still counts;
-    each micro-batch only touches the post ids it carries.  Updated rows are
-    written per batch id; the current table keeps each post's latest update.
+    each micro-batch only touches the post ids it carries.  Changes go to
+    ``out``/updates under their batch id.  At the end of a run the current
+    table is written to ``out``/first_deliveries, under the last batch id.
     """
-    root = job_dir(spark, "stream_post_dedup")
-    updates = BatchLog(spark, f"{root}/updates")
-    feed = stream_table(spark, base_dir, "post_messages", max_files_per_trigger)
+    updates = BatchLog(spark, f"{out}/updates")
     parsed = (parse_payload(feed.select("msg_id", "received_at", "payload"))
               .where(F.col("error").isNull() & F.col("post_id").isNotNull()))
     agg = (parsed.groupBy("post_id")
@@ -279,9 +229,21 @@ def stream_post_dedup(spark: SparkSession, base_dir: str,
                  .select("post_id", F.col("f.msg_id").alias("msg_id"),
                          F.col("f.received_at").alias("received_at"),
                          F.size("ids").cast("long").alias("deliveries")))
-    run(lambda: agg.writeStream.outputMode("update").option("checkpointLocation", _checkpoint(root))
+    run(lambda: agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, bid: updates.write(df, bid)).trigger(availableNow=True).start())
-    return current_first_deliveries(updates.read())
+    written = updates.read()
+    last = written.agg(F.max(F.col(BATCH_COL).cast("long"))).first()[0]
+    tables = BatchLog(spark, f"{out}/first_deliveries")
+    tables.write(current_first_deliveries(written), last or 0)
+    return spark.read.parquet(tables.batch_path(last or 0))
+
+
+def stream_post_dedup(spark: SparkSession, base_dir: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """The first delivery of each post id of the feed, and how often it was delivered."""
+    root = job_dir(spark, "stream_post_dedup")
+    feed = stream_table(spark, base_dir, "post_messages", max_files_per_trigger)
+    return run_post_dedup(spark, feed, root, _checkpoint(root))
 
 
 def current_first_deliveries(updates: DataFrame) -> DataFrame:
@@ -297,67 +259,74 @@ def current_first_deliveries(updates: DataFrame) -> DataFrame:
                            F.col("f.received_at").alias("received_at"), "deliveries"))
 
 
+POST_COLUMNS = ["msg_id", "post_id", "screen_name", "clean_text"]
+
+
 def run_capped_posts(spark: SparkSession, feed: DataFrame, phrases: DataFrame, out: str,
                      rejects: str, checkpoint: str, cap: int = POST_CAP,
-                     model: PipelineModel | None = None) -> None:
-    """Stream tracked original English posts, numbered by msg_id, until ``cap`` are written.
-
-    Each micro-batch reads how many posts earlier batches wrote (bounded by
-    the cap), drops messages already written, keeps the smallest msg_ids up
-    to the remaining room, cleans (and, with a model, scores) them, and
-    writes them under its batch id.  Malformed or incomplete messages are
-    written to ``rejects`` with their reason.  The query is stopped once the
-    cap is reached; a restart resumes from the checkpoint without
-    duplicates or gaps.
+                     model: PipelineModel | None = None, in_order: bool = False) -> None:
+    """Keep the first ``cap`` tracked original English posts by msg_id, numbered and cleaned.
+
+    Each micro-batch merges its posts with those kept before, numbers them
+    anew and writes the table (at most ``cap`` rows) under its batch id;
+    ``capped_posts`` reads the latest.  Messages may thus arrive in any order,
+    and a restart resumes from the checkpoint without duplicates or gaps.
+    Once the table is full, only messages before its last one are looked at.
+    If the feed lands ``in_order`` of msg_id, none can follow and the query
+    stops.  Malformed or incomplete messages go to ``rejects`` with their
+    reason.  With a model, posts are scored as well.
     """
     log = BatchLog(spark, out)
     rejected = BatchLog(spark, rejects)
     done = threading.Event()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = log.read(before=batch_id)
-        written = 0
+        before = capped_posts(spark, out, before=batch_id)
         if before is not None:
-            written = before.agg(F.coalesce(F.max("seq"), F.lit(0))).collect()[0][0]
-        if written >= cap:
-            done.set()
-            return
+            count, last = before.agg(F.count("*"), F.max("msg_id")).first()
+            if count >= cap:
+                if in_order:
+                    done.set()
+                    return
+                batch = batch.where(F.col("msg_id") < last)
         parsed = P.parsed_messages(batch, ["error", "valid", "original_en", "post_id",
                                            "screen_name", "post_text"]).persist()
         rejected.write(parsed.where(~F.col("valid")).select(
             "msg_id", F.coalesce("error", F.lit("missing_field")).alias("reason")), batch_id)
-        orig = parsed.where("original_en")
-        tracked = orig.join(P.match_phrases(orig, phrases).select("msg_id").distinct(),
-                            "msg_id", "left_semi")
+        carry = ["post_id", "screen_name", "post_text"]
+        posts = (P.match_phrases(parsed.where("original_en"), phrases, carry=carry)
+                 .select("msg_id", "post_id", "screen_name", clean_post_text("post_text").alias("clean_text")))
         if before is not None:
-            # at most `cap` rows: a bounded broadcast
-            tracked = tracked.join(F.broadcast(before.select("msg_id")), "msg_id", "left_anti")
-        room = cap - written
-        chosen = tracked.orderBy("msg_id").limit(room)
-        seq = (F.row_number().over(Window.orderBy("msg_id")) + F.lit(written)).cast("long")
-        rows = chosen.select(seq.alias("seq"), "msg_id", "post_id", "screen_name",
-                             clean_post_text("post_text").alias("clean_text"))
+            posts = posts.unionAll(before.select(POST_COLUMNS))
+        first = posts.distinct().orderBy("msg_id").limit(cap)
+        rows = first.select(F.row_number().over(Window.orderBy("msg_id")).cast("long").alias("seq"), *POST_COLUMNS)
         if model is not None:
             rows = score(rows, model, "clean_text", skip="empty").select(
-                "seq", "msg_id", "post_id", "screen_name", "clean_text", "prediction", "confidence")
+                "seq", *POST_COLUMNS, "prediction", "confidence")
         log.write(rows, batch_id)
         parsed.unpersist()
-        now = log.read().agg(F.coalesce(F.max("seq"), F.lit(0))).collect()[0][0]
-        if now >= cap:
+        if in_order and spark.read.parquet(log.batch_path(batch_id)).count() >= cap:
             done.set()
 
     run(lambda: feed.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(handle).trigger(availableNow=True).start(), stop_when=done)
 
 
-def stream_clean_posts(spark: SparkSession, base_dir: str, cap: int = POST_CAP) -> DataFrame:
+def capped_posts(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
+    """The table last written by ``run_capped_posts`` (by a batch before ``before``), or None."""
+    written = BatchLog(spark, out).read(before=before)
+    last = None if written is None else written.agg(F.max(F.col(BATCH_COL).cast("long"))).first()[0]
+    return None if last is None else spark.read.parquet(BatchLog(spark, out).batch_path(last))
+
+
+def stream_clean_posts(spark: SparkSession, base_dir: str, cap: int = POST_CAP,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The capped, numbered, cleaned stream of tracked original English posts."""
     root = job_dir(spark, "stream_clean_posts")
     phrases = read_table(spark, base_dir, "tracked_phrases", ["phrase_id", "phrase", "active"])
-    run_capped_posts(spark, stream_table(spark, base_dir, "post_messages"), phrases,
+    run_capped_posts(spark, stream_table(spark, base_dir, "post_messages", max_files_per_trigger), phrases,
                      f"{root}/posts", f"{root}/rejects", _checkpoint(root), cap)
-    return (BatchLog(spark, f"{root}/posts").read()
-            .select("seq", "msg_id", "post_id", "screen_name", "clean_text"))
+    return capped_posts(spark, f"{root}/posts")
 
 
 def stream_sentiment(spark: SparkSession, base_dir: str, cap: int = POST_CAP) -> DataFrame:
@@ -368,27 +337,30 @@ def stream_sentiment(spark: SparkSession, base_dir: str, cap: int = POST_CAP) ->
     phrases = read_table(spark, base_dir, "tracked_phrases", ["phrase_id", "phrase", "active"])
     run_capped_posts(spark, stream_table(spark, base_dir, "post_messages"), phrases,
                      f"{root}/posts", f"{root}/rejects", _checkpoint(root), cap, model=model)
-    return (BatchLog(spark, f"{root}/posts").read()
-            .select("seq", "msg_id", "clean_text", "prediction", "confidence"))
+    return capped_posts(spark, f"{root}/posts").select("seq", "msg_id", "clean_text", "prediction", "confidence")
 
 
 # --- score requests --------------------------------------------------------------
 
-def stream_score_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Requests scored as they arrive; the same rows as the batch scoring."""
-    from tessera.plans.model_jobs import score_requests_with, task_models
-    models = task_models(spark, base_dir)
-    root = job_dir(spark, "stream_score_requests")
-    out = BatchLog(spark, f"{root}/scored")
-    rejects = BatchLog(spark, f"{root}/rejected")
+def run_score_requests(spark: SparkSession, requests: DataFrame, models: dict[str, PipelineModel],
+                       out: str, rejects: str, checkpoint: str) -> None:
+    """Score streamed requests by their task's model; unknown tasks go to ``rejects``."""
+    from tessera.plans.model_jobs import score_requests_with
+    scored_log, rejected_log = BatchLog(spark, out), BatchLog(spark, rejects)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ordered = batch.select("request_id", "task", "text")
-        scored, rejected = score_requests_with(ordered, models)
-        out.write(scored, batch_id)
-        rejects.write(rejected, batch_id)
+        scored, rejected = score_requests_with(batch.select("request_id", "task", "text"), models)
+        scored_log.write(scored, batch_id)
+        rejected_log.write(rejected, batch_id)
 
-    reqs = stream_table(spark, base_dir, "score_requests")
-    run(lambda: reqs.writeStream.option("checkpointLocation", _checkpoint(root))
+    run(lambda: requests.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(handle).trigger(availableNow=True).start())
-    return out.read().drop(BATCH_COL)
+
+
+def stream_score_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests scored as they arrive; the same rows as the batch scoring."""
+    from tessera.plans.model_jobs import task_models
+    root = job_dir(spark, "stream_score_requests")
+    run_score_requests(spark, stream_table(spark, base_dir, "score_requests"), task_models(spark, base_dir),
+                       f"{root}/scored", f"{root}/rejected", _checkpoint(root))
+    return BatchLog(spark, f"{root}/scored").read().drop(BATCH_COL)

@@ -41,8 +41,10 @@ class BatchLog:
             reader = reader.schema(schema)
         try:
             df = reader.option("basePath", self.path).parquet(self.path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing written yet
+                return None
+            raise
         if before is not None:
             df = df.where(F.col(BATCH_COL).cast("long") < before)
         return df
@@ -65,12 +67,3 @@ def run(start: Callable[[], StreamingQuery], stop_when: threading.Event | None =
     if q.exception() is not None:
         raise q.exception()
     return q
-
-
-def final_watermark(q: StreamingQuery) -> str | None:
-    """The query's event-time watermark after its last batch (ISO text), if any."""
-    for progress in reversed(q.recentProgress or []):
-        wm = (progress.get("eventTime") or {}).get("watermark")
-        if wm:
-            return wm
-    return None

@@ -103,9 +103,3 @@ def test_phrase_match_whole_words_any_order(spark):
         "phrase_id long, phrase string, active boolean")
     got = sorted((r["msg_id"], r["phrase_id"]) for r in P.match_phrases(posts, phrases).collect())
     assert got == [(1, 1), (3, 2)]
-    joined = P.match_phrases(posts, phrases, inline_limit=0)
-    assert sorted((r["msg_id"], r["phrase_id"]) for r in joined.collect()) == got
-    lst = P.phrase_list(phrases)
-    per_row = posts.select("msg_id", F.array_distinct(words("post_text")).alias("t")).select(
-        "msg_id", F.explode(P.matched_phrases_column(lst, "t")).alias("m"))
-    assert sorted((r["msg_id"], r["m"]["phrase_id"]) for r in per_row.collect()) == got

@@ -69,10 +69,10 @@ def test_capped_stream_resumes_without_duplicates(spark, tmp_dir):
     out, rej, ck = f"{tmp_dir}/o", f"{tmp_dir}/r", f"{tmp_dir}/ck"
     S.run_capped_posts(spark, stream_table(spark, tmp_dir, "post_messages", max_files_per_trigger=1),
                        phrases, out, rej, ck, cap=20)
-    first = BatchLog(spark, out).read().count()
+    first = S.capped_posts(spark, out).count()
     S.run_capped_posts(spark, stream_table(spark, tmp_dir, "post_messages", max_files_per_trigger=1),
                        phrases, out, rej, ck, cap=20)
-    again = BatchLog(spark, out).read()
+    again = S.capped_posts(spark, out)
     assert first == 20 and again.count() == 20
     assert again.select("seq").distinct().count() == 20
     assert sorted(r["seq"] for r in again.collect()) == list(range(1, 21))
@@ -125,7 +125,7 @@ def test_multi_batch_windows_with_late_lines_equal_batch(spark, tmp_dir):
     for start in range(0, 400, 50):
         chunk = spark.createDataFrame(rows[start:start + 50], "line_id long, received_at timestamp, value string")
         chunk.coalesce(1).write.mode("append").parquet(path)
-    streamed = S.stream_word_counts(spark, tmp_dir, delay="1 minute", max_files_per_trigger=1)
+    streamed = S.stream_word_counts(spark, tmp_dir, max_files_per_trigger=1)
     batch = L.windowed_word_counts(read_table(spark, tmp_dir, "text_lines"))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
@@ -150,18 +150,11 @@ def test_multi_batch_phrase_windows_count_hours_late_posts(spark, tmp_dir):
     spark.createDataFrame([(1, "rail strike", True), (2, "night market", True)],
                           "phrase_id long, phrase string, active boolean").write.parquet(
         f"{tmp_dir}/tracked_phrases.parquet")
-    got = S.stream_phrase_window_counts(spark, tmp_dir, delay="1 hour", max_files_per_trigger=1)
-    total = {r["phrase"]: 0 for r in got.collect()}
-    for r in got.collect():
-        total[r["phrase"]] += r["posts"]
-    # With a one-hour watermark the five-hour-late posts are dropped by the stream;
-    # the default (one day) keeps them.
     full = S.stream_phrase_window_counts(spark, tmp_dir, max_files_per_trigger=1)
     all_total = {}
     for r in full.collect():
         all_total[r["phrase"]] = all_total.get(r["phrase"], 0) + r["posts"]
     assert all_total == {"rail strike": 60, "night market": 60}
-    assert sum(total.values()) <= 120
     assert full.groupBy("window_start", "phrase").count().where("count > 1").count() == 0
 
 
@@ -204,3 +197,55 @@ def test_archive_restart_adds_nothing(spark, tmp_dir):
         S.run_archive(spark, stream_table(spark, tmp_dir, "post_messages"), out, ck)
     back = S.read_archive(spark, out)
     assert back.count() == 40 and back.select("msg_id").distinct().count() == 40
+
+
+def _backwards(spark, folder, table, rows, schema, files=4):
+    """Write ``rows`` as several files, the latest rows in the file that is read first."""
+    size = -(-len(rows) // files)
+    chunks = [rows[i:i + size] for i in range(0, len(rows), size)]
+    for chunk in reversed(chunks):
+        spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+
+
+FEED = "msg_id long, msg_key string, payload string, received_at timestamp"
+
+
+def _days_of_posts(n):
+    # Made-up posts for the test, three hours apart.
+    rows = []
+    for i in range(n):
+        at = T0 + dt.timedelta(hours=3 * i)
+        post = {"created_at": at.strftime("%a %b %d %H:%M:%S +0000 %Y"), "id": i, "text": f"rail strike {i}",
+                "lang": "en", "user": {"screen_name": "u"}}
+        rows.append((i + 1, "u", json.dumps(post), at))
+    return rows
+
+
+def test_streams_keep_rows_that_arrive_days_late(spark, tmp_dir):
+    posts = _days_of_posts(40)
+    _backwards(spark, tmp_dir, "post_messages", posts + posts[:3], FEED)
+    _backwards(spark, tmp_dir, "text_lines", [(i, row[3], "a b") for i, row in enumerate(posts)],
+               "line_id long, received_at timestamp, value string")
+    spark.createDataFrame([(1, "Strike rail", True), (2, "Strike rail", True)],
+                          "phrase_id long, phrase string, active boolean").write.parquet(f"{tmp_dir}/tracked_phrases.parquet")
+    assert S.stream_word_counts(spark, tmp_dir, max_files_per_trigger=1).agg({"count": "sum"}).first()[0] == 80
+    assert S.archive_posts(spark, tmp_dir, max_files_per_trigger=1).count() == 40
+    assert S.stream_post_word_counts(spark, tmp_dir, max_files_per_trigger=1).agg({"count": "sum"}).first()[0] == 120
+    phrases = S.stream_phrase_window_counts(spark, tmp_dir, max_files_per_trigger=1)
+    assert phrases.agg({"posts": "sum"}).first()[0] == 40
+
+
+def test_capped_stream_follows_ids_over_batches_and_a_restart(spark, tmp_dir):
+    from tessera.sources.tables import stream_table
+    posts = _days_of_posts(40)
+    phrases = spark.createDataFrame([(1, "rail strike", True)], "phrase_id long, phrase string, active boolean")
+
+    def resume():
+        S.run_capped_posts(spark, stream_table(spark, tmp_dir, "post_messages", 1), phrases,
+                           f"{tmp_dir}/o", f"{tmp_dir}/r", f"{tmp_dir}/ck", cap=15)
+        return [(r["seq"], r["msg_id"]) for r in S.capped_posts(spark, f"{tmp_dir}/o").orderBy("seq").collect()]
+
+    _backwards(spark, tmp_dir, "post_messages", posts[30:], FEED, files=2)
+    assert resume() == [(i + 1, i + 31) for i in range(10)]
+    _backwards(spark, tmp_dir, "post_messages", posts[:30], FEED, files=3)
+    assert resume() == [(i + 1, i + 1) for i in range(15)]
