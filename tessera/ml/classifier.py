@@ -55,20 +55,6 @@ class TrainedModel:
     loss_history: list[float]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core.
-
-    Large inputs already have many scan partitions and are left alone; a
-    small table stored as one row group would otherwise be encoded and
-    trained on by a single task.
-    """
-    sc = df.sparkSession.sparkContext
-    want = sc.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
-
-
 def _classifier(spec: ModelSpec, k: int):
     common = dict(featuresCol=S.FEATURES, labelCol=LABEL_INDEX, predictionCol=S.PRED_INDEX,
                   probabilityCol=S.PROBABILITY, rawPredictionCol=S.RAW)
@@ -83,18 +69,8 @@ def _classifier(spec: ModelSpec, k: int):
     raise ValueError(f"unknown classifier backend: {spec.backend}")
 
 
-def training_identity(train: DataFrame, text_col: str, label_col: str, spec: ModelSpec) -> str:
-    """Identity of a training run: row count and an order-free checksum of the
-    (text, label) rows, plus every setting that changes the fitted model."""
-    h = F.xxhash64(F.col(text_col), F.col(label_col)).cast("decimal(38,0)")
-    r = train.agg(F.count("*").alias("n"), F.sum(h).alias("s")).first()
-    settings = (spec.encoder.fingerprint, spec.backend, spec.max_iter, spec.tol, spec.reg_param,
-                tuple(spec.class_order), spec.threshold, spec.threshold_label)
-    return f"rows={r['n']}/sum={r['s']}/settings={settings!r}"
-
-
 def train_classifier(train: DataFrame, text_col: str, label_col: str,
-                     spec: ModelSpec, identity: str | None = None) -> TrainedModel:
+                     spec: ModelSpec) -> TrainedModel:
     """Fit a classifier on rows whose ``label_col`` is one of ``spec.labels``."""
     order = spec.class_order
     k = len(order)
@@ -107,7 +83,8 @@ def train_classifier(train: DataFrame, text_col: str, label_col: str,
     # The encoder is fitted first and the features are persisted once, so
     # the text is tokenised a single time for the classifier's iterations.
     encoder = Pipeline(stages=[S.TextInput(inputCol=text_col)] + encoder_stages(spec.encoder))
-    source = spread(labelled)
+    # A table stored as one row group would else be encoded by a single task.
+    source = labelled.repartition(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     encoder_model = encoder.fit(source)
     features = (encoder_model.transform(source).select(S.FEATURES, LABEL_INDEX)
                 .persist(StorageLevel.MEMORY_AND_DISK))
@@ -123,8 +100,6 @@ def train_classifier(train: DataFrame, text_col: str, label_col: str,
     decoder = S.ScoreDecoder(labels=order, fingerprint=spec.encoder.fingerprint,
                              modelName=spec.model_name, task=spec.task,
                              lossHistory=[float(v) for v in history])
-    if identity is not None:
-        decoder._set(trainedOn=identity)
     if spec.threshold is not None and spec.threshold_label is not None:
         decoder._set(threshold=float(spec.threshold), thresholdLabel=spec.threshold_label)
     model = PipelineModel(stages=list(fitted.stages) + [decoder])

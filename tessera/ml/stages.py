@@ -91,14 +91,12 @@ class ScoreDecoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
                       typeConverter=TypeConverters.toString)
     task = Param(Params._dummy(), "task", "task the model serves",
                  typeConverter=TypeConverters.toString)
-    trainedOn = Param(Params._dummy(), "trainedOn", "identity of the training data and settings",
-                      typeConverter=TypeConverters.toString)
     lossHistory = Param(Params._dummy(), "lossHistory", "training loss per iteration",
                         typeConverter=TypeConverters.toListFloat)
 
     @keyword_only
     def __init__(self, labels=None, threshold=None, thresholdLabel=None, fingerprint=None,
-                 modelName=None, task=None, trainedOn=None, lossHistory=None):
+                 modelName=None, task=None, lossHistory=None):
         super().__init__()
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 

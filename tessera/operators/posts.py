@@ -174,6 +174,14 @@ def posts_per_user(raw: DataFrame, top: int = 20) -> DataFrame:
     return best.select(rank.alias("rank"), "screen_name", "posts")
 
 
+def author_language_mix(raw: DataFrame) -> DataFrame:
+    """Valid messages of each author by exact lang value, and their share of the author's messages."""
+    counts = (valid_messages(raw, ["screen_name", "lang"]).where(F.col("screen_name").isNotNull())
+              .groupBy("screen_name", "lang").agg(F.count("*").alias("messages")))
+    total = F.sum("messages").over(Window.partitionBy("screen_name"))
+    return counts.withColumn("share", F.col("messages") / total)
+
+
 def post_volume_by_hour(raw: DataFrame) -> DataFrame:
     """Hourly valid messages, original English ones and late arrivals."""
     v = valid_messages(raw, ["created_at", "received_at", "lang", "has_retweet_key"])

@@ -74,6 +74,11 @@ def posts_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.posts_per_user(_feed(spark, base_dir))
 
 
+def author_language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each author's messages by exact lang value, to spot mislabelled languages."""
+    return P.author_language_mix(_feed(spark, base_dir))
+
+
 def post_volume_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly valid, original English and late messages."""
     return P.post_volume_by_hour(_feed(spark, base_dir))

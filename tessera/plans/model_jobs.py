@@ -1,27 +1,26 @@
 """Jobs that train, persist, load and apply the text classifiers.
 
 Models are stored by catalog name in the model store (below the session's
-shared folder unless ``tessera.model.store`` is set).  Training runs at most
-once per (store, data folder, model) in a driver process; every scoring job
-loads the saved model from the store once and applies it as a narrow,
-shuffle-free transformation.
+shared folder unless ``tessera.model.store`` is set).  The ``train_*`` jobs
+train and overwrite them.  Scoring jobs only load them, fail naming a missing
+one, and apply them as a narrow, shuffle-free transformation.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import clean_post_text, has_text
+from tessera.functions.text import clean_post_text, has_text, strip_ws
 from tessera.ml import stages as S
 from tessera.ml.catalog import UnknownModelError, lookup_model
-from tessera.ml.classifier import (ModelSpec, TrainedModel, bind, decoder_of, load_classifier,
-                                   save_classifier, score, score_by_key, train_classifier,
-                                   training_identity)
+from tessera.ml.classifier import (ModelSpec, bind, load_classifier, save_classifier, score, score_by_key,
+                                   train_classifier)
 from tessera.ml.encoder import EncoderSpec
 from tessera.operators import corpus as C
 from tessera.operators import metrics as M
@@ -48,10 +47,6 @@ class Trained:
     truth_col: str
 
 
-_TRAINED: dict[tuple[str, str, str], Trained] = {}
-_LOADED: dict[str, PipelineModel] = {}
-
-
 def held_out_fifth(text_col: str) -> F.Column:
     """True for about a fifth of rows, decided by the text alone (copies stay together)."""
     bucket = F.conv(F.substring(F.md5(F.col(text_col)), 1, 8), 16, 10).cast("long")
@@ -93,57 +88,26 @@ def train_named(spark: SparkSession, base_dir: str, model_name: str | None = Non
     catalog = table(spark, base_dir, "model_catalog")
     row = lookup_model(catalog, name=model_name, task=task, lang=lang)
     name = row["model_name"]
-    store = model_store(spark)
-    key = (store, base_dir, name)
-    if key in _TRAINED:
-        return _TRAINED[key]
     train, test, text_col, label_col = _train_split(spark, base_dir, row["task"], f"train_{name}")
     spec = _spec(row)
-    path = f"{store}/{name}"
-    identity = training_identity(train, text_col, label_col, spec)
-    saved = _saved_if_same(path, spec, identity)
-    if saved is not None:
-        # The store already holds this model fitted on the same rows and settings.
-        decoder = decoder_of(saved)
-        history = list(decoder.get("lossHistory") or [])
-        _LOADED[path] = saved
-    else:
-        tm: TrainedModel = train_classifier(train, text_col, label_col, spec, identity)
-        save_classifier(tm.model, path)
-        _LOADED.pop(path, None)
-        history = tm.loss_history
-    result = Trained(path, spec, history, test, label_col)
-    _TRAINED[key] = result
-    return result
-
-
-def _saved_if_same(path: str, spec: ModelSpec, identity: str) -> PipelineModel | None:
-    """The saved model at ``path`` if it was trained on the same data and settings."""
-    try:
-        model = load_classifier(path, spec.encoder.fingerprint)
-    except Exception:
-        return None
-    return model if decoder_of(model).get("trainedOn") == identity else None
+    path = f"{model_store(spark, base_dir)}/{name}"
+    trained = train_classifier(train, text_col, label_col, spec)
+    save_classifier(trained.model, path)
+    return Trained(path, spec, trained.loss_history, test, label_col)
 
 
 def load_named(spark: SparkSession, base_dir: str, model_name: str | None = None,
-               task: str | None = None, lang: str = "en", train_if_missing: bool = True) -> tuple[PipelineModel, dict]:
-    """Resolve a model in the catalog and load it from the store (never downloaded)."""
-    catalog = table(spark, base_dir, "model_catalog")
-    row = lookup_model(catalog, name=model_name, task=task, lang=lang)
-    if train_if_missing:
-        train_named(spark, base_dir, model_name=row["model_name"])
-    path = f"{model_store(spark)}/{row['model_name']}"
-    if path in _LOADED:
-        return _LOADED[path], row
+               task: str | None = None, lang: str = "en") -> tuple[PipelineModel, dict]:
+    """Resolve a model in the catalog and load it from the store; it is never trained or downloaded here."""
+    row = lookup_model(table(spark, base_dir, "model_catalog"), name=model_name, task=task, lang=lang)
+    path = f"{model_store(spark, base_dir)}/{row['model_name']}"
     try:
-        model = load_classifier(path, _spec(row).encoder.fingerprint)
-        _LOADED[path] = model
-    except Exception as e:
-        if "fingerprint" in str(e).lower() or isinstance(e, ValueError):
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        raise UnknownModelError(f"model {row['model_name']!r} is not in the store at {path}") from e
-    return model, row
+        raise UnknownModelError(f"model {row['model_name']!r} is not in the store at {path}") from error
+    return load_classifier(path, _spec(row).encoder.fingerprint), row
 
 
 def _report(test_scored: DataFrame, truth_col: str, prediction_col: str) -> DataFrame:
@@ -292,6 +256,29 @@ def predict_per_sentence(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("review_id", "sentence_index", "sentence", "prediction", "confidence")
 
 
+def label_article_sentences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sentence of an article as fake or real, by position, beside the label of the first one."""
+    model, _ = load_named(spark, base_dir, model_name="fakenews_use_v1")
+    articles = table(spark, base_dir, "fake_news_articles", ["article_id", "text"]).where(has_text("text"))
+    sentences = articles.select("article_id", F.posexplode(F.split(strip_ws("text"), SENTENCE_BREAK)).alias(
+        "pos", "document"))
+    labelled = score(sentences, model, "document").select("article_id", "pos", "document",
+                                                          F.col("raw_prediction").alias("label"))
+    first = F.max(F.when(F.col("pos") == 0, F.col("label"))).over(Window.partitionBy("article_id"))
+    return labelled.withColumn("first_label", first)
+
+
+def label_feed_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sentiment, news topic and fake or real for every original English post, written to a table."""
+    models = task_models(spark, base_dir)
+    feed = table(spark, base_dir, "post_messages", ["msg_id", "payload", "received_at"])
+    posts = P.original_en_messages(feed, ["post_id", "screen_name", "post_text"]).select(
+        "msg_id", "post_id", "screen_name", clean_post_text("post_text").alias("clean_text"))
+    for task, label in (("sentiment", "sentiment"), ("news", "topic"), ("fake_news", "veracity")):
+        posts = score(posts, models[task], "clean_text").select(*posts.columns, F.col("prediction").alias(label))
+    return write_parquet(posts, f"{job_dir(spark, 'label_feed_posts')}/posts")
+
+
 def embed_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each review as the fixed-width vector the sentiment classifier sees."""
     model, _ = load_named(spark, base_dir, task="sentiment")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +75,9 @@ def upsert_latest_scores(spark: SparkSession, base_dir: str) -> DataFrame:
                                    .distinct().orderBy("day").collect()]
     current = None
     for day in days:
-        batch = scores.where(utc_day(F.col("scored_at")) == F.lit(day))
+        start = (day - dt.date(1970, 1, 1)).days * 86_400
+        batch = scores.where((F.col("scored_at") >= F.timestamp_seconds(F.lit(start)))
+                             & (F.col("scored_at") < F.timestamp_seconds(F.lit(start + 86_400))))
         current = target.merge(SC.latest_model_scores(batch, catalog))
     if current is None:
         return SC.latest_model_scores(scores, catalog).drop("raw_prediction")
@@ -208,8 +212,9 @@ def preview_tail(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     latest = _latest(spark, base_dir, [V1_MODELS["sentiment"]]).select(
         F.col("doc_id").alias("review_id"), "prediction")
     reviews = table(spark, base_dir, "review_corpus", ["review_id", "label", "text"])
-    joined = reviews.join(latest, "review_id")
-    return joined.orderBy(F.desc("review_id")).limit(n).select("review_id", "label", "text", "prediction")
+    last = reviews.select("review_id").join(latest, "review_id").orderBy(F.desc("review_id")).limit(n)
+    return (reviews.join(F.broadcast(last), "review_id").orderBy(F.desc("review_id"))
+            .select("review_id", "label", "text", "prediction"))
 
 
 def export_scored_reviews_csv(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -75,12 +75,12 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tessera/{job}/{uuid.uuid4().hex}"
 
 
-def model_store(spark: SparkSession) -> str:
-    """The default model store: saved classifiers live here by catalog name."""
+def model_store(spark: SparkSession, base_dir: str) -> str:
+    """Where saved classifiers live by catalog name: ``tessera.model.store``, else a folder for each table folder."""
     configured = spark.conf.get("tessera.model.store", None)
     if configured:
         return configured.rstrip("/")
-    return f"{shared_dir(spark)}/tessera/models"
+    return f"{shared_dir(spark)}/tessera/models/{uuid.uuid5(uuid.NAMESPACE_URL, base_dir.rstrip('/')).hex}"
 
 
 def table_path(base_dir: str, name: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import model_jobs
@@ -9,6 +10,13 @@ from tessera.sources.tables import read_table
 from tessera.streaming import jobs as streams
 
 
+@pytest.fixture(scope="module", autouse=True)
+def saved_models(spark, sf0001):
+    for task in model_jobs.KNOWN_TASKS:
+        model_jobs.train_named(spark, sf0001, task=task)
+    model_jobs.train_named(spark, sf0001, model_name="fakenews_use_v1")
+
+
 def test_stream_and_batch_request_scoring_agree(spark, sf0001):
     batch = model_jobs.score_requests(spark, sf0001)
     streamed = streams.stream_score_requests(spark, sf0001)
@@ -46,7 +54,6 @@ def test_upload_label_counts_sum_to_scored_rows(spark, sf0001):
 
 
 def test_missing_model_and_unknown_lookups_are_named(spark, sf0001, tmp_dir):
-    import pytest
     from tessera.ml.catalog import UnknownModelError, lookup_model
     catalog = read_table(spark, sf0001, "model_catalog")
     assert lookup_model(catalog, name="fakenews_use_v1")["task"] == "fake_news"
@@ -60,7 +67,7 @@ def test_missing_model_and_unknown_lookups_are_named(spark, sf0001, tmp_dir):
     spark.conf.set("tessera.model.store", f"{tmp_dir}/empty_store")
     try:
         with pytest.raises(UnknownModelError, match="fakenews_use_v1"):
-            model_jobs.load_named(spark, sf0001, model_name="fakenews_use_v1", train_if_missing=False)
+            model_jobs.load_named(spark, sf0001, model_name="fakenews_use_v1")
     finally:
         if previous is None:
             spark.conf.unset("tessera.model.store")
@@ -100,3 +107,29 @@ def test_sentence_predictions_and_embeddings(spark, sf0001):
                        F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x).alias("n2"))
     assert norms.where(F.col("w") != 512).count() == 0
     assert norms.where((F.abs(F.col("n2") - 1) > 1e-4) & (F.col("n2") != 0)).count() == 0
+
+
+def test_tracked_posts_and_articles_are_labelled_once(spark, sf0001):
+    from tessera.plans import feed_jobs
+    posts = model_jobs.label_feed_posts(spark, sf0001)
+    kept = feed_jobs.filter_original_posts(spark, sf0001)
+    assert posts.count() == kept.count() == posts.select("msg_id").distinct().count()
+    blank = ~F.col("clean_text").rlike(r"[^\p{IsWhite_Space}]")
+    assert posts.where(blank != F.col("sentiment").isNull()).count() == 0
+    assert posts.where(F.col("topic").isNull() != F.col("veracity").isNull()).count() == 0
+    sentences = model_jobs.label_article_sentences(spark, sf0001)
+    per_article = sentences.groupBy("article_id").agg(F.max("pos").alias("last"), F.count("*").alias("n"))
+    assert per_article.where("last + 1 != n").count() == 0
+    assert sentences.where("pos = 0 and label != first_label or label not in ('fake', 'real')").count() == 0
+    tracked = model_jobs.phrase_sentiment_counts(spark, sf0001).groupBy("phrase").agg(F.sum("posts").alias("posts"))
+    counts = feed_jobs.tracked_phrase_counts(spark, sf0001).where("posts > 0").select("phrase", "posts")
+    assert {tuple(r) for r in tracked.collect()} == {tuple(r) for r in counts.collect()}
+
+
+def test_author_language_shares_sum_to_one(spark, sf0001):
+    from tessera.plans import feed_jobs
+    mix = feed_jobs.author_language_mix(spark, sf0001)
+    totals = mix.groupBy("screen_name").agg(F.sum("messages").alias("posts"), F.sum("share").alias("share"))
+    assert totals.where(F.abs(F.col("share") - 1) > 1e-9).count() == 0
+    top = feed_jobs.posts_per_user(spark, sf0001).select("screen_name", "posts")
+    assert top.exceptAll(totals.select("screen_name", "posts")).count() == 0
