@@ -94,6 +94,7 @@ class PieceModel:
                 self.texts[i] = b""
         for byte, i in enumerate(self.byte_ids):
             self.texts[i] = bytes([byte])
+        self.texts.append(b"")  # at -1, which stands for a null id
         self.unknown = min(self.scores[i] for i in words.values()) - UNKNOWN_PENALTY
         self.base, self.check, self.leaf = build_trie(words)
         # Spaces begin a piece and line feeds occur in none, so splits are independent between these chunks.
@@ -170,7 +171,10 @@ def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", out_col
 
 
 def decode_pieces(rows: DataFrame, model: bytes, ids_col: str = "piece_ids", out_col: str = "text") -> DataFrame:
-    """Add ``out_col``, the text of each array of piece ids, in place of ``ids_col``; null gives null."""
+    """Add ``out_col``, the text of each array of piece ids, in place of ``ids_col``.
+
+    Null gives null; a null id within an array stands for no text.
+    """
     others = [c for c in rows.columns if c != ids_col]
     return _converted(rows, others, ids_col, out_col, "string", "array<int>", model, _decode_batch)
 
@@ -202,7 +206,11 @@ def _encode_batch(texts: pa.Array, words: SplitWords) -> pa.Array:
 
 
 def _decode_batch(arrays: pa.Array, words: SplitWords) -> pa.Array:
-    return pa.array([None if ids is None else words.model.decode(ids) for ids in arrays.to_pylist()], pa.string())
+    ends = arrays.offsets.to_pylist()
+    ids = arrays.values.slice(ends[0], ends[-1] - ends[0]).fill_null(-1).to_numpy().tolist()
+    parts = zip(arrays.is_valid().to_pylist(), ends, ends[1:])
+    return pa.array([words.model.decode(ids[a - ends[0]:b - ends[0]]) if valid else None for valid, a, b in parts],
+                    pa.string())
 
 
 def read_model(path: str | None = None) -> bytes:

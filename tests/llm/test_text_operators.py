@@ -102,9 +102,11 @@ def test_pieces_are_the_best_split_and_decode_to_the_text(spark, texts):
             best[j] = max(best[i] + scores.get(text[i:j], float("-inf")) for i in range(j))
         assert sum(model.scores[i] for i in model.split(text)) == best[-1]
     odd = [*texts, (92, "  two  spaces \U0001d4b3\ttab\r\n"), (93, "▁ marker")]
-    docs = frame(spark, odd[:-1])
-    back = decode_pieces(encode_pieces(docs, read_model()), read_model()).collect()
-    assert Counter((r.doc_id, r.text) for r in back) == Counter(odd[:-1])
+    back = decode_pieces(encode_pieces(frame(spark, odd), read_model()), read_model()).collect()
+    assert Counter((r.doc_id, r.text) for r in back) == Counter(odd)
+    ids = model.split(b" hello")
+    holes = spark.createDataFrame([([None, *ids, None],), ([],), (None,)], "piece_ids array<int>")
+    assert {r.text for r in decode_pieces(holes, read_model()).collect()} == {"hello", "", None}
     assert SplitWords(model).encode(b"") == b""
 
 
