@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tessera.plans import corpus_jobs, feed_jobs, model_jobs, score_jobs
+from tessera.plans import corpus_jobs, deployment_jobs, feed_jobs, model_jobs, score_jobs
 from tessera.streaming import jobs as stream_jobs
 
-MODULES = [corpus_jobs, score_jobs, feed_jobs, model_jobs, stream_jobs]
+MODULES = [corpus_jobs, score_jobs, feed_jobs, model_jobs, deployment_jobs, stream_jobs]
 
 
 def jobs() -> dict:
@@ -27,7 +27,7 @@ def jobs() -> dict:
             params = list(inspect.signature(fn).parameters)
             if (fn.__module__ == m.__name__ and not name.startswith("_")
                     and params[:2] == ["spark", "base_dir"] and not name.endswith("_pairs")
-                    and name not in ("train_named", "load_named", "task_models")):
+                    and name not in ("train_named", "load_named", "task_models", "train_split")):
                 found[name] = fn
     return dict(sorted(found.items()))
 

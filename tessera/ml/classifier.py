@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.ml import stages as S
 from tessera.ml.encoder import EncoderSpec, encoder_stages
+from tessera.ml.vectors import VectorInput, VectorSpec
 
 LABEL_INDEX = "_tx_label"
 
@@ -40,7 +41,7 @@ class ModelSpec:
     max_iter: int = 40
     tol: float = 1e-5
     reg_param: float = 0.001
-    encoder: EncoderSpec = field(default_factory=EncoderSpec)
+    encoder: EncoderSpec | VectorSpec = field(default_factory=EncoderSpec)
 
     @property
     def class_order(self) -> list[str]:
@@ -71,18 +72,28 @@ def _classifier(spec: ModelSpec, k: int):
 
 def train_classifier(train: DataFrame, text_col: str, label_col: str,
                      spec: ModelSpec) -> TrainedModel:
-    """Fit a classifier on rows whose ``label_col`` is one of ``spec.labels``."""
+    """Fit a classifier on rows whose ``label_col`` is one of ``spec.labels``.
+
+    If the spec's encoder is a ``VectorSpec``, ``text_col`` holds its vectors and
+    column ``encoder`` its name.
+    """
     order = spec.class_order
     k = len(order)
     idx = (F.array_position(F.array(*[F.lit(x) for x in order]), F.col(label_col)) - 1)
+    if isinstance(spec.encoder, VectorSpec):
+        inputs = ["encoder", text_col]
+        stages = [VectorInput(inputCol=text_col, encoder=spec.encoder.name, width=spec.encoder.width)]
+    else:
+        inputs = [text_col]
+        stages = [S.TextInput(inputCol=text_col)] + encoder_stages(spec.encoder)
     labelled = (train.where(F.col(label_col).isin(*order))
-                     .select(F.col(text_col).alias(text_col),
+                     .select(*inputs,
                              idx.cast("double").alias(LABEL_INDEX,
                                                        metadata={"ml_attr": {"type": "nominal",
                                                                              "vals": order}})))
     # The encoder is fitted first and the features are persisted once, so
     # the text is tokenised a single time for the classifier's iterations.
-    encoder = Pipeline(stages=[S.TextInput(inputCol=text_col)] + encoder_stages(spec.encoder))
+    encoder = Pipeline(stages=stages)
     # A table stored as one row group would else be encoded by a single task.
     source = labelled.repartition(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     encoder_model = encoder.fit(source)

@@ -53,7 +53,7 @@ def held_out_fifth(text_col: str) -> F.Column:
     return F.pmod(bucket, F.lit(5)) == 0
 
 
-def _spec(catalog_row: dict, encoder: EncoderSpec | None = None) -> ModelSpec:
+def catalog_spec(catalog_row: dict, encoder: EncoderSpec | None = None) -> ModelSpec:
     enc = encoder or EncoderSpec(width=int(catalog_row.get("width") or 512))
     return ModelSpec(model_name=catalog_row["model_name"], task=catalog_row["task"],
                      labels=list(catalog_row["labels"]),
@@ -62,7 +62,7 @@ def _spec(catalog_row: dict, encoder: EncoderSpec | None = None) -> ModelSpec:
                      encoder=enc)
 
 
-def _train_split(spark: SparkSession, base_dir: str, task: str, job: str):
+def train_split(spark: SparkSession, base_dir: str, task: str, job: str):
     """(train, test, text_col, truth_col) with invalid rows set aside."""
     if task == "sentiment":
         kept, rejected = C.validate_corpus(table(spark, base_dir, "review_corpus"), C.REVIEWS)
@@ -88,8 +88,8 @@ def train_named(spark: SparkSession, base_dir: str, model_name: str | None = Non
     catalog = table(spark, base_dir, "model_catalog")
     row = lookup_model(catalog, name=model_name, task=task, lang=lang)
     name = row["model_name"]
-    train, test, text_col, label_col = _train_split(spark, base_dir, row["task"], f"train_{name}")
-    spec = _spec(row)
+    train, test, text_col, label_col = train_split(spark, base_dir, row["task"], f"train_{name}")
+    spec = catalog_spec(row)
     path = f"{model_store(spark, base_dir)}/{name}"
     trained = train_classifier(train, text_col, label_col, spec)
     save_classifier(trained.model, path)
@@ -107,7 +107,7 @@ def load_named(spark: SparkSession, base_dir: str, model_name: str | None = None
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise UnknownModelError(f"model {row['model_name']!r} is not in the store at {path}") from error
-    return load_classifier(path, _spec(row).encoder.fingerprint), row
+    return load_classifier(path, catalog_spec(row).encoder.fingerprint), row
 
 
 def _report(test_scored: DataFrame, truth_col: str, prediction_col: str) -> DataFrame:
@@ -151,7 +151,7 @@ def training_loss_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model_name string, task string, iteration int, loss double")
 
 
-def _scored_folder(spark, job: str, scored: DataFrame, csv: bool) -> DataFrame:
+def scored_folder(spark, job: str, scored: DataFrame, csv: bool) -> DataFrame:
     path = f"{job_dir(spark, job)}/scored"
     if not csv:
         return write_parquet(scored, path)
@@ -174,7 +174,7 @@ def score_review_table(spark: SparkSession, base_dir: str) -> DataFrame:
     model, _ = load_named(spark, base_dir, task="sentiment")
     reviews = table(spark, base_dir, "review_corpus")
     scored = score_table(reviews, model, "review_id", "text")
-    return _scored_folder(spark, "score_review_table", scored, csv=True)
+    return scored_folder(spark, "score_review_table", scored, csv=True)
 
 
 def score_news_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def score_news_table(spark: SparkSession, base_dir: str) -> DataFrame:
     model, _ = load_named(spark, base_dir, task="news")
     news = table(spark, base_dir, "news_corpus")
     scored = score_table(news, model, "article_id", "description")
-    return _scored_folder(spark, "score_news_table", scored, csv=True)
+    return scored_folder(spark, "score_news_table", scored, csv=True)
 
 
 def score_fake_news_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,7 +192,7 @@ def score_fake_news_table(spark: SparkSession, base_dir: str) -> DataFrame:
         raise UnknownModelError("fakenews_use_v1 does not serve fake_news in en")
     arts = table(spark, base_dir, "fake_news_articles", ["article_id", "text"])
     scored = score_table(arts, model, "article_id", "text").select("article_id", "prediction", "confidence")
-    return _scored_folder(spark, "score_fake_news_table", scored, csv=False)
+    return scored_folder(spark, "score_fake_news_table", scored, csv=False)
 
 
 def score_requests_with(requests: DataFrame, models: dict[str, PipelineModel]) -> tuple[DataFrame, DataFrame]:
@@ -227,8 +227,8 @@ def model_roundtrip_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """In-memory and saved-then-reloaded sentiment models, side by side on held-out reviews."""
     catalog = table(spark, base_dir, "model_catalog")
     row = lookup_model(catalog, task="sentiment", lang="en")
-    train, test, text_col, _ = _train_split(spark, base_dir, "sentiment", "model_roundtrip_check")
-    spec = _spec(row)
+    train, test, text_col, _ = train_split(spark, base_dir, "sentiment", "model_roundtrip_check")
+    spec = catalog_spec(row)
     tm = train_classifier(train, text_col, "label", spec)
     path = f"{job_dir(spark, 'model_roundtrip_check')}/model"
     save_classifier(tm.model, path)

@@ -117,20 +117,24 @@ def approx_confidence_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
     return SC.approx_confidence_quantiles(_latest(spark, base_dir))
 
 
+def expected_scorings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that should have a current score, with their text and their task's v1 model."""
+    parts = [("sentiment", "review_corpus", "review_id", "text", True),
+             ("news", "news_corpus", "article_id", "description", True),
+             ("fake_news", "fake_news_articles", "article_id", "text", False)]
+    frames = []
+    for task, name, id_col, text_col, has_split in parts:
+        docs = table(spark, base_dir, name, [id_col, text_col] + ["split"] * has_split)
+        if has_split:
+            docs = docs.where(F.col("split") == "test")
+        frames.append(docs.select(F.lit(task).alias("task"), F.col(id_col).alias("doc_id"),
+                                  F.lit(V1_MODELS[task]).alias("model_name"), F.col(text_col).alias("text")))
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
 def unscored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that should have a current score from their task's v1 model but have none."""
-    reviews = (table(spark, base_dir, "review_corpus", ["review_id", "split"])
-               .where(F.col("split") == "test")
-               .select(F.lit("sentiment").alias("task"), F.col("review_id").alias("doc_id"),
-                       F.lit(V1_MODELS["sentiment"]).alias("model_name")))
-    news = (table(spark, base_dir, "news_corpus", ["article_id", "split"])
-            .where(F.col("split") == "test")
-            .select(F.lit("news").alias("task"), F.col("article_id").alias("doc_id"),
-                    F.lit(V1_MODELS["news"]).alias("model_name")))
-    fake = (table(spark, base_dir, "fake_news_articles", ["article_id"])
-            .select(F.lit("fake_news").alias("task"), F.col("article_id").alias("doc_id"),
-                    F.lit(V1_MODELS["fake_news"]).alias("model_name")))
-    expected = reviews.unionByName(news).unionByName(fake)
+    expected = expected_scorings(spark, base_dir).drop("text")
     return SC.unscored_documents(expected, _scores(spark, base_dir, list(V1_MODELS.values())))
 
 
