@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -123,6 +124,49 @@ def repeats(segments: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return owner[array], place[array], hashes.at(start[array], size).view(np.int64), size
 
 
+def occurrences(segments: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """Stretches of windows of ``segments`` that occur more than once, in the order of the segments.
+
+    Returns segment, place and size in bytes of each stretch, and whether its windows also occur earlier.
+    """
+    windows = np.fromiter(map(len, segments), np.int64, len(segments)) - length + 1
+    owner = np.repeat(np.arange(len(segments)), windows)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    start = np.arange(len(owner)) + owner * (length - 1)
+    hashes = Hashes(np.frombuffer(b"".join(segments), np.uint8)).at(start, length)
+    order = np.argsort(hashes, kind="stable")
+    same = hashes[order][1:] == hashes[order][:-1]
+    later, again = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    later[order[1:]] = same
+    again[order[:-1]] = same
+    kind = np.where(later, 2, again)
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(kind) != 0) | (np.diff(owner) != 0)]))
+    size = np.diff(np.append(first, len(order))) + length - 1
+    chosen = kind[first] > 0
+    first = first[chosen]
+    return owner[first], place[first], size[chosen], later[first]
+
+
+def only_later(spans: list[dict], size: int, length: int) -> list[tuple[int, int]]:
+    """Start and stop of the bytes of a text that lie in windows which occur earlier, and in no first occurrence."""
+    def cover(chosen: list[tuple[int, int]]) -> np.ndarray:
+        steps = np.zeros(size + 1, np.int32)
+        for start, stop in chosen:
+            steps[start] += 1
+            steps[stop] -= 1
+        return np.cumsum(steps)[:size] > 0
+
+    def stretches(there: np.ndarray) -> list[tuple[int, int]]:
+        return np.flatnonzero(np.diff(there, prepend=False, append=False)).reshape(-1, 2).tolist()
+
+    def windows(later: bool) -> np.ndarray:
+        return cover([(x["start"], x["start"] + x["size"] - length + 1) for x in spans if x["later"] == later])
+
+    later = windows(True)
+    gone, kept = (cover([(a, b + length - 1) for a, b in stretches(x)]) for x in (later, windows(False) & ~later))
+    return stretches(gone & ~kept)
+
+
 def common_prefixes(hashes: Hashes, start: np.ndarray, left: np.ndarray, length: int) -> list[int]:
     """Length of the common prefix of each suffix and the one before it, 0 if under ``length``."""
     a, b = start[:-1], start[1:]
@@ -165,10 +209,13 @@ def interval_repeats(common: list[int], before: list[int]) -> np.ndarray:
     return size
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int, keep_first: bool = False) -> DataFrame:
     """(doc, text_hash, start, size, repeat) of every occurrence of a repeat.
 
     ``repeat`` is a hash of the repeated string, the same for all its occurrences.
+    With ``keep_first`` there is ``later`` instead: whether the windows of the
+    span also occur at a smaller (doc, text_hash, start).  Where spans differ
+    on a window, it does.
 
     ``docs`` has columns doc, text_hash and bytes; rows equal in the first two
     have equal bytes.  Others are read along with them, so that a caller that
@@ -194,9 +241,11 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     texts = stored(shared_runs.groupBy("key", "whole")
                    .agg(F.count("*").alias("n"), F.min(F.struct("doc", "text_hash", "first", "stop")).alias("run")),
                    "run-texts")
-    equal = (shared_runs.join(texts.where("n > 1").select("key", "whole"), ["key", "whole"])
+    several = texts.where("n > 1").select("key", "whole", *["run"] * keep_first)
+    equal = (shared_runs.join(several, ["key", "whole"])
              .selectExpr("doc", "text_hash", "cast(first as long) start",
-                         f"cast(stop - first + {length - 1} as long) size", "whole repeat"))
+                         f"cast(stop - first + {length - 1} as long) size",
+                         "struct(doc, text_hash, first, stop) != run later" if keep_first else "whole repeat"))
     different = stored(texts.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1"), "different-texts")
     compared = stored(texts.join(different, "key").select("key", "run.*", "texts"), "compared-runs")
 
@@ -232,6 +281,12 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             yield shared_suffixes(pieces)
 
     def shared_suffixes(pieces: dict[bytes, tuple[int, int, int]]) -> pa.RecordBatch:
+        if keep_first:
+            pieces = dict(sorted(pieces.items(), key=itemgetter(1)))
+            segment, place, size, later = occurrences(list(pieces), length)
+            doc, text_hash, first = np.array(list(pieces.values()), np.int64).T[:, segment]
+            return pa.RecordBatch.from_arrays([*map(pa.array, (doc, text_hash, first + place, size, later))],
+                                              ["doc", "text_hash", "start", "size", "later"])
         segment, place, repeat, size = repeats(list(pieces), length)
         doc, text_hash, first = np.array(list(pieces.values()), np.int64).T[:, segment]
         return pa.RecordBatch.from_arrays([*map(pa.array, (doc, text_hash, first + place, size, repeat))],
@@ -250,12 +305,19 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                                  repeat=pa.array(repeat.view(np.int64)))
 
     spans = (pieces_of(compared.where(f"texts <= {CROWDED}")).repartition("key").sortWithinPartitions("key")
-             .mapInArrow(find_repeats, f"{own}, start long, size long, repeat long"))
+             .mapInArrow(find_repeats, f"{own}, start long, size long, {'later boolean' if keep_first else 'repeat long'}"))
     windows = (pieces_of(compared.where(f"texts > {CROWDED}"))
                .mapInArrow(hash_windows, f"{own}, key long, start long, repeat long"))
-    again = windows.groupBy("key", "repeat").count().where("count > 1").select("key", "repeat")
+    if keep_first:
+        place = F.struct("doc", "text_hash", "start")
+        again = (windows.groupBy("key", "repeat").agg(F.count("*").alias("n"), F.min(place).alias("least"))
+                 .where("n > 1").select("key", "repeat", "least"))
+        mark = (place != F.col("least")).alias("later")
+    else:
+        again = windows.groupBy("key", "repeat").count().where("count > 1").select("key", "repeat")
+        mark = "repeat"
     crowded = (windows.join(again, ["key", "repeat"])
-               .select("doc", "text_hash", "start", F.lit(length).cast("long").alias("size"), "repeat"))
+               .select("doc", "text_hash", "start", F.lit(length).cast("long").alias("size"), mark))
     return equal.unionAll(spans).unionAll(crowded)
 
 
@@ -265,13 +327,18 @@ def with_owner(part: pa.RecordBatch, row: np.ndarray, **columns: pa.Array) -> pa
     return pa.RecordBatch.from_arrays([*owner.columns, *columns.values()], ["doc", "text_hash", *columns])
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text",
+                   keep_first: bool = False) -> DataFrame:
     """Replace ``text_col`` by ``kept`` (the bytes that stay), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     All occurrences of a repeated string are removed, the first included.  Null
     texts count as empty.  Repeated rows and ids are each judged by their own
     text; a repeated row repeats its text.  Other columns are kept; none may be
     named like an added one.
+
+    With ``keep_first`` every string of ``length`` bytes stays whole where it
+    occurs first, by id and place, so no text is lost altogether.  Rows equal
+    in id and text then stay or go together.
     """
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     others = [c for c in docs.columns if c != text_col]
@@ -281,15 +348,17 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     text = F.coalesce(F.col(f"`{text_col}`").cast("binary"), F.lit(b""))
     keyed = docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-1)).alias("doc"),
                         F.xxhash64(text).alias("text_hash"), text.alias("bytes"), *[F.col(f"`{c}`") for c in others])
-    spans = (repeated_spans(keyed, length).groupBy("doc", "text_hash")
-             .agg(F.collect_set(F.struct("start", "size")).alias("spans")))
+    spans = (repeated_spans(keyed, length, keep_first).groupBy("doc", "text_hash")
+             .agg(F.collect_set(F.struct("start", "size", *["later"] * keep_first)).alias("spans")))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for text, found in zip(batch.column("bytes"), batch.column("spans").to_pylist()):
                 text, parts, end, removed, count = text.as_py(), [], 0, 0, 0
-                for start, stop in sorted((x["start"], x["start"] + x["size"]) for x in found or ()):
+                gone = (only_later(found, len(text), length) if found and keep_first else
+                        sorted((x["start"], x["start"] + x["size"]) for x in found or ()))
+                for start, stop in gone:
                     if start > end or not count:
                         parts.append(text[end:start])
                         end, count = start, count + 1

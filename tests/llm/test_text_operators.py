@@ -52,6 +52,29 @@ def test_repeated_text_matches_brute_force(spark, texts):
     assert any(0 < row[3] < row[2] for row in want)
 
 
+@pytest.mark.parametrize("crowded", [2000, 1])
+def test_first_occurrence_of_repeated_text_can_stay(spark, texts, monkeypatch, crowded):
+    monkeypatch.setattr("tessera.llm.repeated_text.CROWDED", crowded)
+    length = 60
+    data = [(i, (text or "").encode()) for i, text in dict(texts).items() if i is not None]
+    places = {}
+    for i, t in sorted(data):
+        for at in range(len(t) - length + 1):
+            places.setdefault(t[at:at + length], []).append((i, at))
+    want = {}
+    for i, t in data:
+        first, later = set(), set()
+        for at in range(len(t) - length + 1):
+            found = places[t[at:at + length]]
+            if len(found) > 1:
+                (first if found[0] == (i, at) else later).update(range(at, at + length))
+        want[i] = bytes(b for at, b in enumerate(t) if at not in later - first)
+    docs = frame(spark, [(i, t.decode()) for i, t in data], "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept) for r in remove_repeats(docs, length, keep_first=True).collect()}
+    assert got == want
+    assert all(any(window in text for text in got.values()) for window, found in places.items() if len(found) > 1)
+
+
 def test_repeated_text_rejects_clashing_columns(spark, texts):
     with pytest.raises(ValueError, match="spans"):
         remove_repeats(frame(spark, texts))
