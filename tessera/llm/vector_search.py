@@ -27,6 +27,7 @@ from tessera.sources.tables import read_table
 
 
 QUERIES_AT_ONCE = 1000
+PAIRS_AT_ONCE = 1 << 14
 
 
 class Forest(NamedTuple):
@@ -94,15 +95,22 @@ def unit(column: pa.Array) -> np.ndarray:
 def best_in_leaf(asked: pa.Array, held: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Places in ``held`` and cosines of the ``k`` nearest vectors of each query, ties to the earlier place.
 
-    Single precision picks twice as many, double precision scores them.
+    Single precision picks all that may be among them, double precision scores those.
     """
-    near = np.round(unit(asked) @ unit(held).T, 5)
-    places = np.argsort(-near, axis=1, kind="stable")[:, :2 * k]
+    near = unit(asked) @ unit(held).T
+    k = min(k, len(held))
     a, b = (np.asarray(x.flatten(), np.float64).reshape(len(x), -1) for x in (asked, held))
-    norms = (b * b).sum(1)[places] * (a * a).sum(1)[:, None]
-    scores = (a[:, None] * b[places]).sum(2) / np.sqrt(norms)
-    order = np.lexsort((places, -scores))[:, :k]
-    return np.take_along_axis(places, order, 1), np.take_along_axis(scores, order, 1)
+    # Both the k-th best and a better vector may be off by the rounding error of a sum of so many products.
+    error = (a.shape[1] + 4) * 2.0 ** -24
+    least = np.partition(near, len(held) - k, axis=1)[:, len(held) - k].astype(np.float64) - 2 * error
+    row, place = np.nonzero(near >= least[:, None])
+    norms = (b * b).sum(1)[place] * (a * a).sum(1)[row]
+    products = [(a[row[at:at + PAIRS_AT_ONCE]] * b[place[at:at + PAIRS_AT_ONCE]]).sum(1)
+                for at in range(0, len(row), PAIRS_AT_ONCE)]
+    scores = np.concatenate(products) / np.sqrt(norms)
+    order = np.lexsort((place, -scores, row))
+    best = order[np.searchsorted(row, np.arange(len(a)))[:, None] + np.arange(k)]
+    return place[best], scores[best]
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int, trees: int = 12, leaf_rows: int = 256,

@@ -50,6 +50,17 @@ def test_nearest_vectors(spark):
     assert len(nearest(table.where("vec_id < 3"), table.where("vec_id = 0"), k=5).collect()) == 2
 
 
+def test_nearest_of_many_almost_equal_vectors(spark):
+    random = np.random.default_rng(6)
+    vectors = (random.normal(size=16) + random.normal(scale=1e-3, size=(200, 16))).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = {(r.query_id, r.rank): r.vec_id for r in nearest(table, table.where("vec_id % 50 = 0"), k=5).collect()}
+    exact = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    for query in range(0, 200, 50):
+        best = [i for i in np.argsort(-(exact @ exact[query])).tolist() if i != query][:5]
+        assert [got[query, rank] for rank in range(1, 6)] == best
+
+
 def test_hosts_with_enough_bad_pages_are_blocked(spark):
     outcomes = [("bad.spam.com", False)] * 60 + [("fine.org", True)] * 200 + [("www.other.org", True)] * 50 + \
         [("new.org", False), ("x.org", None), (None, True)]
