@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.training_sample import labelled_sample
 from tessera.sources.tables import read_table
 
 WINDOW = 256
@@ -102,11 +103,11 @@ def train(texts: list[bytes], labels: list[str], passes: int = 12, rate: float =
 
 
 def training_windows(docs: DataFrame, sample: int, windows: int = 4) -> tuple[list[bytes], list[str]]:
-    """Up to ``windows`` pieces from each of at most ``sample`` labelled texts, chosen by a hash of the text.
+    """Up to ``windows`` pieces from each of at most ``sample`` different labelled texts, shared among the languages.
 
     ``docs`` has columns text and lang; nulls and texts without a letter are left out.
     """
-    chosen = docs.where(r"lang is not null and text rlike '\\p{L}'").orderBy(F.xxhash64("text"), "lang").limit(sample)
+    chosen = labelled_sample(docs.where(r"lang is not null and text rlike '\\p{L}'"), "lang", sample)
     place = F.pmod(F.xxhash64("text", "piece"), F.greatest(F.length("text") - WINDOW // 2, F.lit(1))) + 1
     pieces = (chosen.select("*", F.explode(F.sequence(F.lit(1), F.lit(windows))).alias("piece"))
               .select(F.col("text").substr(place.cast("int"), F.lit(WINDOW)).cast("binary").alias("text"), "lang"))

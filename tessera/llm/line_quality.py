@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.training_sample import labelled_sample
 from tessera.sources.tables import read_table
 
 UPPER = bytes(range(65, 91))
@@ -113,11 +114,11 @@ def train(documents: list[np.ndarray], good: list[bool], passes: int = 60, rate:
 
 
 def fit_quality(docs: DataFrame, sample: int = 4000) -> tuple[np.ndarray, np.ndarray] | None:
-    """Train on at most ``sample`` rows of ``docs`` (text, good), chosen by a hash of the text.
+    """Train on at most ``sample`` different rows of ``docs`` (text, good), shared among good and bad.
 
     Rows with a null label or text are left out; without any others the result is None.
     """
-    chosen = docs.where("text is not null and good is not null").orderBy(F.xxhash64("text"), "good").limit(sample)
+    chosen = labelled_sample(docs.where("text is not null and good is not null"), "good", sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

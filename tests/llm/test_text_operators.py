@@ -16,6 +16,7 @@ from tessera.llm.repeated_text import remove_repeats
 from tessera.llm.sentence_pieces import PieceModel, SplitWords, decode_pieces, encode_pieces, read_model
 from tessera.llm.simhash import near_duplicate_groups
 from tessera.llm.token_files import read_token_files, write_token_files
+from tessera.llm.training_sample import labelled_sample
 
 SCHEMA = "doc_id long, text string, spans string"
 
@@ -165,6 +166,15 @@ def test_language_of_held_out_texts(spark):
     assert fit_network(docs.limit(0)) is None
 
 
+def test_training_sample_holds_rare_labels_and_no_copies(spark):
+    rows = [("one text", "aa")] * 500 + [(f"text {i}", "aa") for i in range(2000)] + [("rare", "bb"), ("one text", "bb")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    sample = [tuple(row) for row in labelled_sample(docs, "lang", 20).collect()]
+    assert len(sample) == len(set(sample)) == 20
+    assert {row for row in sample if row[1] == "bb"} == {("rare", "bb"), ("one text", "bb")}
+    assert len(labelled_sample(docs, "lang", 5000).collect()) == 2003
+
+
 def test_quality_of_held_out_texts(spark):
     make = random.Random(3)
     good = lambda: "\n".join(" ".join(make.choices(["some", "plain", "prose", "words,", "here."], k=9)) for _ in range(5))
