@@ -1,15 +1,23 @@
-"""Order-free comparison of Spark results with expected-result SQL results."""
+"""Test tables, and order-free comparison of Spark results with expected-result SQL results."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 from pathlib import Path
 
 import duckdb
 
 
+def data_root() -> Path:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
+    return Path(root)
+
+
 def duck_for(base_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per parquet table of ``base_dir``."""
     con = duckdb.connect()

@@ -5,7 +5,6 @@ TEST_DATA_DIR names the folder holding sf0.001, sf0.01 and sf0.1.
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -14,12 +13,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).parent))
 
-
-def data_root() -> Path:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return Path(root)
+from compare import data_root
 
 
 @pytest.fixture(scope="session")

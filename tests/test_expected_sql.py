@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import diff, duck_for, duck_rows, spark_rows
-from conftest import data_root
+from compare import data_root, diff, duck_for, duck_rows, spark_rows
 from tessera.oracles import oracle_queries
 from tessera.plans import corpus_jobs, feed_jobs, model_jobs, score_jobs
 from tessera.streaming import jobs as stream_jobs
