@@ -256,8 +256,8 @@ def encode_tokens(docs: DataFrame, ranks: bytes, text_col: str = "text") -> Data
             lists = [pa.ListArray.from_arrays(offsets, pa.array(x.astype(np.int32))) for x in (ids, ends)]
             yield pa.RecordBatch.from_arrays([*lists, *part.columns[1:]], ["token_ids", "token_ends", *others])
 
-    schema = docs.select(F.array(F.lit(None).cast("int")).alias("token_ids"),
-                         F.array(F.lit(None).cast("int")).alias("token_ends"), *_columns(others)).schema
+    added = [F.lit(None).cast("array<int>").alias(name) for name in ("token_ids", "token_ends")]
+    schema = docs.select(*added, *_columns(others)).schema
     return docs.select(F.col(f"`{text_col}`").cast("string").alias("_text"), *_renamed(others)).mapInArrow(run, schema)
 
 
