@@ -19,7 +19,7 @@ class Remembered(dict):
     bytes; then the table starts anew.  Longer ones are solved each time.
     """
 
-    def __init__(self, solve: Callable[[bytes], bytes], limit: int = 64 << 20, longest: int = 64):
+    def __init__(self, solve: Callable[[bytes], bytes], limit: int = 32 << 20, longest: int = 64):
         super().__init__()
         self.solve, self.limit, self.longest, self.used = solve, limit, longest, 0
 

@@ -24,7 +24,6 @@ import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import cache, lru_cache
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +39,8 @@ FRESH, LETTERS, DIGITS, SIGNS, JOINING, BLANKS, ONE_MORE, TWO_MORE = range(8)
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 ROWS = 256
 WINDOW = 1 << 18
-MERGE_BYTES = 1 << 12
+MERGE_BYTES = 256
+NONE = 1 << 32
 
 
 def step(state: int, kind: int) -> tuple[int, bool]:
@@ -167,27 +167,20 @@ class Vocabulary:
 
     def merge(self, word: bytes) -> list[int]:
         """Merge the pair of lowest rank, the leftmost of equal ones, until no pair is a token."""
-        ranks, end = self.ranks, len(word)
+        ranks = self.ranks
         if word in ranks:
             return [ranks[word]]
-        stop = [*range(1, end + 1), 0]  # end of the token that starts here, 0 if none does
-        start = [0, *range(end)]  # start of the token that ends here
-        pairs = [(ranks[word[i:i + 2]], i, i + 2) for i in range(end - 1) if word[i:i + 2] in ranks]
-        heapify(pairs)
-        while pairs:
-            _, a, c = heappop(pairs)
-            b = stop[a]
-            if not b or stop[b] != c:
-                continue  # one of the two has been merged since
-            stop[a], stop[b], start[c] = c, 0, a
-            for left, right in ((start[a], c) if a else (a, 0), (a, stop[c])):
-                if right and (rank := ranks.get(word[left:right])) is not None:
-                    heappush(pairs, (rank, left, right))
-        ids, at = [], 0
-        while at < end:
-            ids.append(ranks[word[at:stop[at]]])
-            at = stop[at]
-        return ids
+        tokens = [word[i:i + 1] for i in range(len(word))]
+        joined = [ranks.get(a + b, NONE) for a, b in zip(tokens, tokens[1:])]  # rank of each token with the next
+        while (least := min(joined, default=NONE)) < NONE:
+            i = joined.index(least)
+            del joined[i]
+            tokens[i:i + 2] = [tokens[i] + tokens[i + 1]]
+            if i:
+                joined[i - 1] = ranks.get(tokens[i - 1] + tokens[i], NONE)
+            if i < len(joined):
+                joined[i] = ranks.get(tokens[i] + tokens[i + 1], NONE)
+        return [ranks[token] for token in tokens]
 
     def split(self, word: bytes) -> list[int]:
         """Ids of a word of any length, merged in windows of bounded size.
@@ -196,6 +189,8 @@ class Vocabulary:
         are right on their own, so a window is joined to the ids before it
         where that holds, or else some of those are taken back.
         """
+        if len(word) <= MERGE_BYTES:
+            return self.merge(word)
         ids: list[int] = []
         at, size, reached = 0, MERGE_BYTES, 0
         while at < len(word):

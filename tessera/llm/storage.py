@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from tessera.session import job_dir
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it back.
 
     The table replaces the plan that made it, so later stages neither compute
     it again nor depend on shuffle files of executors that may be lost.
+    ``options`` are those of Spark's Parquet writer.
     """
     path = job_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

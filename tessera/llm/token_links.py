@@ -36,6 +36,10 @@ from tessera.llm.storage import stored
 from tessera.sources.tables import read_table
 
 TERMS = 1 << 20
+SHEET_BYTES = 1 << 21
+# Sheets are large rows: the writer looks at its memory after each instead of after a hundred.
+LARGE_ROWS = {"compression": "zstd", "parquet.block.size.row.check.min": "1", "parquet.page.size.row.check.min": "1",
+              "parquet.block.size": str(16 << 20)}
 DOCUMENT = "struct<doc_id:long,n_a:long,n_b:long,n_groups:long,n_links:long,groups:string>"
 SHEET = (f"sheet long, documents array<{DOCUMENT}>, pairs array<struct<pair:long,documents:long>>, "
          "starts binary, columns binary, times binary")
@@ -152,7 +156,7 @@ class Aligner:
         written = self.written(ids_a, ids_b, in_a, in_b, first_group)
         rows = pa.StructArray.from_arrays(
             [pa.array(doc_ids, pa.int64()), *map(pa.array, totals),
-             pa.array([";".join(map(written.__getitem__, own.tolist())) for own in found], pa.string())],
+             pa.array(["".join(map(written.__getitem__, own.tolist()))[:-1] for own in found], pa.string())],
             ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups"])
         linked = pa.StructArray.from_arrays(
             [pa.array(pairs), pa.array(np.bincount(counts.columns, minlength=len(pairs)))], ["pair", "documents"])
@@ -166,11 +170,17 @@ class Aligner:
     @staticmethod
     def written(ids_a: np.ndarray, ids_b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray,
                 first_group: np.ndarray) -> list[str]:
-        """The groups of each piece, as in ``1,2|3;4|5,6``."""
-        a, b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
-        in_a, in_b, first_group = in_a.tolist(), in_b.tolist(), first_group.tolist()
-        groups = [f"{','.join(a[i:j])}|{','.join(b[k:m])}" for i, j, k, m in zip(in_a, in_a[1:], in_b, in_b[1:])]
-        return [";".join(groups[i:j]) for i, j in zip(first_group, first_group[1:])]
+        """The groups of each piece, as in ``1,2|3;4|5,6;``."""
+        sizes = np.stack([np.diff(in_a), np.diff(in_b)], 1).ravel()
+        ends = np.cumsum(sizes)
+        side = np.repeat(np.arange(len(sizes)) % 2, sizes)
+        ids = np.zeros(len(side), np.int64)
+        ids[side == 0], ids[side == 1] = ids_a, ids_b
+        signs = np.full(len(side), ",")
+        signs[ends[::2] - 1], signs[ends[1::2] - 1] = "|", ";"
+        tokens = [f"{i}{sign}" for i, sign in zip(ids.tolist(), signs.tolist())]
+        cuts = np.append(0, ends[1::2])[first_group].tolist()
+        return ["".join(tokens[i:j]) for i, j in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -191,11 +201,11 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes, id_col: str = "doc
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = worker_aligner(ranks, model)
-        for part in parts(batches):
+        for part in parts(batches, size=SHEET_BYTES):
             yield aligner.sheet(part.column(1).to_pylist(), part.column(0).to_pylist())
 
     texts = docs.select(F.col(f"`{text_col}`").cast("string").alias("text"), F.col(f"`{id_col}`").cast("long").alias("id"))
-    return stored(texts.mapInArrow(run, SHEET), "token-sheets")
+    return stored(texts.mapInArrow(run, SHEET), "token-sheets", **LARGE_ROWS)
 
 
 def aligned_documents(sheets: DataFrame) -> DataFrame:
