@@ -35,10 +35,11 @@ class Remembered(dict):
 
 
 def parts(batches: Iterator[pa.RecordBatch], column: int = 0, size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
-    """``batches`` in slices whose texts in ``column`` take about ``size`` bytes, or one longer text."""
+    """``batches`` in slices whose texts or lists in ``column`` take about ``size`` bytes, or one that is longer."""
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)
-        ends = np.cumsum(np.asarray(lengths, np.int64) + 16)
+        values = batch.column(column)
+        lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        ends = np.cumsum(np.asarray(pc.fill_null(lengths, 0), np.int64) + 16)
         at = 0
         while at < len(batch):
             before = ends[at - 1] if at else 0

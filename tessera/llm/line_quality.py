@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.bounded import parts
 from tessera.llm.training_sample import labelled_sample
 from tessera.sources.tables import read_table
 
@@ -24,6 +25,8 @@ DIGITS = b"0123456789"
 SIGNS = b"!#$%&*+/<=>@[\\]^_`{|}~"
 MEASURES = 7
 GROUP = 256
+BLOCK = 1 << 14
+CELLS = 1 << 16
 
 
 def measures(line: bytes) -> tuple[float, ...]:
@@ -37,18 +40,27 @@ def measures(line: bytes) -> tuple[float, ...]:
             1 - len(set(words)) / len(words), min(size / len(words), 40) / 10, 0.0)
 
 
-def features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """Features of each line (its own measures, those of both neighbours, a constant) and line lengths plus 1."""
-    lines = (text or b"").split(b"\n")
+def features(lines: list[bytes]) -> np.ndarray:
+    """Features of each line: its own measures, those of both neighbours, and a constant."""
     own = np.array([measures(line) for line in lines], np.float32)
     around = np.zeros((len(lines) + 2, MEASURES), np.float32)
     around[1:-1] = own
-    return (np.concatenate([own, around[:-2], around[2:], np.ones((len(lines), 1), np.float32)], 1),
-            np.fromiter(map(len, lines), np.float64, len(lines)) + 1)
+    return np.concatenate([own, around[:-2], around[2:], np.ones((len(lines), 1), np.float32)], 1)
+
+
+def evidence(text: bytes | None, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Score of each line of a text by itself, and line lengths plus 1; long texts are read in blocks of lines."""
+    lines = (text or b"").split(b"\n")
+    scores = []
+    for at in range(0, len(lines), BLOCK):
+        first = max(at - 1, 0)
+        scores.append((features(lines[first:at + BLOCK + 1]) @ weights)[at - first:at - first + BLOCK])
+    return np.concatenate(scores), np.fromiter(map(len, lines), np.float64, len(lines)) + 1
 
 
-def marginals(score: np.ndarray, sizes: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability that each line is good, and each document's expected number of each kind of step.
+def marginals(score: np.ndarray, sizes: np.ndarray, moves: np.ndarray,
+              steps: bool = True) -> tuple[np.ndarray, np.ndarray | None]:
+    """Probability that each line is good, and with ``steps`` each document's expected number of each kind of step.
 
     ``score`` (documents, lines) is the evidence for good lines, ``sizes`` the
     documents' line counts and ``moves`` (2, 2) the scores of a line's label
@@ -69,6 +81,8 @@ def marginals(score: np.ndarray, sizes: np.ndarray, moves: np.ndarray) -> tuple[
         behind[:, t] = np.where(there[:, t + 1, None], now / now.sum(1, keepdims=True), 1)
     both = ahead * behind
     good = both[..., 1] / both.sum(2)
+    if not steps:
+        return good, None
     pairs = ahead[:, :-1, :, None] * move * (emit * behind)[:, 1:, None, :]
     pairs /= pairs.sum((2, 3), keepdims=True)
     return good, (pairs * there[:, 1:, None, None]).sum(1)
@@ -113,16 +127,21 @@ def train(documents: list[np.ndarray], good: list[bool], passes: int = 60, rate:
     return weights, moves
 
 
-def fit_quality(docs: DataFrame, sample: int = 4000) -> tuple[np.ndarray, np.ndarray] | None:
-    """Train on at most ``sample`` different rows of ``docs`` (text, good), shared among good and bad.
+def fit_quality(docs: DataFrame, sample: int = 4000, lines: int = 1000,
+                labels: DataFrame | None = None) -> tuple[np.ndarray, np.ndarray] | None:
+    """Train on at most ``sample`` different texts of ``docs``, shared among good and bad.
 
-    Rows with a null label or text are left out; without any others the result is None.
+    ``docs`` has the columns text and good, or text only if ``labels``
+    (text_hash, good) has the labels.  Of a text with more than ``lines``
+    lines the first ones are learnt from.  Rows with a null label or text are
+    left out; without any others the result is None.
     """
-    chosen = labelled_sample(docs.where("text is not null and good is not null"), "good", sample)
+    named = docs.where("text is not null") if labels else docs.where("text is not null and good is not null")
+    chosen = labelled_sample(named, "good", sample, labels and labels.where("good is not null"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [features(text.as_py())[0].tobytes() for text in batch.column(0)]
+            rows = [features(text.as_py().split(b"\n", lines)[:lines]).tobytes() for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], ["lines", "good"])
 
     rows = chosen.select(F.col("text").cast("binary"), "good").mapInArrow(run, "lines binary, good boolean").collect()
@@ -132,6 +151,18 @@ def fit_quality(docs: DataFrame, sample: int = 4000) -> tuple[np.ndarray, np.nda
                  [row.good for row in rows])
 
 
+def side_by_side(sizes: list[int]) -> Iterator[list[int]]:
+    """Groups of documents of similar length: ``CELLS`` lines at most, padding included, or one longer document."""
+    own: list[int] = []
+    for i in sorted(range(len(sizes)), key=sizes.__getitem__):
+        if own and (len(own) + 1) * sizes[i] > CELLS:
+            yield own
+            own = []
+        own.append(i)
+    if own:
+        yield own
+
+
 def score_quality(docs: DataFrame, model: tuple[np.ndarray, np.ndarray] | None, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """(doc_id, score) of every row, from all of its lines; null texts count as empty.
@@ -139,21 +170,16 @@ def score_quality(docs: DataFrame, model: tuple[np.ndarray, np.ndarray] | None,
     Without a model every score is 0.5.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), GROUP):
-                part = batch.slice(at, GROUP)
-                scores = np.full(len(part), 0.5)
-                if model:
-                    found = [features(text.as_py()) for text in part.column(1)]
-                    evidence = [x @ model[0] for x, _ in found]
-                    order = sorted(range(len(found)), key=lambda i: len(evidence[i]))
-                    for own in (order[i:i + 32] for i in range(0, len(order), 32)):  # of similar length
-                        good, _ = marginals(*padded([evidence[i] for i in own]), model[1])
-                        for i, chance in zip(own, good):
-                            size = found[i][1]
-                            scores[i] = chance[:len(size)] @ size / size.sum()
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.clip(scores, 0, 1))],
-                                                 ["doc_id", "score"])
+        for part in parts(batches, column=1):
+            scores = np.full(len(part), 0.5)
+            if model:
+                found = [evidence(text.as_py(), model[0]) for text in part.column(1)]
+                for own in side_by_side([len(x) for x, _ in found]):
+                    good, _ = marginals(*padded([found[i][0] for i in own]), model[1], steps=False)
+                    for i, chance in zip(own, good):
+                        size = found[i][1]
+                        scores[i] = chance[:len(size)] @ size / size.sum()
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.clip(scores, 0, 1))], ["doc_id", "score"])
 
     return docs.select(F.col(f"`{id_col}`").cast("long"), F.col(f"`{text_col}`").cast("binary")).mapInArrow(
         run, "doc_id long, score double")
@@ -164,6 +190,7 @@ def rate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = read_table(spark, base_dir, "labels", ["doc_id", "quality"]).where(~held_out)
-    labelled = docs.join(labels, "doc_id").select("text", (F.col("quality") == 1).alias("good"))
-    return score_quality(docs, fit_quality(labelled)).select(
+    named = docs.select("doc_id", F.xxhash64("text").alias("text_hash")).where("text is not null")
+    labelled = named.join(labels, "doc_id").select("text_hash", (F.col("quality") == 1).alias("good"))
+    return score_quality(docs, fit_quality(docs, labels=labelled)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

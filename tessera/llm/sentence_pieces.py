@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,12 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.bounded import Remembered, parts
 from tessera.sources.tables import read_table
 
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
-WORDS_KEPT = 400_000
-SLICE_ROWS = 1000
 
 
 def build_trie(words: dict[bytes, int]) -> tuple[list[int], list[int], list[int]]:
@@ -105,7 +105,8 @@ class PieceModel:
         """Ids of the best-scoring split; of equally good ones, that with the longer last piece."""
         base, check, leaf, scores, unknown = self.base, self.check, self.leaf, self.scores, self.unknown
         end = len(text)
-        best, came = [float("-inf")] * (end + 1), [(0, -1)] * (end + 1)
+        best = array("d", [float("-inf")]) * (end + 1)
+        came, last = array("i", [0]) * (end + 1), array("i", [-1]) * (end + 1)  # start and id of the last piece
         best[0] = 0.0
         i = 0
         while i < end:
@@ -120,13 +121,13 @@ class PieceModel:
                 if (piece := leaf[node]) >= 0:
                     covered |= j + 1 == after
                     if here + scores[piece] > best[j + 1]:
-                        best[j + 1], came[j + 1] = here + scores[piece], (i, piece)
+                        best[j + 1], came[j + 1], last[j + 1] = here + scores[piece], i, piece
             if not covered and here + unknown > best[after]:
-                best[after], came[after] = here + unknown, (i, -1)
+                best[after], came[after], last[after] = here + unknown, i, -1
             i = after
         ids: list[int] = []
         while end:
-            start, piece = came[end]
+            start, piece = came[end], last[end]
             ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(text[start:end])]
             end = start
         return ids[::-1]
@@ -136,19 +137,13 @@ class PieceModel:
         return b"".join(map(self.texts.__getitem__, ids)).removeprefix(b" ").decode(errors="replace")
 
 
-class SplitWords(dict):
-    """Splits of words as bytes of 32-bit ids, solved on first use; emptied when full."""
+class SplitWords(Remembered):
+    """Splits of words as bytes of 32-bit ids."""
 
     def __init__(self, model: PieceModel):
-        super().__init__()
+        super().__init__(lambda word: np.array(model.split(word), "<i4").tobytes())
         self.model, self.find = model, re.compile(model.chunks).findall
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        ids = self[word] = np.array(self.model.split(word), "<i4").tobytes()
-        return ids
-
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, self.find(b" " + text))) if text else b""
 
@@ -187,11 +182,9 @@ def _converted(df: DataFrame, others: list[str], source: str, out: str, kind: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = worker_words(model)
-        for batch in batches:
-            for at in range(0, len(batch), SLICE_ROWS):
-                part = batch.slice(at, SLICE_ROWS)
-                yield pa.RecordBatch.from_arrays([convert(part.column(0), words), *part.columns[1:]],
-                                                 [out, *part.schema.names[1:]])
+        for part in parts(batches):
+            yield pa.RecordBatch.from_arrays([convert(part.column(0), words), *part.columns[1:]],
+                                             [out, *part.schema.names[1:]])
 
     kept = [F.col(f"`{c}`") for c in others]
     schema = df.select(F.lit(None).cast(kind).alias(out), *kept).schema

@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from tessera.llm.storage import stored
 
 
-def labelled_sample(docs: DataFrame, label: str, size: int) -> DataFrame:
-    """At most ``size`` different rows of ``docs`` (text and ``label``, without nulls), chosen by a hash of the text.
+def labelled_sample(docs: DataFrame, label: str, size: int, labels: DataFrame | None = None) -> DataFrame:
+    """At most ``size`` different texts with their ``label``, chosen by a hash of the text.
 
-    All labels get the same number of rows; what a rare one can't fill goes to
-    the others.  Repeated rows count once.
+    ``docs`` has the column text, and the label where ``labels`` (text_hash,
+    label) doesn't give it; neither holds null labels.  All labels get the same
+    number of rows; what a rare one can't fill goes to the others.  Repeated
+    rows count once.  Only the chosen texts are shuffled.
     """
-    keyed = docs.select("text", label, F.xxhash64("text").alias("text_hash"))
-    rows = stored(keyed.select("text_hash", label).distinct(), "labelled-texts")
+    keyed = docs.withColumn("text_hash", F.xxhash64("text"))
+    rows = stored((labels or keyed).select("text_hash", label).distinct(), "labelled-texts")
     counts = rows.groupBy(label).count()
     # Hashes are spread evenly, so the smallest of a label are found in a small range; no task sorts a whole label.
     low = (F.col("text_hash") / 2.0 ** 64 + 0.5) * F.col("count") <= 2 * size + 100
     place = F.row_number().over(Window.partitionBy(label).orderBy("text_hash"))
     chosen = (rows.join(F.broadcast(counts), label).where(low).withColumn("place", place)
               .orderBy("place", "text_hash", label).limit(size).select("text_hash", label))
-    return (keyed.join(stored(chosen, "chosen-texts"), ["text_hash", label])
+    # The sample has ``size`` rows at most, so it can be sent to all tasks.
+    return (keyed.select("text", "text_hash").join(F.broadcast(stored(chosen, "chosen-texts")), "text_hash")
             .dropDuplicates(["text_hash", label]).select("text", label))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from tessera.llm import line_quality
 from tessera.llm.decontamination import find_items
 from tessera.llm.language_id import fit_network, predict_language
 from tessera.llm.line_quality import fit_quality, score_quality
@@ -189,6 +192,33 @@ def test_quality_of_held_out_texts(spark):
     assert [r.score for r in score_quality(empty, fit_quality(docs.limit(0).select("text", "good"))).collect()] == [0.5] * 2
 
 
+def test_marginals_equal_a_sum_over_all_labelings():
+    make = np.random.default_rng(1)
+    moves, rows = make.normal(size=(2, 2)), [make.normal(size=n) for n in (1, 4, 7)]
+    chance, steps = line_quality.marginals(*line_quality.padded(rows), moves)
+    for row, got, taken in zip(rows, chance, steps):
+        good, pairs, total = np.zeros(len(row)), np.zeros((2, 2)), 0.0
+        for labels in itertools.product((0, 1), repeat=len(row)):
+            weight = np.exp(row @ labels + sum(moves[step] for step in zip(labels, labels[1:])))
+            total += weight
+            good += weight * np.array(labels)
+            for step in zip(labels, labels[1:]):
+                pairs[step] += weight
+        assert np.allclose(got[:len(row)], good / total, atol=1e-5) and np.allclose(taken, pairs / total, atol=1e-5)
+
+
+def test_long_texts_are_scored_in_blocks_of_lines(spark, monkeypatch):
+    model = np.random.default_rng(2).normal(size=22), np.array([[1.0, 0.0], [0.0, 1.0]])
+    docs = spark.createDataFrame([(i, "Some LINE\n\n42 $$\n" * n) for i, n in enumerate((0, 1, 9, 3000))],
+                                 "doc_id long, text string").coalesce(1)
+    whole = score_quality(docs, model).collect()
+    monkeypatch.setattr(line_quality, "BLOCK", 7)
+    monkeypatch.setattr(line_quality, "CELLS", 20)
+    text = b"a B\n\n9" * 30
+    assert np.allclose(line_quality.evidence(text, model[0])[0], line_quality.features(text.split(b"\n")) @ model[0])
+    assert np.allclose([r.score for r in score_quality(docs, model).collect()], [r.score for r in whole])
+
+
 def test_empty_tables(spark, tmp_path):
     docs = frame(spark, [], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
