@@ -25,6 +25,8 @@ EMOJI_PATTERN = r"[\x{1F1E0}-\x{1F1FF}\x{1F300}-\x{1F64F}\x{1F680}-\x{1FAFF}\x{2
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 # Unicode white space, as a character class body.
 _WS = r"\p{IsWhite_Space}"
+# What parts two sentences: white space of any kind after '.', '!' or '?'.
+SENTENCE_BREAK = rf"(?<=[.!?]){_WS}+"
 
 
 def _col(c: Column | str) -> Column:
@@ -70,6 +72,11 @@ def split_on_spaces(c: Column | str) -> Column:
     return F.split(_col(c), " ", -1)
 
 
+def split_sentences(c: Column | str) -> Column:
+    """The sentences of a text; each keeps the sign that ends it."""
+    return F.split(_col(c), SENTENCE_BREAK)
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove outer Unicode white space (Spark's trim only removes spaces)."""
     return F.regexp_replace(_col(c), rf"^{_WS}+|{_WS}+$", "")

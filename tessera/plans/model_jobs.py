@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import clean_post_text, has_text, strip_ws
+from tessera.functions.text import clean_post_text, has_text, split_sentences, strip_ws
 from tessera.ml import stages as S
 from tessera.ml.catalog import UnknownModelError, lookup_model
 from tessera.ml.classifier import (ModelSpec, bind, load_classifier, save_classifier, score, score_by_key,
@@ -242,15 +242,11 @@ def model_roundtrip_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return both
 
 
-# A sentence ends at '.', '!' or '?' (runs included) followed by white space.
-SENTENCE_BREAK = r"(?<=[.!?])\s+"
-
-
 def predict_per_sentence(spark: SparkSession, base_dir: str) -> DataFrame:
     """One sentiment label per sentence of each review."""
     model, _ = load_named(spark, base_dir, task="sentiment")
     reviews = table(spark, base_dir, "review_corpus", ["review_id", "text"]).where(has_text("text"))
-    sentences = reviews.select("review_id", F.posexplode(F.split("text", SENTENCE_BREAK)).alias(
+    sentences = reviews.select("review_id", F.posexplode(split_sentences("text")).alias(
         "sentence_index", "sentence")).where(has_text("sentence"))
     out = score(sentences, model, "sentence")
     return out.select("review_id", "sentence_index", "sentence", "prediction", "confidence")
@@ -260,7 +256,7 @@ def label_article_sentences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each sentence of an article as fake or real, by position, beside the label of the first one."""
     model, _ = load_named(spark, base_dir, model_name="fakenews_use_v1")
     articles = table(spark, base_dir, "fake_news_articles", ["article_id", "text"]).where(has_text("text"))
-    sentences = articles.select("article_id", F.posexplode(F.split(strip_ws("text"), SENTENCE_BREAK)).alias(
+    sentences = articles.select("article_id", F.posexplode(split_sentences(strip_ws("text"))).alias(
         "pos", "document"))
     labelled = score(sentences, model, "document").select("article_id", "pos", "document",
                                                           F.col("raw_prediction").alias("label"))

@@ -26,6 +26,7 @@ from tessera.ml.classifier import score
 from tessera.session import job_dir
 from tessera.sources.tables import read_table, stream_table
 from tessera.streaming.runner import BATCH_COL, BatchLog, run
+from tessera.streaming.windows import WindowCounts
 
 # Micro-batch interval of the live line stream.
 LINE_TRIGGER = "5 seconds"
@@ -56,23 +57,14 @@ def read_line_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_window_counts(spark: SparkSession, stream: DataFrame, count: Callable[[DataFrame], DataFrame],
-                      out: str, checkpoint: str) -> None:
-    """Write each micro-batch's own counts per window; ``window_totals`` adds them up.
-
-    A row that arrives late, by any delay, is counted in its own window.
-    """
-    log = BatchLog(spark, out)
+                      out: str, checkpoint: str, value: str = "count", delay: str = "1 minute") -> None:
+    """Publish the counts of each window once it is complete, and again where a late row changes them."""
+    windows = WindowCounts(spark, out, value, delay)
     run(lambda: stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: log.write(count(batch), batch_id))
+        .foreachBatch(lambda batch, batch_id: windows.add(count(batch), batch_id))
         .trigger(availableNow=True).start())
 
 
-def window_totals(spark: SparkSession, out: str, value: str = "count") -> DataFrame:
-    """The counts of all micro-batches so far, summed per window."""
-    parts = BatchLog(spark, out).read().drop(BATCH_COL)
-    return parts.groupBy(*[c for c in parts.columns if c != value]).agg(F.sum(value).alias(value))
-
-
 def run_word_counts(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> None:
     """Count words of a line stream in 5-second windows of arrival time."""
     run_window_counts(spark, lines.select("received_at", "value"), L.windowed_word_counts, out, checkpoint)
@@ -83,7 +75,7 @@ def stream_word_counts(spark: SparkSession, base_dir: str, max_files_per_trigger
     root = job_dir(spark, "stream_word_counts")
     run_word_counts(spark, stream_table(spark, base_dir, "text_lines", max_files_per_trigger),
                     f"{root}/counts", _checkpoint(root))
-    return window_totals(spark, f"{root}/counts")
+    return WindowCounts(spark, f"{root}/counts").at_end_of_input()
 
 
 def run_batch_word_counts(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str,
@@ -181,7 +173,7 @@ def run_phrase_window_counts(spark: SparkSession, feed: DataFrame, phrases: Data
                 .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                         "phrase", "posts"))
 
-    run_window_counts(spark, _original_en_stream(feed, "created_at"), count, out, checkpoint)
+    run_window_counts(spark, _original_en_stream(feed, "created_at"), count, out, checkpoint, "posts")
 
 
 def stream_phrase_window_counts(spark: SparkSession, base_dir: str,
@@ -191,7 +183,7 @@ def stream_phrase_window_counts(spark: SparkSession, base_dir: str,
     run_phrase_window_counts(spark, stream_table(spark, base_dir, "post_messages", max_files_per_trigger),
                              read_table(spark, base_dir, "tracked_phrases", ["phrase_id", "phrase", "active"]),
                              f"{root}/counts", _checkpoint(root))
-    return window_totals(spark, f"{root}/counts", "posts")
+    return WindowCounts(spark, f"{root}/counts", "posts").at_end_of_input()
 
 
 def run_post_word_counts(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str) -> None:
@@ -206,7 +198,7 @@ def stream_post_word_counts(spark: SparkSession, base_dir: str,
     root = job_dir(spark, "stream_post_word_counts")
     run_post_word_counts(spark, stream_table(spark, base_dir, "post_messages", max_files_per_trigger),
                          f"{root}/counts", _checkpoint(root))
-    return window_totals(spark, f"{root}/counts")
+    return WindowCounts(spark, f"{root}/counts").at_end_of_input()
 
 
 def run_post_dedup(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str) -> DataFrame:

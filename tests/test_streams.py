@@ -249,3 +249,25 @@ def test_capped_stream_follows_ids_over_batches_and_a_restart(spark, tmp_dir):
     assert resume() == [(i + 1, i + 31) for i in range(10)]
     _backwards(spark, tmp_dir, "post_messages", posts[:30], FEED, files=3)
     assert resume() == [(i + 1, i + 1) for i in range(15)]
+
+
+def test_windows_are_published_when_complete_and_corrected_after_a_restart(spark, tmp_dir):
+    from tessera.sources.tables import stream_table
+    from tessera.streaming.windows import WindowCounts
+
+    def lines(*rows):
+        spark.createDataFrame([(i, T0 + dt.timedelta(seconds=s), text) for i, (s, text) in enumerate(rows)],
+                              "line_id long, received_at timestamp, value string").coalesce(1).write.mode(
+                                  "append").parquet(f"{tmp_dir}/text_lines.parquet")
+        S.run_word_counts(spark, stream_table(spark, tmp_dir, "text_lines"), f"{tmp_dir}/out", f"{tmp_dir}/ck")
+        counts = WindowCounts(spark, f"{tmp_dir}/out")
+        return [{((r.window_start - T0.replace(tzinfo=None)).total_seconds(), r.word): r["count"] for r in part.collect()}
+                for part in (counts.complete(), counts.at_end_of_input())]
+
+    done, every = lines((0, "a a b"), (7, "a"))
+    assert done == {} and every == {(0, "a"): 2, (0, "b"): 1, (5, "a"): 1}
+    done, every = lines((66, "z"), (1, "a"))
+    assert done == {(0, "a"): 3, (0, "b"): 1} and every == {**done, (5, "a"): 1, (65, "z"): 1}
+    done, every = lines((2, "b c"))
+    assert done == {(0, "a"): 3, (0, "b"): 2, (0, "c"): 1} and every == {**done, (5, "a"): 1, (65, "z"): 1}
+    assert spark.read.parquet(f"{tmp_dir}/out/published").where("word = 'a'").count() == 1
