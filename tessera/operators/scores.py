@@ -201,3 +201,24 @@ def nested_predictions(scored: DataFrame) -> DataFrame:
     row, aligned by position with ``document`` (a text is one document)."""
     ann = F.struct(F.col("prediction").alias("result"), F.col("scores").alias("scores"))
     return scored.withColumn("class", F.when(F.col("prediction").isNotNull(), F.array(ann)))
+
+
+TOTAL_COLUMNS = ["task", "model_name", "prediction", "day"]
+
+
+def prediction_totals(thresholded_scores: DataFrame) -> DataFrame:
+    """Scorings and distinct documents for every subset of task, model, label and day.
+
+    ``level`` names the columns of the subset, so a null prediction is told
+    from a subtotal.  Scorings of one document are added up before they are
+    spread over the 16 levels.
+    """
+    once = (thresholded_scores.where("usable").withColumn("day", utc_day(F.col("scored_at")))
+            .groupBy("doc_id", *TOTAL_COLUMNS).agg(F.count("*").alias("n"))
+            .withColumn("document", F.struct("task", "doc_id")))
+    names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in TOTAL_COLUMNS])
+    totals = once.cube(*TOTAL_COLUMNS).agg(names.alias("level"), F.sum("n").alias("scorings"),
+                                           F.countDistinct("document").alias("documents"))
+    # Without any scorings the grand total would still be a row.
+    return (totals.where("scorings > 0").withColumn("level", F.when(F.col("level") == "", "total").otherwise(F.col("level")))
+            .select("level", *TOTAL_COLUMNS, "scorings", "documents"))

@@ -4,7 +4,7 @@ Each merge keeps, per (task, doc_id, model_name), the row with the largest
 (scored_at, score_id).  Taking a maximum is idempotent and commutative, so
 re-running a batch changes nothing and batch order does not matter.  Every
 merge writes a new version folder (a table is never overwritten while it is
-read); the current version is the highest one.
+read); the current version is the highest one that was written whole.
 """
 
 from __future__ import annotations
@@ -32,15 +32,15 @@ class KeyedTable:
         self.version = self._latest_version()
 
     def _latest_version(self) -> int:
-        """The highest version holding data files, so a restarted job continues from it."""
-        import re
+        """The highest version that was written whole, so a restarted job continues from it."""
         from pyspark.errors import AnalysisException
         try:
-            files = self.spark.read.parquet(self.path).inputFiles()
-        except AnalysisException:
+            versions = self.spark.read.schema("version int").parquet(f"{self.path}/finished")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return 0
-        found = [int(m.group(1)) for f in files for m in [re.search(r"/v=(\d+)/", f)] if m]
-        return max(found, default=0)
+        return versions.agg(F.max("version")).first()[0] or 0
 
     def current(self) -> DataFrame | None:
         if self.version == 0:
@@ -55,4 +55,7 @@ class KeyedTable:
         self.version += 1
         out = f"{self.path}/v={self.version:06d}"
         merged.write.mode("overwrite").parquet(out)
+        # A version counts once it is named here, so one that was left half-written is written again.
+        finished = self.spark.range(1).select(F.lit(self.version).alias("version"))
+        finished.write.mode("append").parquet(f"{self.path}/finished")
         return self.spark.read.parquet(out)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import has_text, normalise_label
+from tessera.ml.batch_encoder import Encoder, encode_texts, hashed_word_encoder
 from tessera.ml.catalog import lookup_model
 from tessera.ml.classifier import (ModelSpec, decoder_of, load_classifier, save_classifier, score, score_by_key,
                                    train_classifier)
@@ -16,7 +18,7 @@ from tessera.ml.vectors import VectorSpec, score_vectors
 from tessera.operators import scores as SC
 from tessera.operators.corpus import SENTIMENT_LABELS
 from tessera.plans import model_jobs as M
-from tessera.plans.common import quarantine, table
+from tessera.plans.common import quarantine, table, write_parquet
 from tessera.plans.score_jobs import SCORE_COLUMNS, V1_MODELS, expected_scorings
 from tessera.session import job_dir, model_store
 from tessera.sources.csv import read_text_csv
@@ -46,6 +48,27 @@ def train_on_sentence_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("review_id", "label", "prediction", "confidence"))
 
 
+def train_with_own_encoder(spark: SparkSession, base_dir: str, load: Callable[[], Encoder] = hashed_word_encoder,
+                           encoder: VectorSpec = VectorSpec("hashed_words", 512)) -> DataFrame:
+    """Encode the reviews with the encoder that ``load`` gives, train the sentiment model on the vectors, save and
+    reload it, and label the held-out reviews.
+
+    The vectors are stored once, so training doesn't encode again.
+    """
+    train, test, text_col, label_col = M.train_split(spark, base_dir, "sentiment", "train_with_own_encoder")
+    columns = ["review_id", text_col, F.col(label_col).alias("label")]
+    both = (train.select(*columns, F.lit(False).alias("held_out"))
+            .unionByName(test.select(*columns, F.lit(True).alias("held_out"))))
+    examples = write_parquet(encode_texts(both, load, encoder, text_col).drop(text_col),
+                             f"{job_dir(spark, 'train_with_own_encoder')}/vectors")
+    spec = ModelSpec(f"sentiment_on_{encoder.name}", "sentiment", SENTIMENT_LABELS, threshold=0.6,
+                     threshold_label="neutral", encoder=encoder)
+    path = f"{model_store(spark, base_dir)}/{spec.model_name}"
+    save_classifier(train_classifier(examples.where("not held_out"), "vector", "label", spec).model, path)
+    return (score_vectors(examples.where("held_out"), load_classifier(path, encoder.fingerprint))
+            .select("review_id", "label", "vector", "prediction", "confidence"))
+
+
 def retrain_and_promote(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retrain the sentiment and news models; each replaces the deployed one only if it is more accurate.
 

@@ -56,6 +56,11 @@ def apply_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
                     "prediction")
 
 
+def prediction_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of all usable scorings by task, model, label and day, with every subtotal."""
+    return SC.prediction_totals(SC.apply_threshold(_scores(spark, base_dir), _catalog(spark, base_dir)))
+
+
 def drop_neutral(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scorings left after removing abstentions and failures."""
     return SC.drop_neutral(SC.apply_threshold(_scores(spark, base_dir), _catalog(spark, base_dir)))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.ml.batch_encoder import encode_texts, hashed_word_encoder
 from tessera.ml.catalog import UnknownModelError
-from tessera.ml.classifier import load_classifier
-from tessera.ml.vectors import score_vectors
+from tessera.ml.classifier import FingerprintMismatch, load_classifier
+from tessera.ml.vectors import VectorSpec, score_vectors
 from tessera.plans import deployment_jobs, model_jobs
 from tessera.plans.score_jobs import V1_MODELS, unscored_documents
 from tessera.session import model_store
@@ -37,6 +40,27 @@ def test_model_on_sentence_vectors(spark, sf001, store):
             score_vectors(other, model).collect()
 
 
+def test_model_on_vectors_of_a_users_encoder(spark, sf001, store):
+    got = deployment_jobs.train_with_own_encoder(spark, sf001).collect()
+    encode = hashed_word_encoder()
+    reviews = {r.review_id: r.text for r in read_table(spark, sf001, "review_corpus", ["review_id", "text"]).collect()}
+    for row in got[:200]:  # texts encoded together are those encoded one by one
+        assert row.vector == pytest.approx(encode([reviews[row.review_id]])[0].tolist(), abs=1e-6)
+    sure = [row for row in got if row.prediction != "neutral"]
+    assert sum(row.prediction == row.label for row in sure) > max(Counter(row.label for row in sure).values())
+    with pytest.raises(FingerprintMismatch, match="hashed_words/width=512.*another/width=8"):
+        load_classifier(f"{model_store(spark, sf001)}/sentiment_on_hashed_words", "another/width=8")
+
+
+def test_encoder_gets_batches_and_its_width_is_checked(spark):
+    texts = spark.createDataFrame([("a",), (None,), ("",), ("b c",)], "text string").coalesce(1)
+    sizes = encode_texts(texts, lambda: lambda batch: [[len(t), len(batch)] for t in batch], VectorSpec("sizes", 2), batch=2)
+    assert [row.vector for row in sizes.collect()] == [[1, 2], None, [0, 2], [3, 1]]
+    assert {row.encoder for row in sizes.collect()} == {"sizes"}
+    with pytest.raises(Exception, match="encoder sizes should give width 3"):
+        encode_texts(texts, lambda: lambda batch: [[0, 1]] * len(batch), VectorSpec("sizes", 3)).collect()
+
+
 def test_only_a_better_model_is_promoted(spark, sf001, store):
     for row in deployment_jobs.retrain_and_promote(spark, sf001).collect():
         assert row.evaluated > 0 and row.promoted == (row.new_accuracy > row.deployed_accuracy)

@@ -48,3 +48,12 @@ def test_reopened_table_continues_from_last_version(spark, tmp_dir):
     want = newest_per_key(spark.createDataFrame(rows, SCHEMA))
     assert current.exceptAll(want.select(*current.columns)).count() == 0
     assert again.version == 2
+
+
+def test_half_written_version_is_ignored(spark, tmp_dir):
+    rows = _rows()[:1]
+    table = KeyedTable(spark, f"{tmp_dir}/t")
+    want = table.merge(spark.createDataFrame(rows, SCHEMA)).collect()
+    spark.createDataFrame(rows * 3, SCHEMA).write.parquet(f"{tmp_dir}/t/v={table.version + 1:06d}")
+    again = KeyedTable(spark, f"{tmp_dir}/t")
+    assert again.version == table.version and again.current().collect() == want
