@@ -28,6 +28,7 @@ from tessera.sources.tables import read_table
 
 QUERIES_AT_ONCE = 1000
 PAIRS_AT_ONCE = 1 << 14
+BLOCK_ROWS = 1 << 16
 
 
 class Forest(NamedTuple):
@@ -113,7 +114,7 @@ def best_in_leaf(asked: pa.Array, held: pa.Array, k: int) -> tuple[np.ndarray, n
     return place[best], scores[best]
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int, trees: int = 12, leaf_rows: int = 256,
+def nearest(vectors: DataFrame, queries: DataFrame, k: int, trees: int = 12, leaf_rows: int = 256, leaves: int = 64,
             share: float = 1.0, sample: int = 20_000, seed: int = 0, id_col: str = "vec_id",
             vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest vectors found for each query, by cosine.
@@ -121,21 +122,26 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, trees: int = 12, lea
     ``queries`` are rows of ``vectors``; a query is not its own neighbour, but
     an equal vector with another id is.  Ties go to the smaller id.  Vectors
     that are null, all zero or hold null or non-finite numbers take no part.
-    All vectors have the same length.  A query opens as many leaves as
+    Nor do those of another length than most.  A query opens as many leaves as
     ``share`` of one tree's, spread over all trees; vectors without clusters
-    need a large share.
-    ``sample`` bounds the vectors on which the trees are fitted, and so the
-    number of leaves.
+    need a large share.  A tree has at most ``leaves`` leaves, so how many a
+    query opens doesn't grow with the table.  A leaf of more than ``BLOCK_ROWS``
+    vectors is dealt out to several tasks.
+    ``sample`` bounds the vectors on which the trees are fitted.
     """
     # Of equal vectors the k + 1 smallest ids are enough to answer any query.
     copies = Window.partitionBy("vector").orderBy("vec")
-    rows = stored(usable(vectors, id_col, vector_col).distinct().withColumn("copy", F.row_number().over(copies))
+    sizes = usable(vectors, id_col, vector_col).groupBy(F.size("vector").alias("width")).count()
+    width = (sizes.orderBy(F.desc("count"), "width").first() or [0])[0]
+    same = F.size("vector") == width
+    rows = stored(usable(vectors, id_col, vector_col).where(same).distinct().withColumn("copy", F.row_number().over(copies))
                   .where(F.col("copy") <= k + 1).drop("copy"), "vectors")
-    asked = usable(queries, id_col, vector_col).distinct()
+    asked = usable(queries, id_col, vector_col).where(same).distinct()
     apart = stored(asked.groupBy("vector").agg(F.min("vec").alias("query")), "query-vectors")
     total = rows.count()
     chosen = rows.orderBy(F.xxhash64("vec")).limit(sample).select("vector").toArrow()["vector"].combine_chunks()
-    depth = max(0, math.ceil(math.log2(max(1, min(total, sample * leaf_rows // 8) / leaf_rows))))
+    depth = math.ceil(math.log2(min(max(1, total / leaf_rows), leaves)))
+    blocks = math.ceil(total / 2 ** depth / BLOCK_ROWS) or 1
     probes = max(trees, math.ceil(share * 2 ** depth))
     forest = grow(unit(chosen), trees, depth, seed) if total else None
 
@@ -170,9 +176,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, trees: int = 12, lea
                                    "vec": right["vec"].to_numpy()[places.ravel()], "score": scores.ravel()}))
         return pa.concat_tables(parts)
 
-    placed = rows.mapInArrow(place, "tree int, leaf long, vec long, vector array<float>")
-    reached = apart.select("query", "vector").mapInArrow(reach, "tree int, leaf long, query long, vector array<float>")
-    found = (reached.groupBy("tree", "leaf").cogroup(placed.groupBy("tree", "leaf"))
+    placed = (rows.mapInArrow(place, "tree int, leaf long, vec long, vector array<float>")
+              .withColumn("block", F.pmod(F.xxhash64("vec"), F.lit(blocks)).cast("int")))
+    reached = (apart.select("query", "vector").mapInArrow(reach, "tree int, leaf long, query long, vector array<float>")
+               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    found = (reached.groupBy("tree", "leaf", "block").cogroup(placed.groupBy("tree", "leaf", "block"))
              .applyInArrow(rank, "query long, vec long, score double").distinct())
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec")
     found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1).drop("rank")

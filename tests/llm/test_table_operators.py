@@ -31,7 +31,7 @@ def test_nearest_vectors(spark):
     vectors = random.normal(size=(600, 16)).astype(np.float32)
     vectors[100:130] = vectors[99]  # a group of equal vectors
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(900, None), (950, [0.0] * 16), (951, [float("nan")] * 16), (952, [None] * 16)]
+    odd = [(900, None), (950, [0.0] * 16), (951, [float("nan")] * 16), (952, [None] * 16), (953, [1.0] * 3)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     got = nearest(table, table.where("vec_id % 50 = 0"), k=5).collect()
     exact = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
