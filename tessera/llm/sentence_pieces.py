@@ -27,6 +27,7 @@ from tessera.sources.tables import read_table
 
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
+LONG_WORD = 1 << 12
 
 
 def build_trie(words: dict[bytes, int]) -> tuple[list[int], list[int], list[int]]:
@@ -105,8 +106,9 @@ class PieceModel:
         """Ids of the best-scoring split; of equally good ones, that with the longer last piece."""
         base, check, leaf, scores, unknown = self.base, self.check, self.leaf, self.scores, self.unknown
         end = len(text)
-        best = array("d", [float("-inf")]) * (end + 1)
-        came, last = array("i", [0]) * (end + 1), array("i", [-1]) * (end + 1)  # start and id of the last piece
+        best, came, last = [float("-inf")] * (end + 1), [0] * (end + 1), [-1] * (end + 1)
+        if end > LONG_WORD:  # lists are faster, arrays smaller
+            best, came, last = array("d", best), array("i", came), array("i", last)
         best[0] = 0.0
         i = 0
         while i < end:
@@ -141,7 +143,7 @@ class SplitWords(Remembered):
     """Splits of words as bytes of 32-bit ids."""
 
     def __init__(self, model: PieceModel):
-        super().__init__(lambda word: np.array(model.split(word), "<i4").tobytes())
+        super().__init__(lambda word: np.array(model.split(word), "<i4").tobytes(), limit=64 << 20)
         self.model, self.find = model, re.compile(model.chunks).findall
 
     def encode(self, text: bytes) -> bytes:

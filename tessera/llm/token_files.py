@@ -57,7 +57,7 @@ class WordIds(Remembered):
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
-        super().__init__(self.ids_of)
+        super().__init__(self.ids_of, limit=64 << 20)
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
 
