@@ -34,22 +34,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.bounded import Remembered
 from tessera.session import job_dir
 from tessera.sources.tables import read_table
 
 MAGIC = b"TOKPLAN1"
 FOOTER = struct.Struct("<QQQ8s")
 BLOCK_IDS = 1 << 16
+WORDS_KEPT = 400_000
 YIELD_BYTES = 8 << 20
 
 
-class WordIds(Remembered):
+class WordIds(dict):
     """Token ids of words, as little-endian bytes, computed on first use.
 
     The tokenizer ignores case, never joins text across white space and parts
     letters from other signs.  So the ids of a text are those of its words one
     after the other, and a run of ASCII letters goes straight to the model.
+    The table is emptied when it holds ``WORDS_KEPT`` entries, which bounds a
+    worker's memory.
     """
 
     letters = re.compile(rb"[A-Za-z]++(?![\x80-\xff])")
@@ -57,17 +59,22 @@ class WordIds(Remembered):
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
-        super().__init__(self.ids_of, limit=64 << 20)
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
 
-    def ids_of(self, word: bytes) -> bytes:
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= WORDS_KEPT:
+            self.clear()
         run = self.letters.match(word)
         if run and run.end() < len(word):
-            return self[word[:run.end()]] + self[word[run.end():]]
-        if run:
-            return np.array([token.id for token in self.model.tokenize(word.decode().lower())], "<u4").tobytes()
-        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            ids = self[word[:run.end()]] + self[word[run.end():]]
+        elif run:
+            ids = np.array([token.id for token in self.model.tokenize(word.decode().lower())], "<u4").tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
 
     def text(self, text: bytes | None) -> bytes:
         return b"".join(map(self.__getitem__, (text or b"").split()))
