@@ -273,11 +273,12 @@ def run_capped_posts(spark: SparkSession, feed: DataFrame, phrases: DataFrame, o
     done = threading.Event()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = capped_posts(spark, out, before=batch_id)
+        before = spark.read.parquet(log.batch_path(batch_id - 1)) if batch_id else None
         if before is not None:
             count, last = before.agg(F.count("*"), F.max("msg_id")).first()
             if count >= cap:
                 if in_order:
+                    log.write(before, batch_id)
                     done.set()
                     return
                 batch = batch.where(F.col("msg_id") < last)
@@ -304,9 +305,9 @@ def run_capped_posts(spark: SparkSession, feed: DataFrame, phrases: DataFrame, o
         .foreachBatch(handle).trigger(availableNow=True).start(), stop_when=done)
 
 
-def capped_posts(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
-    """The table last written by ``run_capped_posts`` (by a batch before ``before``), or None."""
-    written = BatchLog(spark, out).read(before=before)
+def capped_posts(spark: SparkSession, out: str) -> DataFrame | None:
+    """The table last written by ``run_capped_posts``, or None."""
+    written = BatchLog(spark, out).read()
     last = None if written is None else written.agg(F.max(F.col(BATCH_COL).cast("long"))).first()[0]
     return None if last is None else spark.read.parquet(BatchLog(spark, out).batch_path(last))
 

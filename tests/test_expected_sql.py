@@ -7,9 +7,10 @@ import pytest
 from compare import data_root, diff, duck_for, duck_rows, spark_rows
 from tessera.oracles import oracle_queries
 from tessera.plans import corpus_jobs, feed_jobs, model_jobs, score_jobs
+from tessera.streaming import activity_jobs
 from tessera.streaming import jobs as stream_jobs
 
-MODULES = [corpus_jobs, score_jobs, feed_jobs, model_jobs, stream_jobs]
+MODULES = [corpus_jobs, score_jobs, feed_jobs, model_jobs, stream_jobs, activity_jobs]
 
 
 def job(name: str):
