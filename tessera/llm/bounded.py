@@ -35,7 +35,10 @@ class Remembered(dict):
 
 
 def parts(batches: Iterator[pa.RecordBatch], column: int = 0, size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
-    """``batches`` in slices whose texts or lists in ``column`` take about ``size`` bytes, or one that is longer."""
+    """``batches`` in slices whose texts or lists in ``column`` take about ``size`` bytes, or one that is longer.
+
+    After the last one, memory that Arrow keeps for reuse goes back to the system.
+    """
     for batch in batches:
         values = batch.column(column)
         lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
@@ -46,3 +49,4 @@ def parts(batches: Iterator[pa.RecordBatch], column: int = 0, size: int = PART_B
             stop = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(at, stop - at)
             at = stop
+    pa.default_memory_pool().release_unused()

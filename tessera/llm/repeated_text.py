@@ -30,12 +30,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.bounded import parts
 from tessera.llm.storage import stored
 from tessera.sources.tables import read_table
 
 GRAM = 32
-PIECE = 1 << 22
+PIECE = 1 << 19
 GROUP_BYTES = 1 << 19
+TABLE_BITS = 20  # one table of powers serves all texts but the longest
 CROWDED = 2000
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -54,7 +56,7 @@ class Hashes:
     """Hash of any substring of ``data`` from two running sums."""
 
     def __init__(self, data: np.ndarray):
-        bits = max(len(data), 2).bit_length()
+        bits = max(len(data).bit_length(), TABLE_BITS)
         self.inverse = powers(INVERSE, bits)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, bits)[:len(data)], out=self.sums[1:])
@@ -352,19 +354,19 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
              .agg(F.collect_set(F.struct("start", "size", *["later"] * keep_first)).alias("spans")))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches, 2):
             out = []
             for text, found in zip(batch.column("bytes"), batch.column("spans").to_pylist()):
-                text, parts, end, removed, count = text.as_py(), [], 0, 0, 0
+                text, pieces, end, removed, count = text.as_py(), [], 0, 0, 0
                 gone = (only_later(found, len(text), length) if found and keep_first else
                         sorted((x["start"], x["start"] + x["size"]) for x in found or ()))
                 for start, stop in gone:
                     if start > end or not count:
-                        parts.append(text[end:start])
+                        pieces.append(text[end:start])
                         end, count = start, count + 1
                     removed += max(stop - end, 0)
                     end = max(end, stop)
-                out.append((b"".join([*parts, text[end:]]), len(text), removed, count))
+                out.append((b"".join([*pieces, text[end:]]), len(text), removed, count))
             kinds = pa.binary(), pa.int64(), pa.int64(), pa.int64()
             columns = [pa.array(c, t) for c, t in zip(zip(*out) if out else ((),) * 4, kinds)]
             yield pa.RecordBatch.from_arrays([*batch.select(others).columns, *columns], [*others, *added])

@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,7 +194,7 @@ def _converted(df: DataFrame, others: list[str], source: str, out: str, kind: st
     return df.select(F.col(f"`{source}`").cast(cast).alias("_value"), *kept).mapInArrow(run, schema)
 
 
-def _encode_batch(texts: pa.Array, words: SplitWords) -> pa.Array:
+def _encode_batch(texts: pa.Array, words: SplitWords) -> pa.ListArray:
     ids = [None if text is None else words.encode(text) for text in texts.to_pylist()]
     ends = np.cumsum([0, *(len(x or b"") // 4 for x in ids)], dtype=np.int32)
     offsets = pa.array(ends, mask=np.array([x is None for x in ids] + [False]))
@@ -221,10 +222,18 @@ def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def piece_report(docs: DataFrame, model: bytes) -> DataFrame:
-    """doc_id, piece_ids, n_pieces, and whether the decoded ids equal the text (null for null texts)."""
-    encoded = encode_pieces(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"),
-                                        F.col("text").isNull().alias("no_text")), model)
-    decoded = decode_pieces(encoded.withColumn("kept_ids", F.col("piece_ids")), model)
-    same = F.when(~F.col("no_text"), F.xxhash64("text") == F.col("text_hash"))
-    return decoded.select("doc_id", F.col("kept_ids").alias("piece_ids"), F.size("kept_ids").alias("n_pieces"),
-                          same.alias("decodes_to_text"))
+    """doc_id, piece_ids, n_pieces, and whether the decoded ids equal the text (null for null texts).
+
+    A batch is encoded and decoded by the same worker, so only one process for each task holds the model.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = worker_words(model)
+        for part in parts(batches):
+            ids = _encode_batch(part.column(0), words)
+            same = pc.equal(_decode_batch(ids, words).cast(pa.binary()), part.column(0))
+            yield pa.RecordBatch.from_arrays([part.column(1), ids, same], ["doc_id", "piece_ids", "decodes_to_text"])
+
+    schema = docs.select("doc_id", F.lit(None).cast("array<int>").alias("piece_ids"),
+                         F.lit(None).cast("boolean").alias("decodes_to_text")).schema
+    found = docs.select(F.col("text").cast("binary"), "doc_id").mapInArrow(run, schema)
+    return found.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "decodes_to_text")
