@@ -4,7 +4,7 @@
     python -m tessera run classification_report /data/tables --show 20
     python -m tessera run score_review_table /data/tables --out /data/out/scored --master local[8]
 
-Jobs are the functions of ``tessera.plans`` and ``tessera.streaming.jobs``
+Jobs are the functions of ``tessera.plans`` and ``tessera.streaming``
 that take ``(spark, base_dir)``.
 """
 
@@ -13,10 +13,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tessera.plans import corpus_jobs, deployment_jobs, feed_jobs, model_jobs, score_jobs
+from tessera.plans import corpus_jobs, deployment_jobs, feed_jobs, model_jobs, score_jobs, summary_jobs
+from tessera.streaming import activity_jobs
 from tessera.streaming import jobs as stream_jobs
 
-MODULES = [corpus_jobs, score_jobs, feed_jobs, model_jobs, deployment_jobs, stream_jobs]
+MODULES = [corpus_jobs, score_jobs, feed_jobs, model_jobs, deployment_jobs, summary_jobs,
+           stream_jobs, activity_jobs]
 
 
 def jobs() -> dict:
