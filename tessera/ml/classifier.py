@@ -77,6 +77,16 @@ def train_classifier(train: DataFrame, text_col: str, label_col: str,
     If the spec's encoder is a ``VectorSpec``, ``text_col`` holds its vectors and
     column ``encoder`` its name.
     """
+    return train_variants(train, text_col, label_col, [spec])[0]
+
+
+def train_variants(train: DataFrame, text_col: str, label_col: str,
+                   specs: list[ModelSpec]) -> list[TrainedModel]:
+    """Fit a classifier for each spec on the same rows, which are encoded once.
+
+    The specs have the same labels and encoder; they differ in how they train.
+    """
+    spec = specs[0]
     order = spec.class_order
     k = len(order)
     idx = (F.array_position(F.array(*[F.lit(x) for x in order]), F.col(label_col)) - 1)
@@ -100,21 +110,24 @@ def train_classifier(train: DataFrame, text_col: str, label_col: str,
     features = (encoder_model.transform(source).select(S.FEATURES, LABEL_INDEX)
                 .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        clf = _classifier(spec, k).fit(features)
+        fitted = [_classifier(variant, k).fit(features) for variant in specs]
     finally:
         features.unpersist()
-    fitted = PipelineModel(stages=list(encoder_model.stages) + [clf])
+    return [_assemble(encoder_model, clf, variant) for clf, variant in zip(fitted, specs)]
+
+
+def _assemble(encoder_model: PipelineModel, clf, spec: ModelSpec) -> TrainedModel:
+    """The whole classifier: fitted encoder, fitted ``clf`` and the decoder of its scores."""
     history: list[float] = []
     if spec.backend in ("logreg", "mlp") and getattr(clf, "hasSummary", False):
         summary = clf.summary() if callable(clf.summary) else clf.summary
         history = list(summary.objectiveHistory)
-    decoder = S.ScoreDecoder(labels=order, fingerprint=spec.encoder.fingerprint,
+    decoder = S.ScoreDecoder(labels=spec.class_order, fingerprint=spec.encoder.fingerprint,
                              modelName=spec.model_name, task=spec.task,
                              lossHistory=[float(v) for v in history])
     if spec.threshold is not None and spec.threshold_label is not None:
         decoder._set(threshold=float(spec.threshold), thresholdLabel=spec.threshold_label)
-    model = PipelineModel(stages=list(fitted.stages) + [decoder])
-    return TrainedModel(model, spec, history)
+    return TrainedModel(PipelineModel(stages=[*encoder_model.stages, clf, decoder]), spec, history)
 
 
 def decoder_of(model: PipelineModel) -> S.ScoreDecoder:

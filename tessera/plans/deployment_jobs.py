@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from tessera.functions.text import has_text, normalise_label
 from tessera.ml.batch_encoder import Encoder, encode_texts, hashed_word_encoder
 from tessera.ml.catalog import lookup_model
 from tessera.ml.classifier import (ModelSpec, decoder_of, load_classifier, save_classifier, score, score_by_key,
-                                   train_classifier)
+                                   train_classifier, train_variants)
 from tessera.ml.vectors import VectorSpec, score_vectors
 from tessera.operators import scores as SC
 from tessera.operators.corpus import SENTIMENT_LABELS
@@ -95,6 +97,52 @@ def retrain_and_promote(spark: SparkSession, base_dir: str) -> DataFrame:
                                        "new_accuracy double, promoted boolean")
 
 
+def validation_hits(examples: DataFrame, specs: list[ModelSpec], folds: int) -> DataFrame:
+    """(variant, rows, hits): how many examples each spec gets right when trained on the other folds.
+
+    ``examples`` has columns text and truth.  Equal texts are in the same fold,
+    so no model is judged by a text that it was trained on.
+    """
+    fold = F.pmod(F.xxhash64("text"), F.lit(folds))
+    judged = []
+    for own in range(folds):
+        for variant, trained in enumerate(train_variants(examples.where(fold != own), "text", "truth", specs)):
+            hit = F.coalesce(F.col("raw_prediction") == F.col("truth"), F.lit(False))
+            judged.append(score(examples.where(fold == own), trained.model, "text")
+                          .select(F.lit(variant).alias("variant"), hit.alias("hit")))
+    return reduce(DataFrame.unionByName, judged).groupBy("variant").agg(F.count("*").alias("rows"),
+                                                                        F.count_if("hit").alias("hits"))
+
+
+def choose_training_rounds(spark: SparkSession, base_dir: str, rounds: tuple[int, ...] = (5, 30),
+                           folds: int = 3) -> DataFrame:
+    """Find by cross-validation how long the sentiment and news models should train, and save one trained so.
+
+    On a tie the shorter training wins.  Held-out rows only judge the final
+    model, which is saved beside the deployed one and doesn't replace it.
+    """
+    catalog = table(spark, base_dir, "model_catalog")
+    results = []
+    for task in ("sentiment", "news"):
+        train, test, text_col, label_col = M.train_split(spark, base_dir, task, "choose_training_rounds")
+        columns = [F.col(text_col).alias("text"), F.col(label_col).alias("truth")]
+        examples = write_parquet(train.select(columns), f"{job_dir(spark, 'choose_training_rounds')}/{task}")
+        spec = M.catalog_spec(lookup_model(catalog, name=V1_MODELS[task]))
+        spec = replace(spec, model_name=f"{spec.model_name}_chosen_rounds")
+        specs = [replace(spec, max_iter=n) for n in sorted(rounds)]
+        found = {row["variant"]: row for row in validation_hits(examples, specs, folds).collect()}
+        best = max(found, key=lambda variant: (found[variant]["hits"], -variant))
+        path = f"{model_store(spark, base_dir)}/{spec.model_name}"
+        save_classifier(train_classifier(examples, "text", "truth", specs[best]).model, path)
+        scored = score(test.select(columns), load_classifier(path, spec.encoder.fingerprint), "text")
+        right = F.coalesce(F.col("raw_prediction") == F.col("truth"), F.lit(False))
+        accuracy = scored.agg(F.avg(right.cast("int"))).first()[0]
+        results += [(task, specs[variant].max_iter, row["rows"], row["hits"] / row["rows"], variant == best,
+                     accuracy if variant == best else None) for variant, row in sorted(found.items())]
+    return spark.createDataFrame(results, "task string, rounds int, validation_rows long, validation_accuracy double, "
+                                          "chosen boolean, test_accuracy double")
+
+
 def score_backlog(spark: SparkSession, base_dir: str, new_scores: str | None = None) -> DataFrame:
     """A current prediction for every document that should have one; those without are scored now.
 

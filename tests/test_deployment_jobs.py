@@ -92,3 +92,27 @@ def test_backlog_and_uploads(spark, sf001, store, tmp_dir):
     write_csv_folder(reviews.drop("text"), f"{tmp_dir}/bad")
     with pytest.raises(ValueError, match="text"):
         deployment_jobs.score_uploaded_csv(spark, {"sentiment": f"{tmp_dir}/bad"}, sf001)
+
+
+def test_training_rounds_are_chosen_without_test_rows(spark, sf001, store):
+    got = deployment_jobs.choose_training_rounds(spark, sf001).collect()
+    assert [(row.task, row.rounds) for row in got] == [(t, n) for t in ("sentiment", "news") for n in (5, 30)]
+    for task in ("sentiment", "news"):
+        train, test, _, label = model_jobs.train_split(spark, sf001, task, "test")
+        short, long = [row for row in got if row.task == task]
+        assert short.validation_rows == long.validation_rows == train.count()
+        assert (short.chosen, long.chosen) == ((True, False) if short.validation_accuracy >= long.validation_accuracy
+                                               else (False, True))
+        chosen, other = (short, long) if short.chosen else (long, short)
+        counts = [row["count"] for row in test.groupBy(label).count().collect()]
+        assert other.test_accuracy is None and chosen.test_accuracy > max(counts) / sum(counts)
+        load_classifier(f"{model_store(spark, sf001)}/{V1_MODELS[task]}_chosen_rounds")
+
+
+def test_equal_texts_are_never_judged_by_their_own_model(spark, store):
+    # Each text has a label that no other text tells of, so only a model that saw the text gets it right.
+    rows = [(f"word{i}", "ab"[i % 2]) for i in range(20) for _ in range(3)]
+    spec = deployment_jobs.ModelSpec("m", "t", ["a", "b"], max_iter=5)
+    found = deployment_jobs.validation_hits(spark.createDataFrame(rows, "text string, truth string"), [spec], 3).collect()
+    # Every fold's unknown words get one and the same label.
+    assert [row["rows"] for row in found] == [60] and found[0]["hits"] < 60
