@@ -11,11 +11,13 @@ hosts with little evidence pass.  Short lists of rules override the verdict.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import stored
 from tessera.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -42,7 +44,7 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str, str]],
     return F.coalesce(*cases, F.lit(None).cast("string"))
 
 
-def reputation(outcomes: DataFrame) -> DataFrame:
+def reputation(outcomes: DataFrame, suffixes: Collection[str] = ()) -> DataFrame:
     """Posterior of each labelled host, domain and suffix: level, name, mean, deviation.
 
     ``outcomes`` has columns host and good (boolean).  Rows with a null in
@@ -50,8 +52,9 @@ def reputation(outcomes: DataFrame) -> DataFrame:
     name holds the overall rate; without any outcome there are no rows.
     """
     good = F.col("good").cast("double")
-    counts = with_levels(outcomes.where("host != '' and good is not null")
-                         .groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum(good).alias("good")))
+    # Stored, as every level is counted from it.
+    counts = stored(with_levels(outcomes.where("host != '' and good is not null").groupBy("host").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(good).alias("good")), suffixes), "host-outcomes")
     every = counts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).where("n > 0").select(
         F.lit("all").alias("level"), F.lit("").alias("name"), "n", "good",
         ((F.col("good") + 1) / (F.col("n") + 2)).alias("mean"), F.col("n").cast("double").alias("weight"))
@@ -70,10 +73,23 @@ def reputation(outcomes: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, levels).select("level", "name", "mean", deviation.alias("deviation"))
 
 
-def with_levels(hosts: DataFrame) -> DataFrame:
-    """Add a host's registered domain (its last two labels) and suffix (the last)."""
-    return (hosts.withColumn("domain", F.substring_index("host", ".", -2))
-            .withColumn("suffix", F.substring_index("host", ".", -1)))
+def with_levels(hosts: DataFrame, suffixes: Collection[str] = ()) -> DataFrame:
+    """Add a host's suffix and registered domain, which is one label longer.
+
+    The suffix is the longest of ``suffixes`` (such as ``co.uk``) that the host
+    ends in, else its last label.  A port belongs to neither.  A numeric address
+    has no parts, so it is its own domain and suffix.
+    """
+    name = F.regexp_replace("host", r":\d*$", "")
+    suffix, domain = F.substring_index(name, ".", -1), F.substring_index(name, ".", -2)
+    for labels in sorted({suffix.count(".") + 1 for suffix in suffixes} - {1}):
+        tail = F.substring_index(name, ".", -labels)
+        listed = tail.isin([suffix for suffix in suffixes if suffix.count(".") + 1 == labels])
+        suffix = F.when(listed, tail).otherwise(suffix)
+        domain = F.when(listed, F.substring_index(name, ".", -labels - 1)).otherwise(domain)
+    address = name.rlike(r"^(\d+(\.\d+){3}|\[.*\])$")
+    return (hosts.withColumn("domain", F.when(address, name).otherwise(domain))
+            .withColumn("suffix", F.when(address, name).otherwise(suffix)))
 
 
 def prior_weight(groups: DataFrame) -> DataFrame:
@@ -96,18 +112,21 @@ def prior_weight(groups: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str, str]], id_col: str = "page_id",
-               url_col: str = "url", lowest: float = 0.5, deviations: float = 2.0) -> DataFrame:
-    """One row per page: id, host, path, rule, verdict (allow or block), posterior mean and upper bound.
+               url_col: str = "url", lowest: float = 0.5, deviations: float = 2.0,
+               suffixes: Collection[str] = ()) -> DataFrame:
+    """One row per page: page_id, host, path, rule, verdict (allow or block), posterior mean and upper bound.
 
     A page without a fitting rule is blocked if its host's posterior mean plus
     ``deviations`` standard deviations is below ``lowest``.  A host without
     labels has its domain's posterior, else its suffix's, else the overall one;
-    with no labels at all, or no host, pages are allowed.
+    with no labels at all, or no host, pages are allowed.  Repeated rows and
+    those without an id are judged like any other.  ``suffixes`` are the public
+    suffixes of more than one label, below which domains are registered.
     """
     host, path = host_and_path(F.col(f"`{url_col}`"))
-    urls = pages.select(F.col(f"`{id_col}`").alias(id_col), host.alias("host"), path.alias("path"))
-    known = reputation(outcomes)
-    hosts = with_levels(urls.where("host != ''").select("host").distinct()).withColumn("all", F.lit(""))
+    urls = pages.select(F.col(f"`{id_col}`").alias("page_id"), host.alias("host"), path.alias("path"))
+    known = stored(reputation(outcomes, suffixes), "reputation")
+    hosts = with_levels(urls.where("host != ''").select("host").distinct(), suffixes).withColumn("all", F.lit(""))
     keys = F.explode(F.array(*[F.struct(F.lit(i).alias("rank"), F.lit(level).alias("level"), F.col(level).alias("name"))
                                for i, level in enumerate(("all", *LEVELS))]))
     judged = (hosts.select("host", keys.alias("key")).select("host", "key.*").join(known, ["level", "name"])
@@ -115,7 +134,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str
     bound = F.col("best.mean") + deviations * F.col("best.deviation")
     verdict = F.when(bound < lowest, "block").otherwise("allow")
     return (urls.join(judged, "host", "left")
-            .select(id_col, "host", "path", longest_rule(F.col("host"), F.col("path"), rules, 1).alias("rule"),
+            .select("page_id", "host", "path", longest_rule(F.col("host"), F.col("path"), rules, 1).alias("rule"),
                     F.coalesce(longest_rule(F.col("host"), F.col("path"), rules, 0), verdict).alias("verdict"),
                     F.col("best.mean").alias("good_rate"), F.least(bound, F.lit(1.0)).alias("good_rate_bound")))
 

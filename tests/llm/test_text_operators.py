@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from tessera.llm import line_quality
 from tessera.llm.decontamination import find_items
-from tessera.llm.language_id import fit_network, predict_language
+from tessera.llm.language_id import cut, fit_network, predict_language, train
 from tessera.llm.line_quality import fit_quality, score_quality
 from tessera.llm.repeated_text import remove_repeats
 from tessera.llm.sentence_pieces import PieceModel, SplitWords, decode_pieces, encode_pieces, read_model
@@ -114,11 +114,37 @@ def test_benchmark_items_are_found_inside_long_documents(spark):
     long = make.choices(words, k=4000)
     docs = [(1, " ".join([*long, *item, *long])), (2, " ".join([*long, *changed])), (3, " ".join([*long, *half])),
             (4, " ".join(item).upper().replace(" ", ", ")), (5, None), (6, ""), (None, " ".join(item)), (1, " ".join(item))]
-    items = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short")], "item_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "in none")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.containment for r in find_items(frame(spark, docs), items).collect()}
     assert got == {(1, 7): 1.0, (2, 7): 34 / 36, (4, 7): 1.0}
 
 
+def test_benchmark_search_equals_a_comparison_of_all_pairs(spark):
+    make = random.Random(9)
+    words = [f"w{i}" for i in range(60)]
+    items = [(i, " ".join(make.choices(words, k=k))) for i, k in enumerate([1, 2, 2, 3, 4, 5, 5, 6, 9, 12, 15, 30])]
+    docs = [(i, " ".join(make.choices(words, k=make.randint(0, 40)))) for i in range(60)]
+    for i in range(60, 120):
+        part = make.choice(items)[1].split()
+        if i % 2:
+            part[make.randrange(len(part))] = make.choice(words)
+        docs.append((i, " ".join([*make.choices(words, k=9), *part, *make.choices(words, k=9)])))
+
+    def runs(text, length):
+        parts = text.split()
+        return {tuple(parts[at:at + length]) for at in range(len(parts) - length + 1)}
+
+    want = {}
+    for (doc, text), (item, short) in itertools.product(docs, items):
+        wanted = runs(short, min(5, len(short.split())))
+        share = len(wanted & runs(text, len(next(iter(wanted))))) / len(wanted)
+        if share >= 0.8:
+            want[doc, item] = share
+    found = find_items(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.containment for r in found} == want
+    assert {len(items[item][1].split()) for _, item in want} >= {1, 2, 5, 30}
+
+
 def test_pieces_are_the_best_split_and_decode_to_the_text(spark, texts):
     model = PieceModel(read_model())
     scores = {t: s for t, s, i in zip(model.texts, model.scores, range(len(model.texts))) if i > 258}
@@ -169,6 +195,19 @@ def test_language_of_held_out_texts(spark):
     assert fit_network(docs.limit(0)) is None
 
 
+def test_language_probabilities_equal_a_plain_convolution():
+    network = train([b"the and with", "und der schön".encode(), b"los y una", b"the thing"], ["aa", "bb", "cc", "aa"], passes=2)
+    for window in cut(b"with una thing " * 20):
+        hidden = []
+        for table in network.filters:
+            for one in range(table.shape[2]):
+                hidden.append(max(sum(float(table[i, window[at + i], one]) for i in range(len(table)))
+                                  for at in range(len(window) - len(table) + 1)))
+        hidden = np.maximum(np.array(hidden) + network.bias, 0)
+        scores = np.exp([sum(h * w for h, w in zip(hidden, column)) for column in network.output.T])
+        np.testing.assert_allclose(network.probabilities(window[None])[0], scores / scores.sum(), rtol=1e-4)
+
+
 def test_training_sample_holds_rare_labels_and_no_copies(spark):
     rows = [("one text", "aa")] * 500 + [(f"text {i}", "aa") for i in range(2000)] + [("rare", "bb"), ("one text", "bb")]
     docs = spark.createDataFrame(rows, "text string, lang string")
