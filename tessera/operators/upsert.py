@@ -4,7 +4,8 @@ Each merge keeps, per (task, doc_id, model_name), the row with the largest
 (scored_at, score_id).  Taking a maximum is idempotent and commutative, so
 re-running a batch changes nothing and batch order does not matter.  Every
 merge writes a new version folder (a table is never overwritten while it is
-read); the current version is the highest one that was written whole.
+read); the current version is the highest one that was written whole.  The one
+before stays for those who still read it; earlier ones of the same run are emptied.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import empty_table
+
 KEY = ["task", "doc_id", "model_name"]
 VALUE = ["score_id", "scored_at", "prediction", "confidence"]
 
@@ -30,6 +33,7 @@ class KeyedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.version = self._latest_version()
+        self.written: list[str] = []
 
     def _latest_version(self) -> int:
         """The highest version that was written whole, so a restarted job continues from it."""
@@ -58,4 +62,7 @@ class KeyedTable:
         # A version counts once it is named here, so one that was left half-written is written again.
         finished = self.spark.range(1).select(F.lit(self.version).alias("version"))
         finished.write.mode("append").parquet(f"{self.path}/finished")
+        self.written.append(out)
+        if len(self.written) > 2:
+            empty_table(self.spark, self.written.pop(0))
         return self.spark.read.parquet(out)

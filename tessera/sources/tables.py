@@ -59,6 +59,11 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     return reader.parquet(path)
 
 
+def empty_table(spark: SparkSession, path: str) -> None:
+    """Free the space of a table that the caller wrote and nobody reads any more: an empty one replaces its files."""
+    spark.range(0).write.mode("overwrite").parquet(path)
+
+
 def texts_to_frame(spark: SparkSession, texts, column: str = "text") -> DataFrame:
     """A table with one string column ``column`` from a list of strings or a
     pandas frame / series (for ad-hoc texts; large inputs belong in files)."""

@@ -57,3 +57,11 @@ def test_half_written_version_is_ignored(spark, tmp_dir):
     spark.createDataFrame(rows * 3, SCHEMA).write.parquet(f"{tmp_dir}/t/v={table.version + 1:06d}")
     again = KeyedTable(spark, f"{tmp_dir}/t")
     assert again.version == table.version and again.current().collect() == want
+
+
+def test_space_of_old_versions_is_freed(spark, tmp_dir):
+    table = KeyedTable(spark, f"{tmp_dir}/t")
+    for row in _rows()[:4]:
+        table.merge(spark.createDataFrame([row], SCHEMA))
+    assert [spark.read.parquet(f"{tmp_dir}/t/v={i:06d}").count() for i in (1, 2, 3, 4)] == [0, 0, 3, 4]
+    assert KeyedTable(spark, f"{tmp_dir}/t").current().count() == 4
