@@ -12,7 +12,8 @@ somewhere else, in the same document or another.  Three steps find all of them:
 3. Within such a group the suffixes are sorted.  A scan of the sorted suffixes
    and their common prefixes with a stack yields the tree of common-prefix
    intervals; those that occur after different bytes are maximal repeats, and
-   are returned with all their occurrences.
+   are returned with all their occurrences.  Where the first occurrence is to
+   stay, neighbours in the suffix array show which windows occur earlier.
 
 A line that very many documents hold beside different text would make a group
 too large for one task.  The windows of such crowded groups are counted one by
@@ -37,7 +38,8 @@ from tessera.sources.tables import read_table
 GRAM = 32
 PIECE = 1 << 19
 GROUP_BYTES = 1 << 19
-TABLE_BITS = 20  # one table of powers serves all texts but the longest
+TEXT_BYTES = 1 << 19
+TABLE_BITS = 16  # one table of powers serves all texts but the longest
 CROWDED = 2000
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -126,24 +128,43 @@ def repeats(segments: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return owner[array], place[array], hashes.at(start[array], size).view(np.int64), size
 
 
+def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """Rank of each suffix of ``data`` among all, sorted by their first ``length`` bytes; equal ones share a rank.
+
+    Prefix doubling: the order by twice as many bytes follows from the ranks of
+    a suffix and of the one that starts where its sorted bytes end.
+    """
+    ranks, values, depth = data.astype(np.uint64), 256, 1
+    while depth < length:
+        if values ** 2 > 1 << 64:
+            ranks = np.unique(ranks, return_inverse=True)[1].astype(np.uint64)
+            values = len(ranks)
+        step = min(depth, length - depth)
+        ranks = ranks[:-step] * np.uint64(values) + ranks[step:]
+        values, depth = values ** 2, depth + step
+    return np.unique(ranks, return_inverse=True)[1]
+
+
 def occurrences(segments: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """Stretches of windows of ``segments`` that occur more than once, in the order of the segments.
 
+    Neighbours in the suffix array whose common prefix has ``length`` bytes are
+    occurrences of one window; the first of them in the segments is the earliest.
     Returns segment, place and size in bytes of each stretch, and whether its windows also occur earlier.
     """
     windows = np.fromiter(map(len, segments), np.int64, len(segments)) - length + 1
     owner = np.repeat(np.arange(len(segments)), windows)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
     start = np.arange(len(owner)) + owner * (length - 1)
-    hashes = Hashes(np.frombuffer(b"".join(segments), np.uint8)).at(start, length)
-    order = np.argsort(hashes, kind="stable")
-    same = hashes[order][1:] == hashes[order][:-1]
-    later, again = np.zeros(len(order), bool), np.zeros(len(order), bool)
-    later[order[1:]] = same
-    again[order[:-1]] = same
+    ranks = suffix_ranks(np.frombuffer(b"".join(segments), np.uint8), length)[start]
+    array = np.argsort(ranks, kind="stable")
+    common = np.diff(ranks[array]) == 0
+    later, again = np.zeros(len(array), bool), np.zeros(len(array), bool)
+    later[array[1:]] = common
+    again[array[:-1]] = common
     kind = np.where(later, 2, again)
     first = np.flatnonzero(np.concatenate([[True], (np.diff(kind) != 0) | (np.diff(owner) != 0)]))
-    size = np.diff(np.append(first, len(order))) + length - 1
+    size = np.diff(np.append(first, len(array))) + length - 1
     chosen = kind[first] > 0
     first = first[chosen]
     return owner[first], place[first], size[chosen], later[first]
@@ -226,14 +247,12 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool = False) -> Da
     own = "doc long, text_hash long"
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                found = [runs(text.as_py(), length) for text in part.column(2)]
-                row = np.repeat(np.arange(len(part)), [len(x[0]) for x in found])
-                key, whole, first, stop = map(np.concatenate, zip(*found))
-                yield with_owner(part, row, key=pa.array(key), whole=pa.array(whole),
-                                 first=pa.array(first.astype(np.int32)), stop=pa.array(stop.astype(np.int32)))
+        for part in parts(batches, 2, TEXT_BYTES):
+            found = [runs(text.as_py(), length) for text in part.column(2)]
+            row = np.repeat(np.arange(len(part)), [len(x[0]) for x in found])
+            key, whole, first, stop = map(np.concatenate, zip(*found))
+            yield with_owner(part, row, key=pa.array(key), whole=pa.array(whole),
+                             first=pa.array(first.astype(np.int32)), stop=pa.array(stop.astype(np.int32)))
 
     all_runs = (docs.select("doc", "text_hash", "bytes").where(F.length("bytes") >= length)
                 .mapInArrow(find_runs, f"{own}, key long, whole long, first int, stop int"))
@@ -252,15 +271,13 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool = False) -> Da
     compared = stored(texts.join(different, "key").select("key", "run.*", "texts"), "compared-runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200)
-                lists = part.column("runs")
-                row = np.repeat(np.arange(len(part)), np.diff(np.asarray(lists.offsets)))
-                key, first, stop = (lists.flatten().field(i) for i in range(3))
-                texts = [text.as_py() for text in part.column("bytes")]
-                pieces = [texts[i][a:b + length - 1] for i, a, b in zip(row, first.to_pylist(), stop.to_pylist())]
-                yield with_owner(part, row, key=key, first=first, piece=pa.array(pieces, pa.binary()))
+        for part in parts(batches, 2, TEXT_BYTES):
+            lists = part.column("runs")
+            row = np.repeat(np.arange(len(part)), np.diff(np.asarray(lists.offsets)))
+            key, first, stop = (lists.flatten().field(i) for i in range(3))
+            texts = [text.as_py() for text in part.column("bytes")]
+            pieces = [texts[i][a:b + length - 1] for i, a, b in zip(row, first.to_pylist(), stop.to_pylist())]
+            yield with_owner(part, row, key=key, first=first, piece=pa.array(pieces, pa.binary()))
 
     def pieces_of(chosen: DataFrame) -> DataFrame:
         wanted = chosen.groupBy("doc", "text_hash").agg(F.collect_set(F.struct("key", "first", "stop")).alias("runs"))

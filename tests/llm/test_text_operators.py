@@ -15,7 +15,7 @@ from tessera.llm import line_quality
 from tessera.llm.decontamination import find_items
 from tessera.llm.language_id import cut, fit_network, predict_language, train
 from tessera.llm.line_quality import fit_quality, score_quality
-from tessera.llm.repeated_text import remove_repeats
+from tessera.llm.repeated_text import occurrences, remove_repeats, suffix_ranks
 from tessera.llm.sentence_pieces import PieceModel, SplitWords, decode_pieces, encode_pieces, read_model
 from tessera.llm.simhash import near_duplicate_groups
 from tessera.llm.token_files import read_token_files, write_token_files
@@ -79,6 +79,18 @@ def test_first_occurrence_of_repeated_text_can_stay(spark, texts, monkeypatch, c
     assert all(any(window in text for text in got.values()) for window, found in places.items() if len(found) > 1)
 
 
+def test_suffix_array_tells_texts_of_equal_hash_apart():
+    """Made-up texts: by the Thue-Morse sequence, any polynomial hash modulo 2 ** 64 is the same for both."""
+    one = bytes(97 + i.bit_count() % 2 for i in range(2048))
+    other = one.translate(bytes.maketrans(b"ab", b"ba"))
+    assert [len(x) for x in occurrences([one, other], 2048)] == [0] * 4
+    segment, place, size, later = (x.tolist() for x in occurrences([one, other, b"c" + one], 2048))
+    assert (segment, place, size, later) == ([0, 2], [0, 1], [2048] * 2, [False, True])
+    text = np.frombuffer(one[:300], np.uint8)
+    prefixes = [one[i:i + 50] for i in range(251)]
+    assert suffix_ranks(text, 50).tolist() == [sorted(set(prefixes)).index(x) for x in prefixes]
+
+
 def test_repeated_text_rejects_clashing_columns(spark, texts):
     with pytest.raises(ValueError, match="spans"):
         remove_repeats(frame(spark, texts))
