@@ -10,9 +10,10 @@ class names, which makes "ties go to the first label" the natural argmax.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (LogisticRegression, MultilayerPerceptronClassifier,
                                        NaiveBayes)
 from pyspark.sql import DataFrame
@@ -101,18 +102,21 @@ def train_variants(train: DataFrame, text_col: str, label_col: str,
                              idx.cast("double").alias(LABEL_INDEX,
                                                        metadata={"ml_attr": {"type": "nominal",
                                                                              "vals": order}})))
-    # The encoder is fitted first and the features are persisted once, so
-    # the text is tokenised a single time for the classifier's iterations.
-    encoder = Pipeline(stages=stages)
+    # What the stages without a fit make is persisted, so the text is tokenised
+    # a single time for the encoder's fit and the classifier's iterations.
+    ready = list(takewhile(lambda stage: isinstance(stage, Transformer), stages))
     # A table stored as one row group would else be encoded by a single task.
     source = labelled.repartition(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    encoder_model = encoder.fit(source)
-    features = (encoder_model.transform(source).select(S.FEATURES, LABEL_INDEX)
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    hashed = PipelineModel(ready).transform(source)
+    hashed = (hashed.select(S.FEATURES if S.FEATURES in hashed.columns else S.TF, LABEL_INDEX)
+              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
+        rest = Pipeline(stages=stages[len(ready):]).fit(hashed)
+        features = rest.transform(hashed).select(S.FEATURES, LABEL_INDEX)
         fitted = [_classifier(variant, k).fit(features) for variant in specs]
     finally:
-        features.unpersist()
+        hashed.unpersist()
+    encoder_model = PipelineModel([*ready, *rest.stages])
     return [_assemble(encoder_model, clf, variant) for clf, variant in zip(fitted, specs)]
 
 

@@ -84,3 +84,19 @@ def test_every_backend_beats_majority(spark, reviews):
         assert out.where(F.col("prediction").isNull()).count() == 0
         acc = out.agg(F.avg((F.col("raw_prediction") == F.col("label")).cast("double"))).first()[0]
         assert acc > majority, (backend, acc, majority)
+
+
+def test_training_reads_the_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [("a warm film", "good"), ("a dull film", "bad")] * 20
+    texts = spark.createDataFrame(rows, "text string, label string").mapInArrow(count, "text string, label string")
+    trained = train_classifier(texts, "text", "label", ModelSpec("once", "sentiment", ["good", "bad"], max_iter=3))
+    assert read.value == len(rows)
+    got = score(spark.createDataFrame(rows[:2], "text string, label string"), trained.model, "text").collect()
+    assert [row.prediction for row in got] == ["good", "bad"]
