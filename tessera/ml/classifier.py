@@ -190,6 +190,30 @@ def _shared_prefix(models: list[PipelineModel]) -> int | None:
     return 3 if len(keys) == 1 and None not in keys else None
 
 
+def score_by_all(df: DataFrame, models: dict[str, PipelineModel], text_col: str,
+                 skip: str = "blank") -> DataFrame:
+    """Append each model's prediction for every row, in a column named by its key in ``models``.
+
+    Rows are tokenised and hashed once if all models share those stages.
+    """
+    if _shared_prefix(list(models.values())) is None:
+        for name, model in models.items():
+            df = score(df, model, text_col, skip).select(*df.columns, F.col("prediction").alias(name))
+        return df
+    cur = _apply_all(df, models, text_col, skip)
+    return cur.select(*df.columns, *[F.col(f"_m{i}_prediction").alias(name) for i, name in enumerate(models)])
+
+
+def _apply_all(df: DataFrame, models: dict[str, PipelineModel], text_col: str, skip: str) -> DataFrame:
+    """Append the outputs of all models, which share their tokenizer and hashing stages, as _m0_prediction and so on."""
+    first = next(iter(models.values()))
+    cur = PipelineModel(stages=[S.TextInput(inputCol=text_col, skip=skip), *first.stages[1:3]]).transform(df)
+    for i, model in enumerate(models.values()):
+        applied = PipelineModel(stages=model.stages[3:-1]).transform(cur)
+        cur = applied.select(*cur.columns, *[e.alias(f"_m{i}_{k}") for k, e in decoder_of(model).decode().items()])
+    return cur
+
+
 def score_by_key(df: DataFrame, models: dict[str, PipelineModel], key_col: str, text_col: str,
                  skip: str = "blank") -> DataFrame:
     """Score each row with the model named by its ``key_col`` value, in one pass.
@@ -207,18 +231,8 @@ def score_by_key(df: DataFrame, models: dict[str, PipelineModel], key_col: str,
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
-    first = models[names[0]]
-    prefix = PipelineModel(stages=[S.TextInput(inputCol=text_col, skip=skip)] + list(first.stages[1:3]))
-    base_cols = df.columns
-    cur = prefix.transform(df)
     outputs = ["raw_prediction", "confidence", "prediction", "probs", "scores"]
-    for i, n in enumerate(names):
-        rest = models[n].stages[3:-1]
-        decoder = decoder_of(models[n])
-        applied = PipelineModel(stages=list(rest)).transform(cur)
-        cols = decoder.decode()
-        keep = [c for c in cur.columns]
-        cur = applied.select(*keep, *[e.alias(f"_m{i}_{k}") for k, e in cols.items()])
+    cur = _apply_all(df, models, text_col, skip)
     key = F.col(key_col)
     picked = []
     for k in outputs:
@@ -227,4 +241,4 @@ def score_by_key(df: DataFrame, models: dict[str, PipelineModel], key_col: str,
             branch = F.col(f"_m{i}_{k}")
             expr = F.when(key == n, branch) if expr is None else expr.when(key == n, branch)
         picked.append(expr.alias(k))
-    return cur.select(*base_cols, *picked)
+    return cur.select(*df.columns, *picked)

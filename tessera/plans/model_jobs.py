@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tessera.functions.text import clean_post_text, has_text, split_sentences, strip_ws
 from tessera.ml import stages as S
 from tessera.ml.catalog import UnknownModelError, lookup_model
-from tessera.ml.classifier import (ModelSpec, bind, load_classifier, save_classifier, score, score_by_key,
-                                   train_classifier)
+from tessera.ml.classifier import (ModelSpec, bind, load_classifier, save_classifier, score, score_by_all,
+                                   score_by_key, train_classifier)
 from tessera.ml.encoder import EncoderSpec
 from tessera.operators import corpus as C
 from tessera.operators import metrics as M
@@ -270,9 +270,9 @@ def label_feed_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = table(spark, base_dir, "post_messages", ["msg_id", "payload", "received_at"])
     posts = P.original_en_messages(feed, ["post_id", "screen_name", "post_text"]).select(
         "msg_id", "post_id", "screen_name", clean_post_text("post_text").alias("clean_text"))
-    for task, label in (("sentiment", "sentiment"), ("news", "topic"), ("fake_news", "veracity")):
-        posts = score(posts, models[task], "clean_text").select(*posts.columns, F.col("prediction").alias(label))
-    return write_parquet(posts, f"{job_dir(spark, 'label_feed_posts')}/posts")
+    labels = {"sentiment": "sentiment", "topic": "news", "veracity": "fake_news"}
+    labelled = score_by_all(posts, {label: models[task] for label, task in labels.items()}, "clean_text")
+    return write_parquet(labelled, f"{job_dir(spark, 'label_feed_posts')}/posts")
 
 
 def embed_text(spark: SparkSession, base_dir: str) -> DataFrame:

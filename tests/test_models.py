@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.ml.classifier import (FingerprintMismatch, ModelSpec, load_classifier, save_classifier,
-                                   score, train_classifier)
+                                   score, score_by_all, train_classifier)
 from tessera.ml.encoder import EncoderSpec
+from tessera.ml.stages import TOKENS
 from tessera.operators.corpus import REVIEWS, validate_corpus
 from tessera.sources.tables import read_table
 
@@ -100,3 +101,14 @@ def test_training_reads_the_text_once(spark):
     assert read.value == len(rows)
     got = score(spark.createDataFrame(rows[:2], "text string, label string"), trained.model, "text").collect()
     assert [row.prediction for row in got] == ["good", "bad"]
+
+
+def test_several_models_tokenise_once(spark, sentiment, reviews):
+    strict = sentiment.model.copy()
+    strict.stages[-1]._set(threshold=0.9)
+    posts = reviews.select("review_id", "text").unionAll(spark.createDataFrame([(-1, None), (-2, " ")], "id long, text string"))
+    out = score_by_all(posts, {"usual": sentiment.model, "strict": strict}, "text")
+    assert out._jdf.queryExecution().analyzed().toString().count(f"AS {TOKENS}") == 1
+    for name, model in (("usual", sentiment.model), ("strict", strict)):
+        alone = score(posts, model, "text").select("review_id", F.col("prediction").alias(name))
+        assert out.select("review_id", name).exceptAll(alone).isEmpty() and out.count() == alone.count()
