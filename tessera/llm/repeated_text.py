@@ -17,7 +17,9 @@ somewhere else, in the same document or another.  Three steps find all of them:
 
 A line that very many documents hold beside different text would make a group
 too large for one task.  The windows of such crowded groups are counted one by
-one instead, which finds the same bytes and spreads over all tasks.
+one instead, which spreads over all tasks.  The count tells where each window
+occurs first and whether it does again; what a run holds beside those windows
+is repeated, so occurrences need not be looked up and leave as whole stretches.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.bounded import parts
@@ -233,10 +235,9 @@ def interval_repeats(common: list[int], before: list[int]) -> np.ndarray:
 
 
 def repeated_spans(docs: DataFrame, length: int, keep_first: bool = False) -> DataFrame:
-    """(doc, text_hash, start, size, repeat) of every occurrence of a repeat.
+    """(doc, text_hash, start, size) of stretches of windows that occur more than once; together they hold all of them.
 
-    ``repeat`` is a hash of the repeated string, the same for all its occurrences.
-    With ``keep_first`` there is ``later`` instead: whether the windows of the
+    With ``keep_first`` there is ``later`` too: whether the windows of the
     span also occur at a smaller (doc, text_hash, start).  Where spans differ
     on a window, it does.
 
@@ -266,7 +267,7 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool = False) -> Da
     equal = (shared_runs.join(several, ["key", "whole"])
              .selectExpr("doc", "text_hash", "cast(first as long) start",
                          f"cast(stop - first + {length - 1} as long) size",
-                         "struct(doc, text_hash, first, stop) != run later" if keep_first else "whole repeat"))
+                         *["struct(doc, text_hash, first, stop) != run later"] * keep_first))
     different = stored(texts.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1"), "different-texts")
     compared = stored(texts.join(different, "key").select("key", "run.*", "texts"), "compared-runs")
 
@@ -306,10 +307,10 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool = False) -> Da
             doc, text_hash, first = np.array(list(pieces.values()), np.int64).T[:, segment]
             return pa.RecordBatch.from_arrays([*map(pa.array, (doc, text_hash, first + place, size, later))],
                                               ["doc", "text_hash", "start", "size", "later"])
-        segment, place, repeat, size = repeats(list(pieces), length)
+        segment, place, _, size = repeats(list(pieces), length)
         doc, text_hash, first = np.array(list(pieces.values()), np.int64).T[:, segment]
-        return pa.RecordBatch.from_arrays([*map(pa.array, (doc, text_hash, first + place, size, repeat))],
-                                          ["doc", "text_hash", "start", "size", "repeat"])
+        return pa.RecordBatch.from_arrays([*map(pa.array, (doc, text_hash, first + place, size))],
+                                          ["doc", "text_hash", "start", "size"])
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -318,26 +319,44 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool = False) -> Da
                 pieces = [np.frombuffer(piece.as_py(), np.uint8) for piece in part.column("piece")]
                 places = [np.arange(len(piece) - length + 1) for piece in pieces]
                 row = np.repeat(np.arange(len(part)), [len(x) for x in places])
-                repeat = np.concatenate([Hashes(piece).at(x, length) for piece, x in zip(pieces, places)])
-                start = part.column("first").to_numpy()[row] + np.concatenate(places)
-                yield with_owner(part, row, key=part.column("key").take(pa.array(row)), start=pa.array(start),
-                                 repeat=pa.array(repeat.view(np.int64)))
+                window = np.concatenate([Hashes(piece).at(x, length) for piece, x in zip(pieces, places)])
+                first = part.column("first").to_numpy()[row]
+                yield with_owner(part, row, key=part.column("key").take(pa.array(row)), first=pa.array(first),
+                                 start=pa.array(first + np.concatenate(places)), window=pa.array(window.view(np.int64)))
 
     spans = (pieces_of(compared.where(f"texts <= {CROWDED}")).repartition("key").sortWithinPartitions("key")
-             .mapInArrow(find_repeats, f"{own}, start long, size long, {'later boolean' if keep_first else 'repeat long'}"))
-    windows = (pieces_of(compared.where(f"texts > {CROWDED}"))
-               .mapInArrow(hash_windows, f"{own}, key long, start long, repeat long"))
+             .mapInArrow(find_repeats, f"{own}, start long, size long{', later boolean' * keep_first}"))
+    crowded = compared.where(f"texts > {CROWDED}")
+    windows = pieces_of(crowded).mapInArrow(hash_windows, f"{own}, key long, first int, start long, window long")
+    return equal.unionAll(spans).unionAll(repeated_stretches(crowded, windows, length, keep_first))
+
+
+def repeated_stretches(runs: DataFrame, windows: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """The spans of ``repeated_spans`` in ``runs`` (doc, text_hash, first, stop), found by counting their ``windows``.
+
+    Every window is named by where it occurs first.  The stretches of a run
+    between windows that occur there alone are repeats; with ``keep_first``, so
+    are those between first occurrences, which are added one by one.
+    """
+    named = (windows.groupBy("key", "window")
+             .agg(F.count("*").alias("n"), F.min(F.struct("doc", "text_hash", "start", "first")).alias("least"))
+             .where("true" if keep_first else "n = 1"))
+    marks = (named.groupBy("least.doc", "least.text_hash", "least.first")
+             .agg(F.array_sort(F.collect_list(F.struct("least.start", (F.col("n") > 1).alias("again")))).alias("marks")))
+    starts = F.coalesce(F.col("marks.start"), F.array().cast("array<bigint>"))
+
+    def span(start: Column, size: Column, later: bool) -> Column:
+        return F.struct(start.alias("start"), size.cast("long").alias("size"), *[F.lit(later).alias("later")] * keep_first)
+
+    between = F.zip_with(F.concat(F.array(F.col("first").cast("long") - 1), starts),
+                         F.concat(starts, F.array(F.col("stop").cast("long"))),
+                         lambda a, b: span(a + 1, b - a + (length - 2), True))
+    found = F.filter(between, lambda x: x["size"] >= length)
     if keep_first:
-        place = F.struct("doc", "text_hash", "start")
-        again = (windows.groupBy("key", "repeat").agg(F.count("*").alias("n"), F.min(place).alias("least"))
-                 .where("n > 1").select("key", "repeat", "least"))
-        mark = (place != F.col("least")).alias("later")
-    else:
-        again = windows.groupBy("key", "repeat").count().where("count > 1").select("key", "repeat")
-        mark = "repeat"
-    crowded = (windows.join(again, ["key", "repeat"])
-               .select("doc", "text_hash", "start", F.lit(length).cast("long").alias("size"), mark))
-    return equal.unionAll(spans).unionAll(crowded)
+        firsts = F.transform(F.filter("marks", lambda x: x["again"]), lambda x: span(x["start"], F.lit(length), False))
+        found = F.concat(found, F.coalesce(firsts, F.slice(found, 1, 0)))
+    return (runs.join(marks, ["doc", "text_hash", "first"], "left")
+            .select("doc", "text_hash", F.inline(found)))
 
 
 def with_owner(part: pa.RecordBatch, row: np.ndarray, **columns: pa.Array) -> pa.RecordBatch:

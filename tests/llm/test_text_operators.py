@@ -15,7 +15,7 @@ from tessera.llm import line_quality
 from tessera.llm.decontamination import find_items
 from tessera.llm.language_id import cut, fit_network, predict_language, train
 from tessera.llm.line_quality import fit_quality, score_quality
-from tessera.llm.repeated_text import occurrences, remove_repeats, suffix_ranks
+from tessera.llm.repeated_text import occurrences, remove_repeats, repeated_spans, runs, suffix_ranks
 from tessera.llm.sentence_pieces import PieceModel, SplitWords, decode_pieces, encode_pieces, read_model
 from tessera.llm.simhash import near_duplicate_groups
 from tessera.llm.token_files import read_token_files, write_token_files
@@ -284,3 +284,16 @@ def test_crowded_groups_of_runs_lose_the_same_bytes(spark, texts, monkeypatch):
     want = Counter(map(tuple, remove_repeats(docs, 60).collect()))
     monkeypatch.setattr("tessera.llm.repeated_text.CROWDED", 1)
     assert Counter(map(tuple, remove_repeats(docs, 60).collect())) == want
+
+
+def test_crowded_groups_give_stretches_instead_of_single_windows(spark, monkeypatch):
+    monkeypatch.setattr("tessera.llm.repeated_text.CROWDED", 1)
+    make = random.Random(8)
+    passage, *around = ["".join(make.choices("abcdefgh ", k=150)) for _ in range(61)]
+    docs = frame(spark, [(i, (a + passage + b).encode(), i) for i, (a, b) in enumerate(zip(around[::2], around[1::2]))],
+                 "doc long, bytes binary, text_hash long")
+    spans = repeated_spans(docs, 60).collect()
+    windows = {(x.doc, at) for x in spans for at in range(x.start, x.start + x.size - 59)}
+    assert {(i, at) for i in range(30) for at in range(150, 241)} <= windows
+    first = {i: runs(x.encode(), 60)[2] for i, x in enumerate(a + passage + b for a, b in zip(around[::2], around[1::2]))}
+    assert len(spans) == len({(x.doc, int(np.searchsorted(first[x.doc], x.start, "right"))) for x in spans})
