@@ -112,7 +112,9 @@ def train_variants(train: DataFrame, text_col: str, label_col: str,
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         rest = Pipeline(stages=stages[len(ready):]).fit(hashed)
-        features = rest.transform(hashed).select(S.FEATURES, LABEL_INDEX)
+        # Each step of the training sends a result for every partition to the driver, so there are no more than cores.
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        features = rest.transform(hashed).select(S.FEATURES, LABEL_INDEX).coalesce(cores)
         fitted = [_classifier(variant, k).fit(features) for variant in specs]
     finally:
         hashed.unpersist()

@@ -112,3 +112,22 @@ def test_several_models_tokenise_once(spark, sentiment, reviews):
     for name, model in (("usual", sentiment.model), ("strict", strict)):
         alone = score(posts, model, "text").select("review_id", F.col("prediction").alias(name))
         assert out.select("review_id", name).exceptAll(alone).isEmpty() and out.count() == alone.count()
+
+
+def test_training_steps_run_no_more_tasks_with_more_shuffle_partitions(spark):
+    rows = [(f"{word} thing {i}", label) for i in range(40) for word, label in (("good", "pos"), ("bad", "neg"))]
+    context, before = spark.sparkContext, spark.conf.get("spark.sql.shuffle.partitions")
+    partitions = 4 * context.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    context.setJobGroup("training-steps", "")
+    try:
+        trained = train_classifier(spark.createDataFrame(rows, "text string, label string"), "text", "label",
+                                   ModelSpec("m", "t", ["pos", "neg"]))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    tracker = context.statusTracker()
+    stages = {i for job in tracker.getJobIdsForGroup("training-steps") for i in tracker.getJobInfo(job).stageIds}
+    wide = [i for i in stages if (info := tracker.getStageInfo(i)) and info.numTasks >= partitions]
+    assert len(trained.loss_history) > 5
+    assert 0 < len(wide) <= 5
