@@ -57,12 +57,13 @@ def parse_payload(df: DataFrame, payload_col: str = "payload",
     original_en  valid, lang exactly 'en' and no retweeted_status key
     """
     payload = F.col(payload_col)
-    keys = F.json_object_keys(payload)
-    j = F.from_json(payload, PAYLOAD_SCHEMA)
-    ok = payload.isNotNull() & keys.isNotNull()
-    with_parts = df.withColumn("_keys", keys).withColumn("_j", j)
+    # As the row of a generator the parts are made once; as plain columns they
+    # would be parsed anew by every condition that Spark pushes below them.
+    parts = F.struct(F.json_object_keys(payload).alias("_keys"), F.from_json(payload, PAYLOAD_SCHEMA).alias("_j"))
+    with_parts = df.select("*", F.inline(F.array(parts)))
     k = F.col("_keys")
     p = F.col("_j")
+    ok = payload.isNotNull() & k.isNotNull()
     parsed = F.when(ok, p)
     has_user = ok & p["user"].isNotNull()
     post_text = F.coalesce(p["extended_tweet"]["full_text"], p["text"])

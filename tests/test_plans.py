@@ -43,3 +43,8 @@ def test_feed_scan_reads_two_columns(spark, sf0001):
     plan = plan_of(feed_jobs.post_word_counts(spark, sf0001))
     scan = [line for line in plan.split("\n") if "FileScan" in line][0]
     assert "ReadSchema: struct<msg_id:bigint,payload:string>" in scan
+
+
+def test_feed_payloads_are_parsed_once(spark, sf0001):
+    plan = plan_of(feed_jobs.filter_original_posts(spark, sf0001))
+    assert plan.count("from_json(") == 1 and plan.count("jsonObjectKeys(") == 1, plan
