@@ -29,12 +29,16 @@ def words(text: Column) -> Column:
 
 
 def shingle_hashes(rows: DataFrame, key: str, text: Column, lengths: list[int]) -> DataFrame:
-    """(key, hash) of every run of as many words as one of ``lengths``, for every row."""
+    """(key, hash) of every run of as many words as one of ``lengths``, for every row.
+
+    Shorter texts have no runs and so give no rows; a filter on the number of
+    words would make Spark split every text twice.
+    """
     hashed = rows.select(key, F.transform(words(text), lambda word: F.xxhash64(word)).alias("words"))
     runs = [F.when(F.size("words") >= n, F.transform(F.sequence(F.lit(0), F.size("words") - n), partial(run_hash, n)))
             for n in lengths]
     every = F.concat(*[F.coalesce(found, F.array().cast("array<bigint>")) for found in runs])
-    return hashed.where(F.size("words") >= min(lengths)).select(key, F.explode(every).alias("hash"))
+    return hashed.select(key, F.explode(every).alias("hash"))
 
 
 def run_hash(length: int, at: Column) -> Column:

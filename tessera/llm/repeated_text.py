@@ -280,10 +280,9 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool = False) -> Da
             pieces = [texts[i][a:b + length - 1] for i, a, b in zip(row, first.to_pylist(), stop.to_pylist())]
             yield with_owner(part, row, key=key, first=first, piece=pa.array(pieces, pa.binary()))
 
-    def pieces_of(chosen: DataFrame) -> DataFrame:
+    def with_texts(chosen: DataFrame) -> DataFrame:
         wanted = chosen.groupBy("doc", "text_hash").agg(F.collect_set(F.struct("key", "first", "stop")).alias("runs"))
-        return (docs.join(wanted, ["doc", "text_hash"])
-                .mapInArrow(cut, f"{own}, key long, first int, piece binary"))
+        return docs.join(wanted, ["doc", "text_hash"])
 
     def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by key; small groups share a suffix array."""
@@ -313,7 +312,8 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool = False) -> Da
                                           ["doc", "text_hash", "start", "size"])
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        """Cuts and hashes in one go, as each step of its own would keep a second Python worker for every task."""
+        for batch in cut(batches):
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
                 pieces = [np.frombuffer(piece.as_py(), np.uint8) for piece in part.column("piece")]
@@ -324,10 +324,11 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool = False) -> Da
                 yield with_owner(part, row, key=part.column("key").take(pa.array(row)), first=pa.array(first),
                                  start=pa.array(first + np.concatenate(places)), window=pa.array(window.view(np.int64)))
 
-    spans = (pieces_of(compared.where(f"texts <= {CROWDED}")).repartition("key").sortWithinPartitions("key")
+    spans = (with_texts(compared.where(f"texts <= {CROWDED}"))
+             .mapInArrow(cut, f"{own}, key long, first int, piece binary").repartition("key").sortWithinPartitions("key")
              .mapInArrow(find_repeats, f"{own}, start long, size long{', later boolean' * keep_first}"))
     crowded = compared.where(f"texts > {CROWDED}")
-    windows = pieces_of(crowded).mapInArrow(hash_windows, f"{own}, key long, first int, start long, window long")
+    windows = with_texts(crowded).mapInArrow(hash_windows, f"{own}, key long, first int, start long, window long")
     return equal.unionAll(spans).unionAll(repeated_stretches(crowded, windows, length, keep_first))
 
 

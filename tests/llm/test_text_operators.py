@@ -9,10 +9,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tessera.llm import line_quality
-from tessera.llm.decontamination import find_items
+from tessera.llm.decontamination import find_items, shingle_hashes
 from tessera.llm.language_id import cut, fit_network, predict_language, train
 from tessera.llm.line_quality import fit_quality, score_quality
 from tessera.llm.repeated_text import occurrences, remove_repeats, repeated_spans, runs, suffix_ranks
@@ -297,3 +298,20 @@ def test_crowded_groups_give_stretches_instead_of_single_windows(spark, monkeypa
     assert {(i, at) for i in range(30) for at in range(150, 241)} <= windows
     first = {i: runs(x.encode(), 60)[2] for i, x in enumerate(a + passage + b for a, b in zip(around[::2], around[1::2]))}
     assert len(spans) == len({(x.doc, int(np.searchsorted(first[x.doc], x.start, "right"))) for x in spans})
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_benchmark_search_splits_each_text_once(spark):
+    docs = frame(spark, [(1, "one two three four five six"), (2, "one two"), (3, None)])
+    found = shingle_hashes(docs, "doc_id", F.col("text"), [5])
+    assert plan_of(found).count("regexp_extract_all") == 1
+    assert [row.doc_id for row in found.collect()] == [1, 1]
+
+
+def test_repeated_text_needs_one_python_worker_for_each_task(spark):
+    docs = spark.createDataFrame([(1, 1, b"x" * 300)], "doc long, text_hash long, bytes binary")
+    for stage in plan_of(repeated_spans(docs, 200)).split("Exchange"):
+        assert stage.count("MapInArrow") <= 1, stage
